@@ -154,3 +154,70 @@ class Deliveries:
 def current_silver(tables: ReportTables, feed: str) -> DataFrame:
     """Normaliser output over the current deliveries of one feed."""
     return Deliveries(tables, [feed]).silver(feed)
+
+
+# Reference SQL (DuckDB dialect) for the same rules, used to test the Spark
+# plans. Header lines are split at every comma: the stores quote header
+# names but never put commas inside them.
+def _required_headers_values() -> str:
+    rows = []
+    for name, feed in FEEDS.items():
+        quoted = ", ".join("'" + h.replace("'", "''") + "'" for h in feed.headers)
+        rows.append(f"('{name}', [{quoted}])")
+    return ",\n        ".join(rows)
+
+
+def _file_rows_union() -> str:
+    return "\n        UNION ALL ".join(
+        f"SELECT file_id, count(*) AS n FROM {feed.table} GROUP BY file_id" for feed in FEEDS.values()
+    )
+
+
+CURRENT_FILES_CTES_SQL = f"""
+    required_headers AS (
+        SELECT * FROM (VALUES
+        {_required_headers_values()}
+        ) AS t(feed, headers)
+    ),
+    file_checks AS (
+        SELECT f.file_id, f.delivery_id, f.feed, f.report_month, f.delivered_at, f.header_line,
+               list_transform(string_split(regexp_replace(f.header_line, '^' || chr(65279), ''), ','),
+                              lambda p: regexp_replace(p, '^"(.*)"$', '\\1')) AS names
+        FROM report_files f
+    ),
+    file_status AS (
+        SELECT c.*, list_filter(r.headers, lambda h: NOT list_contains(c.names, h)) AS missing,
+               len(list_filter(r.headers, lambda h: NOT list_contains(c.names, h))) = 0 AS passed
+        FROM file_checks c JOIN required_headers r USING (feed)
+    ),
+    file_rows AS (
+        {_file_rows_union()}
+    ),
+    delivery_totals AS (
+        SELECT delivery_id, min(feed) AS feed, min(report_month) AS report_month,
+               min(delivered_at) AS first_delivered_at, count(*) AS files,
+               coalesce(sum(n), 0) AS rows_found, bool_and(passed) AS headers_ok
+        FROM file_status LEFT JOIN file_rows USING (file_id)
+        GROUP BY delivery_id
+    ),
+    delivery_status AS (
+        SELECT *, CASE WHEN NOT headers_ok THEN 'missing_columns'
+                       WHEN rows_found = 0 THEN 'empty' ELSE 'loaded' END AS status
+        FROM delivery_totals
+    ),
+    current_deliveries AS (
+        SELECT delivery_id, feed, report_month AS delivery_month FROM (
+            SELECT *, row_number() OVER (PARTITION BY feed, report_month
+                                         ORDER BY first_delivered_at DESC, delivery_id DESC) AS rn
+            FROM delivery_status WHERE status = 'loaded')
+        WHERE rn = 1
+    ),
+    delivery_outcomes AS (
+        SELECT s.*, CASE WHEN s.status = 'loaded' THEN s.rows_found ELSE 0 END AS rows,
+               c.delivery_id IS NOT NULL AS current
+        FROM delivery_status s LEFT JOIN current_deliveries c USING (delivery_id)
+    ),
+    current_files AS (
+        SELECT f.file_id, d.feed, d.delivery_id, d.delivery_month
+        FROM report_files f JOIN current_deliveries d USING (delivery_id)
+    )"""

@@ -363,3 +363,91 @@ def normalize(feed: Feed | str, raw: DataFrame, report_month: Column | str | Non
     if report_month is None and "delivery_month" in raw.columns:
         report_month = F.col("delivery_month")
     return raw.select(*silver_columns(f, report_month), *[F.col(k) for k in keep])
+
+
+# Reference SQL (DuckDB dialect) of the normalisers, used to test the Spark plans.
+def _sql_count(c: str) -> str:
+    t = f"trim({c}, ' ')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]*)?') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+') AS INTEGER) END")
+
+
+def _sql_amount(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+def _sql_date(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
+
+
+SQL_PARSERS = {
+    "count": _sql_count,
+    "amount": _sql_amount,
+    "date": _sql_date,
+    "timestamp_date": lambda c: _sql_date(f"substr({c}, 1, 10)"),
+}
+
+
+def _sql_silver(feed: Feed) -> str:
+    typed = {c: SQL_PARSERS[kind](f"r.{c}") for c, kind in TYPED_COLUMNS[feed.name].items()}
+    text = {c: f"r.{c}" for c in feed.raw_columns}
+    n = feed.name
+    if feed.domain == "revenue" and not feed.monthly:
+        app, product, country, currency = {
+            "google_estimated_sales": ("package_name", "product_title", "country_of_buyer", "currency_of_sale"),
+            "google_earnings": ("package_name", "description", "country_of_sale", "buyer_currency"),
+            "apple_sales": ("title", "sku", "country_code", "currency_of_proceeds"),
+        }[n]
+        date = typed[feed.date_column]
+        units = "1" if n.startswith("google") else typed["units"]
+        gross = {"google_estimated_sales": typed.get("amount_buyer_currency"),
+                 "google_earnings": typed.get("buyer_amount"), "apple_sales": "NULL"}[n]
+        net = {"google_estimated_sales": typed.get("amount_merchant_currency"),
+               "google_earnings": typed.get("merchant_amount"), "apple_sales": typed.get("developer_proceeds")}[n]
+        cols = [f"'{feed.report_type}' AS report_type", f"{text[app]} AS app_id", f"{text[app]} AS app_name",
+                f"{text[product]} AS product_id", f"{text[product]} AS product_name",
+                f"{date} AS transaction_date", f"{text[country]} AS country_code",
+                f"{text[currency]} AS currency_code", f"CAST({units} AS INTEGER) AS units",
+                f"CAST({gross} AS DOUBLE) AS gross_amount", f"CAST({net} AS DOUBLE) AS net_amount",
+                f"'{feed.source_system}' AS source_system",
+                f"CAST(year({date}) AS INTEGER) AS year", f"CAST(month({date}) AS INTEGER) AS month"]
+    elif n == "apple_finance":
+        cols = [f"'{feed.report_type}' AS report_type", "c.delivery_month AS report_month",
+                f"'{FINANCE_APP_ID}' AS app_id", f"'{FINANCE_APP_NAME}' AS app_name",
+                "r.sku AS product_id", "r.sku AS product_name", "r.country_code AS country_code",
+                "r.currency AS currency_code", f"{typed['units']} AS units",
+                f"{typed['customer_price']} AS gross_amount", f"{typed['developer_proceeds']} AS net_amount",
+                f"'{feed.source_system}' AS source_system"]
+    elif feed.report_type == "installs":
+        app, country, count = ("package_name", "country", "installs") if feed.source_system == "google" \
+            else ("app_name", "country_code", "app_units")
+        date = typed["report_date"]
+        cols = [f"'{feed.report_type}' AS report_type", f"r.{app} AS app_id", f"r.{app} AS app_name",
+                f"{date} AS transaction_date", f"r.{country} AS country_code", f"{typed[count]} AS installs",
+                f"'{feed.source_system}' AS source_system",
+                f"CAST(year({date}) AS INTEGER) AS year", f"CAST(month({date}) AS INTEGER) AS month"]
+    elif feed.report_type == "crashes":
+        app, country = ("package_name", "country") if feed.source_system == "google" else ("app_name", "country_code")
+        date = typed["report_date"]
+        cols = [f"'{feed.report_type}' AS report_type", f"r.{app} AS app_id", f"r.{app} AS app_name",
+                f"{date} AS metric_date", f"r.{country} AS country_code", f"{typed['crash_rate']} AS crash_rate"]
+        if "anr_rate" in typed:
+            cols.append(f"{typed['anr_rate']} AS anr_rate")
+        cols += [f"'{feed.source_system}' AS source_system",
+                 f"CAST(year({date}) AS INTEGER) AS year", f"CAST(month({date}) AS INTEGER) AS month"]
+    else:
+        app, country, amount = ("package_name", "country", "revenue") if feed.source_system == "google" \
+            else ("app_name", "country_code", "developer_proceeds")
+        cols = [f"'{feed.report_type}' AS report_type", "r.report_month AS report_month",
+                f"r.{app} AS app_id", f"r.{app} AS app_name", "r.subscription_sku AS subscription_sku",
+                f"r.{country} AS country_code", f"{typed['active_subscribers']} AS active_subscribers",
+                f"{typed['new_subscribers']} AS new_subscribers", f"{typed[amount]} AS {amount}",
+                f"'{feed.source_system}' AS source_system"]
+    return (f"silver_{n} AS (\n        SELECT " + ",\n               ".join(cols)
+            + f"\n        FROM {feed.table} r JOIN current_files c USING (file_id)\n    )")
+
+
+# One CTE per feed, named silver_<feed>, over the current_files CTE.
+SILVER_CTES_SQL = {name: _sql_silver(feed) for name, feed in FEEDS.items()}

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parsing import month_text
 from storelens.operators import conform, kpis
+from storelens.operators.deliveries import CURRENT_FILES_CTES_SQL
+from storelens.operators.feeds import SILVER_CTES_SQL
 from storelens.plans.model import StoreModel
 
 
@@ -168,3 +170,161 @@ def cross_store_app_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy(
         "canonical_source_system", "canonical_app_id", month_text("period_date").alias("report_month")
     ).agg(*[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in measures])
+
+
+# Reference SQL (DuckDB dialect) of the queries above, over the report tables
+# registered as views under their names. Used by the tests to check the Spark
+# plans against an independent statement of the same rules.
+
+def _sql_month_start(m: str) -> str:
+    t = f"replace({m}, '-', '')"
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}(0[1-9]|1[0-2])') "
+            f"THEN make_date(CAST(substr({t}, 1, 4) AS INTEGER), CAST(substr({t}, 5, 2) AS INTEGER), 1) END")
+
+
+def _sql_money(c: str) -> str:
+    return f"CAST(round(CAST({c} AS DECIMAL(30,10)), 4) AS DECIMAL(18,4))"
+
+
+_REVENUE_COLUMNS = ("source_system, report_type, app_id, app_name, product_id, product_name, "
+                    "country_code, currency_code")
+
+MODEL_CTES_SQL = "WITH " + CURRENT_FILES_CTES_SQL + ",\n    " + ",\n    ".join(SILVER_CTES_SQL.values()) + f""",
+    revenue_union AS (
+        SELECT {_REVENUE_COLUMNS}, transaction_date AS period_date, 'day' AS period_grain, units, gross_amount, net_amount
+        FROM silver_google_estimated_sales
+        UNION ALL
+        SELECT {_REVENUE_COLUMNS}, transaction_date, 'day', units, gross_amount, net_amount FROM silver_google_earnings
+        UNION ALL
+        SELECT {_REVENUE_COLUMNS}, transaction_date, 'day', units, gross_amount, net_amount FROM silver_apple_sales
+        UNION ALL
+        SELECT {_REVENUE_COLUMNS}, {_sql_month_start('report_month')}, 'month', units, gross_amount, net_amount
+        FROM silver_apple_finance
+    ),
+    app_performance_union AS (
+        SELECT source_system, report_type, app_id, app_name, country_code, transaction_date AS period_date,
+               installs, CAST(NULL AS DOUBLE) AS crash_rate, CAST(NULL AS DOUBLE) AS anr_rate
+        FROM silver_google_installs
+        UNION ALL
+        SELECT source_system, report_type, app_id, app_name, country_code, transaction_date, installs, NULL, NULL
+        FROM silver_apple_installs
+        UNION ALL
+        SELECT source_system, report_type, app_id, app_name, country_code, metric_date, NULL, crash_rate, anr_rate
+        FROM silver_google_crashes
+        UNION ALL
+        SELECT source_system, report_type, app_id, app_name, country_code, metric_date, NULL, crash_rate, NULL
+        FROM silver_apple_crashes
+    ),
+    subscriptions_union AS (
+        SELECT source_system, report_type, app_id, app_name, subscription_sku, country_code,
+               {_sql_month_start('report_month')} AS period_date, active_subscribers, new_subscribers,
+               revenue, CAST(NULL AS DOUBLE) AS developer_proceeds
+        FROM silver_google_subscriptions
+        UNION ALL
+        SELECT source_system, report_type, app_id, app_name, subscription_sku, country_code,
+               {_sql_month_start('report_month')}, active_subscribers, new_subscribers, NULL, developer_proceeds
+        FROM silver_apple_subscriptions
+    ),
+    all_union_rows AS (
+        SELECT source_system, report_type, app_id, app_name, country_code, period_date FROM revenue_union
+        UNION ALL
+        SELECT source_system, report_type, app_id, app_name, country_code, period_date FROM app_performance_union
+        UNION ALL
+        SELECT source_system, report_type, app_id, app_name, country_code, period_date FROM subscriptions_union
+    ),
+    fact_revenue AS (
+        SELECT source_system, app_id, product_id, country_code, report_type, period_date, period_grain, currency_code,
+               CAST(sum(units) AS BIGINT) AS units,
+               CAST(sum({_sql_money("CASE WHEN report_type = 'finance' THEN gross_amount * units ELSE gross_amount END")}) AS DECIMAL(18,4)) AS gross_amount,
+               CAST(sum({_sql_money('net_amount')}) AS DECIMAL(18,4)) AS net_amount,
+               CAST(year(period_date) AS INTEGER) AS year, CAST(month(period_date) AS INTEGER) AS month
+        FROM revenue_union GROUP BY ALL
+    ),
+    fact_app_performance AS (
+        SELECT source_system, app_id, country_code, report_type, period_date,
+               CAST(sum(installs) AS BIGINT) AS installs,
+               CAST(avg(round(CAST(crash_rate AS DECIMAL(30,10)), 6)) AS DOUBLE) AS crash_rate,
+               CAST(avg(round(CAST(anr_rate AS DECIMAL(30,10)), 6)) AS DOUBLE) AS anr_rate,
+               CAST(year(period_date) AS INTEGER) AS year, CAST(month(period_date) AS INTEGER) AS month
+        FROM app_performance_union GROUP BY ALL
+    ),
+    fact_subscriptions AS (
+        SELECT source_system, app_id, subscription_sku, country_code, report_type, period_date,
+               CAST(sum(active_subscribers) AS BIGINT) AS active_subscribers,
+               CAST(sum(new_subscribers) AS BIGINT) AS new_subscribers,
+               CAST(sum({_sql_money('revenue')}) AS DECIMAL(18,4)) AS revenue,
+               CAST(sum({_sql_money('developer_proceeds')}) AS DECIMAL(18,4)) AS developer_proceeds,
+               CAST(year(period_date) AS INTEGER) AS year, CAST(month(period_date) AS INTEGER) AS month
+        FROM subscriptions_union GROUP BY ALL
+    ),
+    dim_source_system AS (
+        SELECT source_system, CASE source_system WHEN 'google' THEN 'Google Play'
+                                                 WHEN 'apple' THEN 'Apple App Store' END AS store_name
+        FROM (SELECT DISTINCT source_system FROM all_union_rows)
+    ),
+    dim_report_type AS (
+        SELECT report_type, CASE WHEN report_type IN ('estimated_sales', 'earnings', 'sales', 'finance') THEN 'revenue'
+                                 WHEN report_type IN ('installs', 'crashes') THEN 'app_performance'
+                                 WHEN report_type = 'subscriptions' THEN 'subscriptions' END AS domain
+        FROM (SELECT DISTINCT report_type FROM all_union_rows)
+    ),
+    dim_date AS (
+        SELECT CAST(coalesce(year(period_date) * 10000 + month(period_date) * 100 + day(period_date), -1) AS INTEGER) AS date_key,
+               period_date AS calendar_date, CAST(year(period_date) AS INTEGER) AS year,
+               CAST(quarter(period_date) AS INTEGER) AS quarter, CAST(month(period_date) AS INTEGER) AS month,
+               CAST(day(period_date) AS INTEGER) AS day, strftime(period_date, '%Y%m') AS report_month
+        FROM (SELECT DISTINCT period_date FROM all_union_rows)
+    )
+"""
+
+NORMALIZED_FEED_SQL = {name: MODEL_CTES_SQL + f"SELECT * FROM silver_{name}" for name in SILVER_CTES_SQL}
+REVENUE_UNION_SQL = MODEL_CTES_SQL + "SELECT * FROM revenue_union"
+APP_PERFORMANCE_UNION_SQL = MODEL_CTES_SQL + "SELECT * FROM app_performance_union"
+SUBSCRIPTIONS_UNION_SQL = MODEL_CTES_SQL + "SELECT * FROM subscriptions_union"
+FACT_REVENUE_SQL = MODEL_CTES_SQL + "SELECT * FROM fact_revenue"
+FACT_APP_PERFORMANCE_SQL = MODEL_CTES_SQL + "SELECT * FROM fact_app_performance"
+FACT_SUBSCRIPTIONS_SQL = MODEL_CTES_SQL + "SELECT * FROM fact_subscriptions"
+DIM_SOURCE_SYSTEM_SQL = MODEL_CTES_SQL + "SELECT * FROM dim_source_system"
+DIM_REPORT_TYPE_SQL = MODEL_CTES_SQL + "SELECT * FROM dim_report_type"
+DIM_DATE_SQL = MODEL_CTES_SQL + "SELECT * FROM dim_date"
+DIM_COUNTRY_SQL = MODEL_CTES_SQL + """
+SELECT country_code, coalesce(regexp_full_match(country_code, '[A-Z]{2}'), false) AS is_iso_shape
+FROM (SELECT DISTINCT country_code FROM all_union_rows)"""
+DIM_APP_SQL = MODEL_CTES_SQL + """
+SELECT source_system, app_id, min(app_name) AS app_name FROM all_union_rows GROUP BY source_system, app_id"""
+DIM_PRODUCT_SQL = MODEL_CTES_SQL + """
+SELECT source_system, app_id, product_id,
+       CASE WHEN bool_or(in_revenue) THEN min(product_name) ELSE product_id END AS product_name
+FROM (SELECT source_system, app_id, product_id, product_name, true AS in_revenue FROM revenue_union
+      UNION ALL
+      SELECT source_system, app_id, subscription_sku, NULL, false FROM subscriptions_union)
+GROUP BY source_system, app_id, product_id"""
+STAR_QUERY_SQL = MODEL_CTES_SQL + """
+SELECT s.store_name, t.domain, f.report_type, d.year, d.quarter, f.currency_code,
+       CAST(sum(f.units) AS BIGINT) AS units, CAST(sum(f.net_amount) AS DECIMAL(18,4)) AS net_amount,
+       count(*) AS fact_rows
+FROM fact_revenue f
+LEFT JOIN dim_source_system s ON f.source_system = s.source_system
+LEFT JOIN dim_report_type t ON f.report_type = t.report_type
+LEFT JOIN dim_date d ON CAST(coalesce(year(f.period_date) * 10000 + month(f.period_date) * 100 + day(f.period_date), -1) AS INTEGER) = d.date_key
+GROUP BY ALL"""
+KPI_REVENUE_SQL = MODEL_CTES_SQL + """
+SELECT strftime(period_date, '%Y%m') AS report_month, source_system, country_code, report_type, currency_code,
+       CAST(sum(units) AS BIGINT) AS units, CAST(sum(gross_amount) AS DECIMAL(18,4)) AS gross_amount,
+       CAST(sum(net_amount) AS DECIMAL(18,4)) AS net_amount,
+       CAST(sum(net_amount) AS DOUBLE) / CAST(nullif(sum(units), 0) AS DOUBLE) AS net_per_unit
+FROM fact_revenue GROUP BY ALL"""
+KPI_APP_PERFORMANCE_SQL = MODEL_CTES_SQL + """
+SELECT strftime(period_date, '%Y%m') AS report_month, source_system, app_id, country_code,
+       CAST(sum(installs) AS BIGINT) AS installs, avg(crash_rate) AS mean_crash_rate, max(crash_rate) AS max_crash_rate,
+       avg(anr_rate) AS mean_anr_rate, max(anr_rate) AS max_anr_rate
+FROM fact_app_performance GROUP BY ALL"""
+KPI_SUBSCRIPTIONS_SQL = MODEL_CTES_SQL + """
+SELECT report_month, source_system, subscription_sku, country_code, active_subscribers, new_subscribers, amount,
+       CAST(new_subscribers AS DOUBLE) / CAST(nullif(active_subscribers, 0) AS DOUBLE) AS new_per_active,
+       CAST(amount AS DOUBLE) / CAST(nullif(active_subscribers, 0) AS DOUBLE) AS amount_per_active
+FROM (SELECT strftime(period_date, '%Y%m') AS report_month, source_system, subscription_sku, country_code,
+             CAST(sum(active_subscribers) AS BIGINT) AS active_subscribers,
+             CAST(sum(new_subscribers) AS BIGINT) AS new_subscribers,
+             CAST(sum(CASE WHEN source_system = 'google' THEN revenue ELSE developer_proceeds END) AS DECIMAL(18,4)) AS amount
+      FROM fact_subscriptions GROUP BY ALL)"""
