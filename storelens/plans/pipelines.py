@@ -53,13 +53,22 @@ def load_feeds(tables: ReportTables, lake: SilverLake, feeds: Iterable[str],
         "feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at", "current"
     ).checkpoint(eager=True)
 
-    held = lake.outcomes(feeds).where("current").select(
-        "feed", "report_month", F.col("delivery_id").alias("held_id")
+    # Feed months the known files touch: their current delivery (if any) must
+    # be what silver holds, with the same row count (a delivery's later files
+    # may add rows, or a bad later file may make it fail).
+    in_scope = outcomes.select("feed", "report_month").distinct()
+    wanted = outcomes.where("current").select("feed", "report_month", "delivery_id", "rows")
+    held = (
+        lake.outcomes(feeds).where("current")
+        .join(in_scope, ["feed", "report_month"], "left_semi")
+        .select("feed", "report_month", F.col("delivery_id").alias("held_id"), F.col("rows").alias("held_rows"))
     )
     changed = (
-        outcomes.where("current")
-        .join(held, ["feed", "report_month"], "left")
-        .where(F.col("held_id").isNull() | (F.col("held_id") != F.col("delivery_id")))
+        wanted.join(held, ["feed", "report_month"], "full")
+        .where(
+            F.col("held_id").isNull() | F.col("delivery_id").isNull()
+            | (F.col("held_id") != F.col("delivery_id")) | (F.col("held_rows") != F.col("rows"))
+        )
         .select("feed", "report_month", "delivery_id")
     )
     # Only the list of changed feed months (metadata, bounded by feeds x months)
@@ -71,7 +80,7 @@ def load_feeds(tables: ReportTables, lake: SilverLake, feeds: Iterable[str],
         todo = [r for r in plan if r.feed == feed]
         if not todo:
             continue
-        ids = [r.delivery_id for r in todo]
+        ids = [r.delivery_id for r in todo if r.delivery_id is not None]
         rows = deliveries.current_rows(feed).where(F.col("delivery_id").isin(ids))
         lake.write_delivery_months(
             feed, rows, sorted({r.report_month for r in todo}), first_load=feed not in logged_feeds
