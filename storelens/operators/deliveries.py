@@ -17,9 +17,9 @@ The current raw rows of a feed are its raw rows whose file belongs to a
 current delivery. Only the per-file row counts are aggregated from the large
 feed tables; that aggregate is combined map-side, so its shuffle is one row
 per file. The list of current files is joined back to the feed table by
-broadcast when the number of delivered files, an upper bound of it, is below
-``BROADCAST_MAX_FILES``; above that it is a shuffle join, which adaptive query
-execution splits when one file is far larger than the rest.
+broadcast when it holds at most ``BROADCAST_MAX_FILES`` files; above that it
+is a shuffle join, which adaptive query execution splits when one file is far
+larger than the rest.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.headers import header_names, missing_headers, string_array
 from storelens.operators.feeds import FEEDS, Feed, normalize
+from storelens.session import checkpoint_root
 from storelens.sources.tables import ReportTables
 
 # Largest number of delivered files whose current-file list is broadcast.
@@ -59,8 +60,8 @@ def file_checks(report_files: DataFrame) -> DataFrame:
 
 def rows_per_file(tables: ReportTables, feeds: Iterable[str]) -> DataFrame:
     """Row count of every file id present in the given feed tables (repeated lines counted)."""
-    parts = [tables.feed(f).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_found")) for f in feeds]
-    return reduce(DataFrame.unionByName, parts)
+    ids = reduce(DataFrame.unionByName, [tables.feed(f).select("file_id") for f in feeds])
+    return ids.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_found"))
 
 
 def _status(headers_ok: Column, rows_found: Column) -> Column:
@@ -86,7 +87,8 @@ class Deliveries:
         files = known_files if known_files is not None else tables.report_files()
         self._files = files.where(F.col("feed").isin(list(self.feeds)))
         self._outcomes: DataFrame | None = None
-        self._broadcast: bool | None = None
+        self._current_files: DataFrame | None = None
+        self._broadcast = False
 
     def files(self) -> DataFrame:
         """Known files of the chosen feeds with their header check."""
@@ -123,25 +125,30 @@ class Deliveries:
             )
         return self._outcomes
 
-    def _use_broadcast(self) -> bool:
-        if self._broadcast is None:
-            bound = self._files.limit(BROADCAST_MAX_FILES + 1).count()
-            self._broadcast = bound <= BROADCAST_MAX_FILES
-        return self._broadcast
+    def current_files(self) -> DataFrame:
+        """file_id, feed, delivery_id and delivery_month of every file of a current delivery.
 
-    def current_files(self, feed: str | None = None) -> DataFrame:
-        """file_id, feed, delivery_id and delivery_month of every file of a current delivery."""
-        current = self.outcomes().where("current").select(
-            "delivery_id", F.col("report_month").alias("delivery_month")
-        )
-        files = self._files if feed is None else self._files.where(F.col("feed") == feed)
-        return files.select("file_id", "feed", "delivery_id").join(current, "delivery_id")
+        The list is materialised once with a reliable checkpoint (it holds one
+        row per delivered file, far fewer than rows): every feed scan joins the
+        same small table, its exact size decides between a broadcast and a
+        shuffle join, and its lineage no longer reaches back into the feed
+        tables.
+        """
+        if self._current_files is None:
+            checkpoint_root(self.tables.spark)
+            current = self.outcomes().where("current").select(
+                "delivery_id", F.col("report_month").alias("delivery_month")
+            )
+            files = self._files.select("file_id", "feed", "delivery_id").join(current, "delivery_id")
+            self._current_files = files.checkpoint(eager=True)
+            self._broadcast = self._current_files.count() <= BROADCAST_MAX_FILES
+        return self._current_files
 
     def current_rows(self, feed: Feed | str) -> DataFrame:
         """Raw rows of the feed's current deliveries, tagged with delivery_id and delivery_month."""
         name = feed if isinstance(feed, str) else feed.name
-        files = self.current_files(name).select("file_id", "delivery_id", "delivery_month")
-        if self._use_broadcast():
+        files = self.current_files().select("file_id", "delivery_id", "delivery_month")
+        if self._broadcast:
             files = F.broadcast(files)
         return self.tables.feed(name).join(files, "file_id")
 

@@ -22,19 +22,14 @@ class StoreModel:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables = ReportTables(spark, tables_dir)
-        self._deliveries: dict[str, Deliveries] = {}
-
-    def deliveries(self, domain: str) -> Deliveries:
-        if domain not in self._deliveries:
-            self._deliveries[domain] = Deliveries(self.tables, DOMAINS[domain])
-        return self._deliveries[domain]
+        # One delivery index for every feed: the per-file row counts are one
+        # aggregation over the feeds' file_id columns, and every feed scan
+        # joins the same materialised list of current files.
+        self.deliveries = Deliveries(self.tables)
 
     def silver(self, feed: str) -> DataFrame:
         """Normaliser output over the current deliveries of a feed."""
-        for domain, feeds in DOMAINS.items():
-            if feed in feeds:
-                return self.deliveries(domain).silver(feed)
-        raise KeyError(feed)
+        return self.deliveries.silver(feed)
 
     def _domain_silver(self, domain: str) -> dict[str, DataFrame]:
         return {f: self.silver(f) for f in DOMAINS[domain]}

@@ -41,26 +41,19 @@ class ReportTables:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """Read a table; with a schema no inference job runs and columns keep fixed types."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
     def report_files(self) -> DataFrame:
-        return self.read("report_files").select(
-            F.col("file_id").cast("bigint"),
-            F.col("delivery_id").cast("bigint"),
-            "feed",
-            "report_month",
-            "file_path",
-            "header_line",
-            "delivered_at",
-        )
+        return self.read("report_files", REPORT_FILES_SCHEMA)
 
     def feed(self, feed: Feed | str) -> DataFrame:
         """Raw rows of one feed: ``file_id`` then one text column per required header."""
         f = FEEDS[feed] if isinstance(feed, str) else feed
-        return self.read(f.table).select("file_id", *f.raw_columns)
+        return self.read(f.table, raw_table_schema(f))
 
     def id_aliases(self) -> DataFrame:
-        return self.read("id_aliases")
+        return self.read("id_aliases", ID_ALIASES_SCHEMA)
