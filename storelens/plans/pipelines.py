@@ -272,3 +272,42 @@ def gold_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     for domain in DOMAINS:
         load_feeds(tables, lake, DOMAINS[domain])
     return build_gold(spark, lake, f"{root}/gold", f"storelens_gold_{uuid.uuid4().hex[:12]}")
+
+
+# Loading from a raw CSV lake, one delivery month per feed, as the stores' files arrive.
+
+def load_csv_month(spark: SparkSession, raw_root: str, lake_root: str, feed: str, report_month: str) -> int:
+    """Check one delivery month's CSV files and replace that month in silver; return rows written.
+
+    A failed check raises before anything is written, so silver keeps the
+    month's previous content.
+    """
+    from storelens.sources.csv_reports import read_delivery
+
+    rows = read_delivery(spark, raw_root, feed, report_month)
+    SilverLake(spark, lake_root).write_delivery_months(feed, rows, [report_month], first_load=False)
+    return rows.count()
+
+
+def run_domain_csv(spark: SparkSession, raw_root: str, lake_root: str, domain: str,
+                   months: dict[str, str], raise_on_failure: bool = True) -> DataFrame:
+    """Load the given month of every feed of a domain from CSV; failures are raised together at the end.
+
+    ``months`` maps each feed to its delivery month (finance deliveries are
+    named ``yyyy-MM``, the others ``yyyyMM``). Returns (feed, report_month,
+    status, rows_written).
+    """
+    results = []
+    errors = []
+    for feed in DOMAINS[domain]:
+        month = months[feed]
+        try:
+            written = load_csv_month(spark, raw_root, lake_root, feed, month)
+            results.append((feed, month, "loaded", written))
+        except Exception as err:
+            status = type(err).__name__
+            results.append((feed, month, status, 0))
+            errors.append(f"{feed} {month}: {err}")
+    if errors and raise_on_failure:
+        raise LoadFailed("; ".join(errors))
+    return spark.createDataFrame(results, "feed string, report_month string, status string, rows_written bigint")
