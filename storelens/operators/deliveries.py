@@ -228,3 +228,11 @@ CURRENT_FILES_CTES_SQL = f"""
         SELECT f.file_id, d.feed, d.delivery_id, d.delivery_month
         FROM report_files f JOIN current_deliveries d USING (delivery_id)
     )"""
+
+# One CTE per feed, current_raw_<feed>: the raw rows of current deliveries
+# with their delivery_month, over the current_files CTE.
+CURRENT_RAW_CTES_SQL = ",\n    ".join(
+    f"current_raw_{name} AS (SELECT r.*, c.delivery_month, c.delivery_id "
+    f"FROM {feed.table} r JOIN current_files c USING (file_id))"
+    for name, feed in FEEDS.items()
+)

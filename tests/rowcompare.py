@@ -45,14 +45,38 @@ def normalized(rows, cols=None) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, float) else (2, "") for v in row)
+
+
+def _pairwise_close(a: Counter, e: Counter) -> bool:
+    """Equal up to float noise: rows sorted by their non-float values, then compared with a tolerance."""
+    left = sorted(a.elements(), key=lambda r: (_sort_key(r), [v for v in r if isinstance(v, float)]))
+    right = sorted(e.elements(), key=lambda r: (_sort_key(r), [v for v in r if isinstance(v, float)]))
+    return len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right))
+
+
 def compare(spark_df, tables_dir: str, sql: str) -> tuple[bool, str]:
-    """True when the Spark result and the SQL result hold the same rows (columns by name)."""
+    """True when the Spark result and the SQL result hold the same rows (columns by name).
+
+    Floats are compared to 9 significant digits, and if that fails, pairwise
+    with a relative tolerance of 1e-6 (different summation orders and
+    regression algorithms round differently).
+    """
     cols, expected = duckdb_rows(tables_dir, sql)
     if sorted(cols) != sorted(spark_df.columns):
         return False, f"columns differ: spark={spark_df.columns} sql={cols}"
     actual = [tuple(r[c] for c in cols) for r in spark_df.collect()]
     a, e = normalized(actual), normalized(expected)
-    if a == e:
+    if a == e or _pairwise_close(a, e):
         return True, f"{sum(a.values())} rows"
     missing = list((e - a).items())[:5]
     extra = list((a - e).items())[:5]
