@@ -408,9 +408,15 @@ def worst_crash_days(fact_app_performance: DataFrame, top: int = 5) -> DataFrame
 
 
 def approx_crash_rate_quantiles(fact_app_performance: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile of daily crash rates per store app."""
+    """Approximate 50th, 90th and 99th percentile of daily crash rates per store app (any date).
+
+    ``percentile_approx`` keeps a bounded sketch per group, so an app with many
+    rows still aggregates map-side; with ``accuracy`` 10000 the rank error is
+    at most n / 10000.
+    """
     q = F.percentile_approx("crash_rate", [0.5, 0.9, 0.99], accuracy)
-    grouped = _crash_facts(fact_app_performance).groupBy("source_system", "app_id").agg(
+    rows = fact_app_performance.where((F.col("report_type") == "crashes") & F.col("crash_rate").isNotNull())
+    grouped = rows.groupBy("source_system", "app_id").agg(
         F.count(F.lit(1)).alias("n"), q.alias("q")
     )
     return grouped.select(

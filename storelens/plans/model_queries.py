@@ -328,3 +328,73 @@ FROM (SELECT strftime(period_date, '%Y%m') AS report_month, source_system, subsc
              CAST(sum(new_subscribers) AS BIGINT) AS new_subscribers,
              CAST(sum(CASE WHEN source_system = 'google' THEN revenue ELSE developer_proceeds END) AS DECIMAL(18,4)) AS amount
       FROM fact_subscriptions GROUP BY ALL)"""
+
+# Alias resolution, stated as a recursive walk that stops at an id with no
+# outgoing link or at the first id visited twice.
+ALIAS_CLOSURE_CTES_SQL = """
+    app_links AS (
+        SELECT source_system AS s_sys, from_id AS s_id, target_source_system AS t_sys, to_id AS t_id FROM (
+            SELECT *, row_number() OVER (PARTITION BY source_system, from_id ORDER BY alias_id) AS rn
+            FROM id_aliases WHERE kind = 'app') WHERE rn = 1
+    ),
+    walk(start_sys, start_id, cur_sys, cur_id, hops, path, cyclic) AS (
+        SELECT s_sys, s_id, t_sys, t_id, 1, [s_sys || chr(31) || s_id, t_sys || chr(31) || t_id],
+               s_sys = t_sys AND s_id = t_id
+        FROM app_links
+        UNION ALL
+        SELECT w.start_sys, w.start_id, l.t_sys, l.t_id, w.hops + 1,
+               list_append(w.path, l.t_sys || chr(31) || l.t_id), list_contains(w.path, l.t_sys || chr(31) || l.t_id)
+        FROM walk w JOIN app_links l ON l.s_sys = w.cur_sys AND l.s_id = w.cur_id
+        WHERE NOT w.cyclic
+    ),
+    app_alias_closure AS (
+        SELECT start_sys AS source_system, start_id AS from_id,
+               CASE WHEN NOT cyclic THEN cur_sys END AS canonical_source_system,
+               CASE WHEN NOT cyclic THEN cur_id END AS canonical_app_id,
+               CASE WHEN NOT cyclic THEN hops END AS hops
+        FROM walk w
+        WHERE cyclic OR NOT EXISTS (SELECT 1 FROM app_links l WHERE l.s_sys = w.cur_sys AND l.s_id = w.cur_id)
+    )"""
+
+APP_ALIAS_CLOSURE_SQL = "WITH RECURSIVE " + ALIAS_CLOSURE_CTES_SQL + """
+SELECT source_system, from_id, canonical_source_system, canonical_app_id, CAST(hops AS INTEGER) AS hops
+FROM app_alias_closure"""
+
+_ALIASED_MODEL_SQL = MODEL_CTES_SQL.replace("WITH ", "WITH RECURSIVE ", 1).rstrip() + "," + ALIAS_CLOSURE_CTES_SQL + """,
+    resolved AS (SELECT source_system, from_id, canonical_source_system, canonical_app_id
+                 FROM app_alias_closure WHERE canonical_app_id IS NOT NULL)
+"""
+
+CONFORM_WITH_ALIASES_SQL = _ALIASED_MODEL_SQL + """
+SELECT u.source_system, u.report_type, u.app_id, u.product_id,
+       coalesce(r.canonical_source_system, u.source_system) AS canonical_source_system,
+       CASE WHEN r.from_id IS NOT NULL THEN r.canonical_app_id ELSE u.app_id END AS canonical_app_id,
+       coalesce((SELECT p.to_id FROM id_aliases p
+                 WHERE p.kind = 'product' AND p.source_system = u.source_system
+                   AND p.app_id = CASE WHEN r.from_id IS NOT NULL THEN r.canonical_app_id ELSE u.app_id END
+                   AND p.from_id = u.product_id
+                 ORDER BY p.alias_id LIMIT 1), u.product_id) AS canonical_product_id,
+       u.country_code, u.currency_code, u.period_date, u.units, u.net_amount
+FROM revenue_union u LEFT JOIN resolved r ON r.source_system = u.source_system AND r.from_id = u.app_id"""
+
+CROSS_STORE_APP_SUMMARY_SQL = _ALIASED_MODEL_SQL + """
+SELECT canonical_source_system, canonical_app_id, report_month,
+       CAST(coalesce(sum(gi), 0) AS BIGINT) AS google_installs, CAST(coalesce(sum(ai), 0) AS BIGINT) AS apple_installs,
+       CAST(coalesce(sum(gu), 0) AS BIGINT) AS google_units, CAST(coalesce(sum(au), 0) AS BIGINT) AS apple_units
+FROM (
+    SELECT coalesce(r.canonical_source_system, x.source_system) AS canonical_source_system,
+           CASE WHEN r.from_id IS NOT NULL THEN r.canonical_app_id ELSE x.app_id END AS canonical_app_id,
+           strftime(x.period_date, '%Y%m') AS report_month, gi, ai, gu, au
+    FROM (
+        SELECT source_system, app_id, period_date,
+               CASE WHEN source_system = 'google' THEN installs END AS gi,
+               CASE WHEN source_system = 'apple' THEN installs END AS ai, 0 AS gu, 0 AS au
+        FROM app_performance_union
+        UNION ALL
+        SELECT source_system, app_id, period_date, 0, 0,
+               CASE WHEN source_system = 'google' THEN units END, CASE WHEN source_system = 'apple' THEN units END
+        FROM revenue_union
+        WHERE (source_system = 'google' AND report_type = 'estimated_sales') OR (source_system = 'apple' AND report_type = 'sales')
+    ) x LEFT JOIN resolved r ON r.source_system = x.source_system AND r.from_id = x.app_id
+    WHERE x.period_date IS NOT NULL)
+GROUP BY ALL"""

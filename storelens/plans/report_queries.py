@@ -580,3 +580,33 @@ SELECT *, CAST(active_subscribers AS DOUBLE) / CAST(nullif(sum(active_subscriber
 FROM (SELECT source_system, app_id, strftime(period_date, '%Y%m') AS report_month, subscription_sku,
              CAST(sum(coalesce(active_subscribers, 0)) AS BIGINT) AS active_subscribers
       FROM fact_subscriptions WHERE period_date IS NOT NULL GROUP BY ALL)"""
+
+_APP_COLUMN = {
+    "google_estimated_sales": "package_name", "google_earnings": "package_name", "apple_sales": "title",
+    "apple_finance": None, "google_installs": "package_name", "apple_installs": "app_name",
+    "google_crashes": "package_name", "apple_crashes": "app_name", "google_subscriptions": "package_name",
+    "apple_subscriptions": "app_name",
+}
+
+
+def _validation_part(feed: str) -> str:
+    typed = TYPED_COLUMNS[feed]
+    failed = " + ".join(f"count(*) FILTER (WHERE {c} IS NOT NULL AND {_parse_sql(k, c)} IS NULL)" for c, k in typed.items())
+    app = _APP_COLUMN[feed]
+    null_app = f"count(*) FILTER (WHERE {app} IS NULL)" if app else "0"
+    if FEEDS[feed].monthly:
+        date_cols = "0 AS null_date_rows, CAST(NULL AS DATE) AS first_date, CAST(NULL AS DATE) AS last_date"
+    else:
+        d = _row_date_sql(feed)
+        date_cols = f"count(*) FILTER (WHERE {d} IS NULL) AS null_date_rows, min({d}) AS first_date, max({d}) AS last_date"
+    return f"""SELECT '{feed}' AS feed, delivery_month AS report_month, count(*) AS raw_rows, count(*) AS silver_rows,
+           {null_app} AS null_app_rows, count(*) FILTER (WHERE {COUNTRY_COLUMN[feed]} IS NULL) AS null_country_rows,
+           {date_cols}, {failed} AS failed_casts
+    FROM current_raw_{feed} GROUP BY delivery_month"""
+
+
+SILVER_VALIDATION_SQL = REPORT_CTES_SQL + """
+SELECT feed, report_month, raw_rows, silver_rows, CAST(null_app_rows AS BIGINT) AS null_app_rows,
+       null_country_rows, CAST(null_date_rows AS BIGINT) AS null_date_rows, CAST(failed_casts AS BIGINT) AS failed_casts,
+       first_date, last_date
+FROM (""" + " UNION ALL ".join(_validation_part(feed) for feed in FEEDS) + ")"

@@ -25,6 +25,9 @@ CASES = {
     "kpi_revenue": (mq.kpi_revenue, mq.KPI_REVENUE_SQL),
     "kpi_app_performance": (mq.kpi_app_performance, mq.KPI_APP_PERFORMANCE_SQL),
     "kpi_subscriptions": (mq.kpi_subscriptions, mq.KPI_SUBSCRIPTIONS_SQL),
+    "app_alias_closure": (mq.app_alias_closure, mq.APP_ALIAS_CLOSURE_SQL),
+    "conform_with_aliases": (mq.conform_with_aliases, mq.CONFORM_WITH_ALIASES_SQL),
+    "cross_store_app_summary": (mq.cross_store_app_summary, mq.CROSS_STORE_APP_SUMMARY_SQL),
 }
 
 

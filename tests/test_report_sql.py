@@ -17,7 +17,7 @@ NAMES = (
     "top_apps_by_country", "revenue_rollup", "country_revenue_share", "daily_units_rolling_7d",
     "app_activity_span", "installs_rolling_7d", "installs_dense_daily", "crash_rate_spikes",
     "vitals_threshold_breaches", "worst_crash_days", "installs_country_share", "installs_cube",
-    "units_per_install", "subscription_churn", "subscription_sku_mix",
+    "units_per_install", "subscription_churn", "subscription_sku_mix", "silver_validation",
 )
 
 
