@@ -125,6 +125,12 @@ class Deliveries:
             )
         return self._outcomes
 
+    def materialize(self) -> DataFrame:
+        """Compute the outcome table once and keep it (reliable checkpoint); later calls reuse it."""
+        checkpoint_root(self.tables.spark)
+        self._outcomes = self.outcomes().checkpoint(eager=True)
+        return self._outcomes
+
     def current_files(self) -> DataFrame:
         """file_id, feed, delivery_id and delivery_month of every file of a current delivery.
 

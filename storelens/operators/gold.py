@@ -1,5 +1,8 @@
 """Gold star schema: six dimensions and three facts built from the domain unions.
 
+Dimension builders take any number of frames carrying the needed columns
+(the three unions, or the much smaller key table of ``dimension_keys``).
+
 Dimensions list every key value seen in the data (NULL included as a value of
 its own), so no fact row is orphaned. Facts aggregate the unions to their
 grain; every aggregate is decomposable, so Spark combines map-side and a hot
@@ -38,30 +41,43 @@ def _map_literal(mapping: dict[str, str]) -> Column:
     return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
 
 
-def _all_rows(revenue: DataFrame, performance: DataFrame, subscriptions: DataFrame, *cols: str) -> DataFrame:
-    return reduce(DataFrame.unionByName, [df.select(*cols) for df in (revenue, performance, subscriptions)])
+def _all_rows(frames: tuple[DataFrame, ...], *cols: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [df.select(*cols) for df in frames])
+
+
+def dimension_keys(revenue: DataFrame, performance: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Distinct (store, report type, app, country, period) of all union rows with the least app name.
+
+    Every dimension except products is a projection of this table, which is
+    far smaller than the unions (one row per app, country and day at most).
+    """
+    rows = _all_rows((revenue, performance, subscriptions),
+                     "source_system", "report_type", "app_id", "app_name", "country_code", "period_date")
+    return rows.groupBy("source_system", "report_type", "app_id", "country_code", "period_date").agg(
+        F.min("app_name").alias("app_name")
+    )
 
 
-def dim_source_system(revenue: DataFrame, performance: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    stores = _all_rows(revenue, performance, subscriptions, "source_system").distinct()
+def dim_source_system(*frames: DataFrame) -> DataFrame:
+    stores = _all_rows(frames, "source_system").distinct()
     return stores.select("source_system", F.try_element_at(_map_literal(STORE_NAMES), F.col("source_system")).alias("store_name"))
 
 
-def dim_report_type(revenue: DataFrame, performance: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    types = _all_rows(revenue, performance, subscriptions, "report_type").distinct()
+def dim_report_type(*frames: DataFrame) -> DataFrame:
+    types = _all_rows(frames, "report_type").distinct()
     return types.select("report_type", F.try_element_at(_map_literal(REPORT_DOMAINS), F.col("report_type")).alias("domain"))
 
 
-def dim_country(revenue: DataFrame, performance: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    codes = _all_rows(revenue, performance, subscriptions, "country_code").distinct()
+def dim_country(*frames: DataFrame) -> DataFrame:
+    codes = _all_rows(frames, "country_code").distinct()
     return codes.select(
         "country_code",
         F.coalesce(F.col("country_code").rlike(r"^[A-Z]{2}\z"), F.lit(False)).alias("is_iso_shape"),
     )
 
 
-def dim_app(revenue: DataFrame, performance: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    rows = _all_rows(revenue, performance, subscriptions, "source_system", "app_id", "app_name")
+def dim_app(*frames: DataFrame) -> DataFrame:
+    rows = _all_rows(frames, "source_system", "app_id", "app_name")
     return rows.groupBy("source_system", "app_id").agg(F.min("app_name").alias("app_name"))
 
 
@@ -89,9 +105,9 @@ def date_key(d: Column | str) -> Column:
     return F.coalesce((F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int"), F.lit(-1))
 
 
-def dim_date(revenue: DataFrame, performance: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def dim_date(*frames: DataFrame) -> DataFrame:
     """One row per period date seen; a NULL date becomes the unknown row (date_key -1, NULL attributes)."""
-    dates = _all_rows(revenue, performance, subscriptions, "period_date").distinct()
+    dates = _all_rows(frames, "period_date").distinct()
     d = F.col("period_date")
     return dates.select(
         date_key(d).alias("date_key"),

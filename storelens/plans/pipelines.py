@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,6 +36,19 @@ class LoadFailed(RuntimeError):
     """Raised after a load when some deliveries failed their checks."""
 
 
+def run_concurrently(task, items, max_workers: int = 4) -> list:
+    """Run independent Spark jobs (one per item) from a few driver threads; errors are re-raised.
+
+    Feeds and gold tables are written to separate folders, so their jobs can
+    share the cluster instead of queueing behind the largest one.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [task(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return [f.result() for f in [pool.submit(task, i) for i in items]]
+
+
 def new_run_id() -> str:
     """Run ids sort in start order (nanosecond clock first)."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -49,9 +63,9 @@ def load_feeds(tables: ReportTables, lake: SilverLake, feeds: Iterable[str],
     deliveries = Deliveries(tables, feeds, known_files)
     # The outcome table is small (one row per delivery) and is read several
     # times below; a reliable checkpoint computes it once and cuts its lineage.
-    outcomes = deliveries.outcomes().select(
+    outcomes = deliveries.materialize().select(
         "feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at", "current"
-    ).checkpoint(eager=True)
+    )
 
     # Feed months the known files touch: their current delivery (if any) must
     # be what silver holds, with the same row count (a delivery's later files
@@ -76,16 +90,16 @@ def load_feeds(tables: ReportTables, lake: SilverLake, feeds: Iterable[str],
     plan = changed.collect()
     logged_feeds = {r.feed for r in lake.read_log().select("feed").distinct().collect()}
 
-    for feed in feeds:
+    def write(feed: str) -> None:
         todo = [r for r in plan if r.feed == feed]
-        if not todo:
-            continue
         ids = [r.delivery_id for r in todo if r.delivery_id is not None]
         rows = deliveries.current_rows(feed).where(F.col("delivery_id").isin(ids))
         lake.write_delivery_months(
             feed, rows, sorted({r.report_month for r in todo}), first_load=feed not in logged_feeds
         )
 
+    run_concurrently(write, [f for f in feeds if any(r.feed == f for r in plan)])
+
     lake.append_log(outcomes, new_run_id())
     result = lake.outcomes(feeds)
     if raise_on_failure:
@@ -144,32 +158,42 @@ GOLD_TABLES = (
 def build_gold(spark: SparkSession, lake: SilverLake, gold_root: str, database: str) -> DataFrame:
     """Write the six dimensions and three facts from stored silver as tables of ``database``.
 
-    Dimension keys are computed from natural keys alone, so facts carry the
-    same keys without joining the dimensions, and a rerun on unchanged silver
-    writes identical tables. Facts are partitioned by year and month.
+    The dimensions other than products are derived from one materialised key
+    table (distinct store, report type, app, country and period with the least
+    app name), so silver is scanned once for them instead of once per
+    dimension. Dimension keys are computed from natural keys alone, so facts
+    carry the same keys without joining the dimensions, and a rerun on
+    unchanged silver writes identical tables. Facts are partitioned by year
+    and month. The nine writes run as concurrent jobs.
     """
     silver = read_silver(lake)
     revenue = conform.stack_revenue(silver)
     performance = conform.stack_performance(silver)
     subscriptions = conform.stack_subscriptions(silver)
+    checkpoint_root(spark)
+    keys = gold.dimension_keys(revenue, performance, subscriptions).checkpoint(eager=True)
     tables = {
-        "dim_source_system": gold.dim_source_system(revenue, performance, subscriptions),
-        "dim_report_type": gold.dim_report_type(revenue, performance, subscriptions),
-        "dim_country": gold.dim_country(revenue, performance, subscriptions),
-        "dim_app": gold.dim_app(revenue, performance, subscriptions),
+        "dim_source_system": gold.dim_source_system(keys),
+        "dim_report_type": gold.dim_report_type(keys),
+        "dim_country": gold.dim_country(keys),
+        "dim_app": gold.dim_app(keys),
         "dim_product": gold.dim_product(revenue, subscriptions),
-        "dim_date": gold.dim_date(revenue, performance, subscriptions),
+        "dim_date": gold.dim_date(keys),
         "fact_revenue": gold.fact_revenue(revenue),
         "fact_app_performance": gold.fact_app_performance(performance),
         "fact_subscriptions": gold.fact_subscriptions(subscriptions),
     }
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{gold_root}'")
-    for name, df in tables.items():
+
+    def write(name: str) -> None:
+        df = tables[name]
         keyed = gold.with_surrogate_key(df, name) if name.startswith("dim_") else gold.with_fact_keys(df, name)
         writer = keyed.write.mode("overwrite").option("path", f"{gold_root.rstrip('/')}/{name}")
         if name.startswith("fact_"):
             writer = writer.partitionBy("year", "month")
         writer.saveAsTable(f"{database}.{name}")
+
+    run_concurrently(write, tables, max_workers=4)
     counts = [
         spark.table(f"{database}.{name}").select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
         .groupBy("table_name").agg(F.sum("rows").alias("rows"))
@@ -269,8 +293,7 @@ def gold_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = ReportTables(spark, tables_dir)
     root = fresh_work_dir(spark, "gold-build")
     lake = SilverLake(spark, root)
-    for domain in DOMAINS:
-        load_feeds(tables, lake, DOMAINS[domain])
+    load_feeds(tables, lake, FEEDS)
     return build_gold(spark, lake, f"{root}/gold", f"storelens_gold_{uuid.uuid4().hex[:12]}")
 
 
