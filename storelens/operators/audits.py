@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.parsing import month_start, month_text, parse_amount, sum_money
-from storelens.operators.deliveries import Deliveries
+from storelens.operators.deliveries import Deliveries, broadcast_if_few_files
 from storelens.operators.feeds import COUNTRY_COLUMN, DAILY_FEEDS, FEEDS, PARSERS, TYPED_COLUMNS, row_date
 from storelens.sources.tables import ReportTables
 
@@ -92,10 +92,11 @@ def restatement_diff(tables: ReportTables, feeds=None) -> DataFrame:
     sides = files.join(ranked.select("delivery_id", "pos"), "delivery_id").select(
         "file_id", "feed", F.col("report_month").alias("delivery_month"), "pos"
     )
+    sides = broadcast_if_few_files(sides, files)
     parts = []
     for feed in feeds:
         f = FEEDS[feed]
-        rows = tables.feed(feed).join(F.broadcast(sides.where(F.col("feed") == feed)), "file_id")
+        rows = tables.feed(feed).join(sides.where(F.col("feed") == feed), "file_id")
         counted = rows.groupBy("delivery_month", *f.raw_columns).agg(
             F.count_if(F.col("pos") == 2).alias("old_n"), F.count_if(F.col("pos") == 1).alias("new_n")
         )

@@ -39,6 +39,13 @@ from storelens.sources.tables import ReportTables
 BROADCAST_MAX_FILES = 2_000_000
 
 
+def broadcast_if_few_files(df: DataFrame, files: DataFrame) -> DataFrame:
+    """Broadcast ``df`` (at most one row per delivered file) when ``files`` counts at most BROADCAST_MAX_FILES."""
+    if files.limit(BROADCAST_MAX_FILES + 1).count() <= BROADCAST_MAX_FILES:
+        return F.broadcast(df)
+    return df
+
+
 def required_headers_by_feed() -> Column:
     """Map literal: feed name -> array of its required headers."""
     pairs: list[Column] = []
