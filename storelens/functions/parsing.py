@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 # dot and more digits; the integer part is kept (truncation toward zero).
 COUNT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 
-# A decimal number with optional sign, optional fraction and optional exponent.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A decimal number with optional sign, optional fraction and optional exponent,
+# possibly surrounded by white space.
+AMOUNT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # A calendar date written exactly as yyyy-MM-dd.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -47,14 +48,20 @@ def parse_amount(c: Column | str) -> Column:
     currency signs, thousands separators, percent signs, decimal commas and
     words such as ``'N/A'`` give NULL.
     """
-    t = F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+    t = _col(c)
+    # The pattern admits only plain decimals; the cast itself drops the white space.
     return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast("double"))
 
 
 def parse_report_date(c: Column | str) -> Column:
-    """``yyyy-MM-dd`` text to a date; anything else, or an impossible date, gives NULL."""
+    """``yyyy-MM-dd`` text to a date; anything else, or an impossible date, gives NULL.
+
+    The ``yyyy-MM-dd`` parser takes two-digit month and day fields and ASCII
+    digits only, so once the text is exactly ten characters long it accepts
+    just that shape; checking the length is much cheaper than a pattern.
+    """
     t = _col(c)
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(F.length(t) == 10, F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def timestamp_prefix_date(c: Column | str) -> Column:
@@ -79,13 +86,24 @@ def month_text(d: Column | str) -> Column:
 
 
 def round_money(c: Column | str) -> Column:
-    """A double amount rounded to 4 decimals as an exact decimal, ready for summing."""
-    return F.round(_col(c).try_cast("decimal(30,10)"), 4).try_cast("decimal(18,4)")
+    """A double amount rounded to 4 decimals as an exact decimal."""
+    return F.round(_col(c), 4).try_cast("decimal(18,4)")
+
+
+def money_units(c: Column | str) -> Column:
+    """A double amount as a whole number of ten-thousandths (rounded half up to 4 decimals first)."""
+    return F.round(F.round(_col(c), 4) * 10000).try_cast("bigint")
 
 
 def sum_money(c: Column | str) -> Column:
-    """Exact decimal(18,4) sum of rounded amounts; NULL when every value is NULL."""
-    return F.sum(round_money(c)).try_cast("decimal(18,4)")
+    """Exact decimal(18,4) sum of amounts rounded to 4 decimals; NULL when every value is NULL.
+
+    The sum runs over whole ten-thousandths as bigint, which is exact and
+    keeps the aggregation on fixed-width longs (a decimal sum wider than 18
+    digits works on arbitrary-precision objects); its range matches that of
+    the decimal(18,4) result.
+    """
+    return (F.sum(money_units(c)).try_cast("decimal(22,0)") / F.lit(10000)).try_cast("decimal(18,4)")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
