@@ -7,7 +7,7 @@ report types (sales and earnings describe the same purchases), currencies
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.parsing import month_text, ratio
@@ -18,6 +18,24 @@ def money_total(c: str):
     return F.sum(c).cast("decimal(18,4)")
 
 
+def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, Column, bool]], by: list[Column | str],
+              measures: list[Column], where: Column | None = None) -> DataFrame:
+    """Join a fact to the dimensions a query needs, filter on their attributes, group and aggregate.
+
+    ``dimensions`` holds ``(dimension, join condition, broadcast)`` triples;
+    joins are left joins, so no fact row is lost, and ``broadcast`` marks a
+    dimension whose size is bounded by construction (its keys are literals of
+    the feed specs). Other dimensions are left to adaptive execution, which
+    broadcasts them once their measured size allows.
+    """
+    joined = fact
+    for dim, condition, small in dimensions:
+        joined = joined.join(F.broadcast(dim) if small else dim, condition, "left")
+    if where is not None:
+        joined = joined.where(where)
+    return joined.groupBy(*by).agg(*measures)
+
+
 def star_query(fact: DataFrame, dim_source_system: DataFrame, dim_report_type: DataFrame,
                dim_date: DataFrame) -> DataFrame:
     """Revenue fact joined to its store, report-type and date dimensions.
@@ -29,21 +47,23 @@ def star_query(fact: DataFrame, dim_source_system: DataFrame, dim_report_type: D
     and seven at most), so they are broadcast; the date dimension is bounded
     by the calendar span and left to adaptive execution.
     """
-    stores = F.broadcast(dim_source_system.select("source_system", "store_name"))
-    types = F.broadcast(dim_report_type.select("report_type", "domain"))
+    stores = dim_source_system.select(F.col("source_system").alias("d_sys"), "store_name")
+    types = dim_report_type.select(F.col("report_type").alias("d_type"), "domain")
     dates = dim_date.select(F.col("date_key").alias("d_key"), F.col("year").alias("d_year"), "quarter")
-    joined = (
-        fact.withColumn("f_date_key", date_key("period_date"))
-        .join(stores, "source_system", "left")
-        .join(types, "report_type", "left")
-        .join(dates, F.col("f_date_key") == F.col("d_key"), "left")
-    )
-    return joined.groupBy(
-        "store_name", "domain", "report_type", F.col("d_year").alias("year"), "quarter", "currency_code"
-    ).agg(
-        F.sum("units").cast("bigint").alias("units"),
-        money_total("net_amount").alias("net_amount"),
-        F.count(F.lit(1)).alias("fact_rows"),
+    fact = fact.withColumn("f_date_key", date_key("period_date"))
+    return star_join(
+        fact,
+        [
+            (stores, F.col("source_system") == F.col("d_sys"), True),
+            (types, F.col("report_type") == F.col("d_type"), True),
+            (dates, F.col("f_date_key") == F.col("d_key"), False),
+        ],
+        by=["store_name", "domain", "report_type", F.col("d_year").alias("year"), "quarter", "currency_code"],
+        measures=[
+            F.sum("units").cast("bigint").alias("units"),
+            money_total("net_amount").alias("net_amount"),
+            F.count(F.lit(1)).alias("fact_rows"),
+        ],
     )
 
 

@@ -121,3 +121,16 @@ def test_csv_files_with_different_column_orders_fail(spark, tmp_path):
     _write_csv(raw, "202604", "b.csv", "Installs,Package Name,Country,Report Date\n2,com.b,GB,2026-04-02\n")
     with pytest.raises(Exception):
         load_csv_month(spark, str(raw), str(tmp_path / "lake"), FEED, "202604")
+
+
+def test_silver_tables_are_queryable_with_sql(spark, history, tmp_path):
+    from storelens.plans.catalog import register_silver_tables
+
+    lake = SilverLake(spark, str(tmp_path / "lake"))
+    load_feeds(history, lake, [FEED])
+    tables = register_silver_tables(spark, lake, "silver_test_db")
+    assert "silver_test_db.silver_google_installs" in tables
+    got = spark.sql(
+        "SELECT year, month, count(*) AS n FROM silver_test_db.silver_google_installs GROUP BY year, month"
+    ).collect()
+    assert sum(r.n for r in got) == lake.read(FEED).count()
