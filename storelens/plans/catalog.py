@@ -9,7 +9,7 @@ without it a freshly declared partitioned table reads as empty.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storelens.operators.feeds import FEEDS
@@ -38,3 +38,19 @@ def register_silver_tables(spark: SparkSession, lake: SilverLake, database: str)
                 raise
         names.append(table)
     return names
+
+
+def catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every feed into a fresh lake, register its silver as SQL tables, and count each table through SQL."""
+    import uuid
+
+    from storelens.plans.pipelines import load_feeds
+    from storelens.session import fresh_work_dir
+    from storelens.sources.tables import ReportTables
+
+    lake = SilverLake(spark, fresh_work_dir(spark, "catalog"))
+    load_feeds(ReportTables(spark, tables_dir), lake, FEEDS)
+    database = f"storelens_silver_{uuid.uuid4().hex[:12]}"
+    names = register_silver_tables(spark, lake, database)
+    counts = " UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS rows FROM {n}" for n in names)
+    return spark.sql(counts)
