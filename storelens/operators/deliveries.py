@@ -38,6 +38,10 @@ from storelens.sources.tables import ReportTables
 # Largest number of delivered files whose current-file list is broadcast.
 BROADCAST_MAX_FILES = 2_000_000
 
+# Largest number of known files whose ids are pushed into feed scans as a literal
+# filter (Parquet then skips row groups by their file_id statistics).
+PUSHDOWN_MAX_FILES = 5_000
+
 
 def broadcast_if_few_files(df: DataFrame, files: DataFrame) -> DataFrame:
     """Broadcast ``df`` (at most one row per delivered file) when ``files`` counts at most BROADCAST_MAX_FILES."""
@@ -65,9 +69,12 @@ def file_checks(report_files: DataFrame) -> DataFrame:
     ).withColumn("passed", F.size("missing") == 0)
 
 
-def rows_per_file(tables: ReportTables, feeds: Iterable[str]) -> DataFrame:
+def rows_per_file(tables: ReportTables, feeds: Iterable[str], only: Column | None = None) -> DataFrame:
     """Row count of every file id present in the given feed tables (repeated lines counted)."""
-    ids = reduce(DataFrame.unionByName, [tables.feed(f).select("file_id") for f in feeds])
+    scans = [tables.feed(f).select("file_id") for f in feeds]
+    if only is not None:
+        scans = [s.where(only) for s in scans]
+    ids = reduce(DataFrame.unionByName, scans)
     return ids.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_found"))
 
 
@@ -93,6 +100,13 @@ class Deliveries:
         self.feeds = tuple(feeds) if feeds is not None else tuple(FEEDS)
         files = known_files if known_files is not None else tables.report_files()
         self._files = files.where(F.col("feed").isin(list(self.feeds)))
+        # A short list of known files (a streamed batch's months) is pushed into
+        # the feed scans, so they read only row groups that can hold those files.
+        self._only: Column | None = None
+        if known_files is not None:
+            ids = [r.file_id for r in self._files.select("file_id").limit(PUSHDOWN_MAX_FILES + 1).collect()]
+            if len(ids) <= PUSHDOWN_MAX_FILES:
+                self._only = F.col("file_id").isin(ids) if ids else F.lit(False)
         self._outcomes: DataFrame | None = None
         self._current_files: DataFrame | None = None
         self._broadcast = False
@@ -109,7 +123,7 @@ class Deliveries:
         status, rows (rows_found when loaded, else 0) and current.
         """
         if self._outcomes is None:
-            counts = rows_per_file(self.tables, self.feeds)
+            counts = rows_per_file(self.tables, self.feeds, self._only)
             per_file = self.files().join(counts, "file_id", "left")
             grouped = per_file.groupBy("delivery_id").agg(
                 F.min("feed").alias("feed"),
@@ -163,7 +177,10 @@ class Deliveries:
         files = self.current_files().select("file_id", "delivery_id", "delivery_month")
         if self._broadcast:
             files = F.broadcast(files)
-        return self.tables.feed(name).join(files, "file_id")
+        rows = self.tables.feed(name)
+        if self._only is not None:
+            rows = rows.where(self._only)
+        return rows.join(files, "file_id")
 
     def silver(self, feed: Feed | str, keep: Iterable[str] = ()) -> DataFrame:
         """Silver rows of the feed's current deliveries (the normaliser output)."""
