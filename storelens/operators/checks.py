@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.headers import BOM
+from storelens.functions.parsing import month_start, month_text
 from storelens.operators.deliveries import Deliveries, file_checks, required_headers_by_feed
 from storelens.operators.feeds import FEEDS, PARSERS, TYPED_COLUMNS, silver_columns
 
@@ -100,3 +101,29 @@ def silver_validation(deliveries: Deliveries, stored_silver: dict[str, DataFrame
         for f in deliveries.feeds
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def delivery_completeness(deliveries: Deliveries) -> DataFrame:
+    """Feed months of the reporting span that silver cannot hold: nothing delivered, or every delivery failed.
+
+    The span runs from the earliest to the latest delivery month of any feed
+    (``yyyy-MM`` and ``yyyyMM`` read alike). The calendar is generated per
+    feed from that span, so its size is feeds times months, never data-sized.
+    """
+    outcomes = deliveries.outcomes().withColumn("month", month_start("report_month"))
+    per_month = outcomes.groupBy("feed", "month").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("status") == "loaded").alias("loaded"),
+    )
+    span = outcomes.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    calendar = span.select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    ).select(F.explode(F.array(*[F.lit(f) for f in deliveries.feeds])).alias("feed"), "month")
+    joined = calendar.join(per_month, ["feed", "month"], "left")
+    gaps = joined.where(F.coalesce(F.col("loaded"), F.lit(0)) == 0)
+    return gaps.select(
+        "feed",
+        month_text("month").alias("report_month"),
+        F.coalesce(F.col("deliveries"), F.lit(0)).cast("bigint").alias("deliveries"),
+        F.when(F.col("deliveries").isNull(), F.lit("missing")).otherwise(F.lit("failed")).alias("status"),
+    )

@@ -45,6 +45,10 @@ def silver_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.silver_validation(Deliveries(_tables(spark, tables_dir)))
 
 
+def delivery_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.delivery_completeness(Deliveries(_tables(spark, tables_dir)))
+
+
 def raw_delivery_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current raw rows of google_installs as text, tagged with file and delivery month."""
     rows = _current_rows(spark, tables_dir, "google_installs")
@@ -610,3 +614,22 @@ SELECT feed, report_month, raw_rows, silver_rows, CAST(null_app_rows AS BIGINT)
        null_country_rows, CAST(null_date_rows AS BIGINT) AS null_date_rows, CAST(failed_casts AS BIGINT) AS failed_casts,
        first_date, last_date
 FROM (""" + " UNION ALL ".join(_validation_part(feed) for feed in FEEDS) + ")"
+
+_MONTH_OF_DELIVERY = ("make_date(CAST(substr(replace(report_month, '-', ''), 1, 4) AS INTEGER), "
+                      "CAST(substr(replace(report_month, '-', ''), 5, 2) AS INTEGER), 1)")
+
+DELIVERY_COMPLETENESS_SQL = REPORT_CTES_SQL.rstrip() + f""",
+    per_month AS (
+        SELECT feed, {_MONTH_OF_DELIVERY} AS month, count(*) AS deliveries,
+               count(*) FILTER (WHERE status = 'loaded') AS loaded
+        FROM delivery_status GROUP BY ALL
+    ),
+    calendar AS (
+        SELECT f.feed, CAST(m.month AS DATE) AS month
+        FROM (SELECT DISTINCT feed FROM required_headers) f,
+             (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM per_month) m
+    )
+SELECT c.feed, strftime(c.month, '%Y%m') AS report_month, CAST(coalesce(p.deliveries, 0) AS BIGINT) AS deliveries,
+       CASE WHEN p.deliveries IS NULL THEN 'missing' ELSE 'failed' END AS status
+FROM calendar c LEFT JOIN per_month p ON p.feed = c.feed AND p.month = c.month
+WHERE coalesce(p.loaded, 0) = 0"""

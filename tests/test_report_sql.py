@@ -8,7 +8,7 @@ from rowcompare import compare
 from storelens.plans import report_queries as rq
 
 NAMES = (
-    "check_required_columns", "check_not_empty", "header_drift_report", "raw_delivery_scan",
+    "check_required_columns", "check_not_empty", "delivery_completeness", "header_drift_report", "raw_delivery_scan",
     "parse_count", "parse_amount", "parse_report_date", "timestamp_prefix_date",
     "late_rows_report", "restatement_diff", "repeated_lines_audit", "duplicate_grain_keys",
     "country_code_audit", "unparseable_values_audit", "currency_mismatch_report", "unmatched_app_ids",
