@@ -14,9 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.parsing import month_start, month_text, parse_amount, sum_money
+from storelens.functions.parsing import month_text, parse_amount, sum_money
 from storelens.operators.deliveries import Deliveries, broadcast_if_few_files
-from storelens.operators.feeds import COUNTRY_COLUMN, DAILY_FEEDS, FEEDS, PARSERS, TYPED_COLUMNS, row_date
+from storelens.operators.feeds import COUNTRY_COLUMN, FEEDS, PARSERS, TYPED_COLUMNS, row_date
 from storelens.sources.tables import ReportTables
 
 
@@ -228,15 +228,3 @@ def unmatched_app_ids(revenue: DataFrame, performance: DataFrame, subscriptions:
     return counts.join(
         linked, (F.col("source_system") == F.col("l_sys")) & (F.col("app_id") == F.col("l_id")), "left_anti"
     )
-
-
-def delivery_month_text(c) -> F.Column:
-    """yyyyMM text of a delivery month written as yyyyMM or yyyy-MM."""
-    return month_text(month_start(c))
-
-
-__all__ = [
-    "DAILY_FEEDS", "country_code_audit", "currency_mismatch_report", "delivery_month_text",
-    "distinct_value_map", "duplicate_grain_keys", "late_rows_report", "repeated_lines_audit",
-    "restatement_diff", "typed_columns_of", "unmatched_app_ids", "unparseable_values_audit",
-]

@@ -193,7 +193,7 @@ def current_silver(tables: ReportTables, feed: str) -> DataFrame:
     return Deliveries(tables, [feed]).silver(feed)
 
 
-# Reference SQL (DuckDB dialect) for the same rules, used to test the Spark
+# Check SQL (DuckDB dialect) for the same rules, used to test the Spark
 # plans. Header lines are split at every comma: the stores quote header
 # names but never put commas inside them.
 def _required_headers_values() -> str:

@@ -365,7 +365,7 @@ def normalize(feed: Feed | str, raw: DataFrame, report_month: Column | str | Non
     return raw.select(*silver_columns(f, report_month), *[F.col(k) for k in keep])
 
 
-# Reference SQL (DuckDB dialect) of the normalisers, used to test the Spark plans.
+# Check SQL (DuckDB dialect) of the normalisers, used to test the Spark plans.
 def _sql_count(c: str) -> str:
     t = f"trim({c}, ' ')"
     return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]*)?') "

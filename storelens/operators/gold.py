@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.keys import surrogate_key
-from storelens.functions.parsing import month_text, round_money, sum_money
+from storelens.functions.parsing import month_text, sum_money
 
 STORE_NAMES = {"google": "Google Play", "apple": "Apple App Store"}
 
@@ -205,16 +205,3 @@ def with_fact_keys(fact: DataFrame, name: str) -> DataFrame:
     if name != "fact_app_performance":
         keys.insert(4, surrogate_key("source_system", "app_id", product).alias("product_key"))
     return fact.select(*keys, *fact.columns)
-
-
-def money(c: Column | str) -> Column:
-    """A decimal(18,4) money column summed exactly (NULL when all NULL)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col).cast("decimal(18,4)")
-
-
-__all__ = [
-    "dim_app", "dim_country", "dim_date", "dim_product", "dim_report_type", "dim_source_system",
-    "fact_app_performance", "fact_revenue", "fact_subscriptions", "date_key", "money",
-    "round_money", "with_fact_keys", "with_surrogate_key",
-]

@@ -172,7 +172,7 @@ def cross_store_app_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(*[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in measures])
 
 
-# Reference SQL (DuckDB dialect) of the queries above, over the report tables
+# Check SQL (DuckDB dialect) of the queries above, over the report tables
 # registered as views under their names. Used by the tests to check the Spark
 # plans against an independent statement of the same rules.
 

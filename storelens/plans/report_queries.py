@@ -234,7 +234,7 @@ def subscription_sku_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) of the queries above, over the report tables
+# Check SQL (DuckDB dialect) of the queries above, over the report tables
 # registered as views under their names. The tests compare each query with it.
 
 def _parse_sql(kind: str, column: str) -> str:

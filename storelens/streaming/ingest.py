@@ -20,7 +20,6 @@ storage, so a lost driver or executor resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens.operators.feeds import FEEDS

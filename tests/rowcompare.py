@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with DuckDB reference SQL."""
+"""Multiset comparison of Spark results with DuckDB check SQL."""
 
 from __future__ import annotations
 

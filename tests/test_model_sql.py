@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly the rows DuckDB computes from the same tables."""
+"""Every model query with check SQL returns exactly the rows DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_query_matches_reference_sql(spark, request, folder, name):
+def test_query_matches_check_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
     query, sql = CASES[name]
     ok, message = compare(query(spark, tables_dir), tables_dir, sql)

@@ -1,4 +1,4 @@
-"""Checks, audits, parse maps and analytics return exactly the rows their reference SQL gives."""
+"""Checks, audits, parse maps and analytics return exactly the rows their check SQL gives."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ NAMES = (
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_report_matches_reference_sql(spark, request, folder, name):
+def test_report_matches_check_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
     ok, message = compare(getattr(rq, name)(spark, tables_dir), tables_dir, getattr(rq, f"{name.upper()}_SQL"))
     assert ok, message
