@@ -56,7 +56,10 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """All CSV files under ``path`` as text columns named by the first file's header."""
     headers = spark.read.options(header=True, inferSchema=False).csv(path).columns
     schema = StructType([StructField(h, StringType()) for h in headers])
-    df = spark.read.schema(schema).options(header=True, enforceSchema=False).csv(path)
+    # Values are kept exactly as delivered: no trimming, only the empty field reads as NULL.
+    df = spark.read.schema(schema).options(
+        header=True, enforceSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
     return df.toDF(*[h[1:] if h.startswith(BOM) else h for h in headers])
 
 
@@ -68,3 +71,21 @@ def read_delivery(spark: SparkSession, raw_root: str, feed: Feed | str, report_m
     check_not_empty(df, f.name)
     renamed = df.select(*[F.col(f"`{h}`").alias(column_name(h)) for h in df.columns if h in f.headers])
     return renamed.withColumn("delivery_month", F.lit(report_month))
+
+
+def read_deliveries(spark: SparkSession, raw_root: str, feed: Feed | str, report_months: list[str]) -> DataFrame:
+    """Checked raw rows of several delivery months of one feed, combined by column name.
+
+    Each month is read and checked on its own (its files bound to their own
+    header), so months delivered with different column orders combine
+    correctly; the first failing month raises.
+    """
+    parts = [read_delivery(spark, raw_root, feed, month) for month in report_months]
+    if not parts:
+        f = FEEDS[feed] if isinstance(feed, str) else feed
+        schema = ", ".join(f"{c} string" for c in f.raw_columns) + ", delivery_month string"
+        return spark.createDataFrame([], schema)
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return combined
