@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.parsing import month_text
-from storelens.operators import conform, kpis
+from storelens.operators import conform, gold, kpis
 from storelens.operators.deliveries import CURRENT_FILES_CTES_SQL
 from storelens.operators.feeds import SILVER_CTES_SQL
 from storelens.plans.model import StoreModel
@@ -117,10 +117,15 @@ def fact_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Star query and KPIs.
 
 def star_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
-    return kpis.star_query(
-        m.fact_revenue, m.dimension("dim_source_system"), m.dimension("dim_report_type"), m.dimension("dim_date")
-    )
+    """Revenue fact joined to store, report-type and date dimensions.
+
+    A left join from the fact only ever meets dimension rows whose keys the
+    fact holds, so those dimensions are derived from the fact itself: the
+    same rows the full dimensions would contribute, without rescanning the
+    other domains' feeds.
+    """
+    fact = _model(spark, tables_dir).fact_revenue
+    return kpis.star_query(fact, gold.dim_source_system(fact), gold.dim_report_type(fact), gold.dim_date(fact))
 
 
 def kpi_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
