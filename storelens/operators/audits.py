@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parsing import month_text, parse_amount, sum_money
 from storelens.operators.deliveries import Deliveries, broadcast_if_few_files
-from storelens.operators.feeds import COUNTRY_COLUMN, FEEDS, PARSERS, TYPED_COLUMNS, row_date
+from storelens.operators.feeds import COUNTRY_COLUMN, FEEDS, PARSERS, TYPED_COLUMNS, row_date, silver_columns
 from storelens.sources.tables import ReportTables
 
 
@@ -69,13 +69,13 @@ def late_rows_report(deliveries: Deliveries) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def restatement_diff(tables: ReportTables, feeds=None) -> DataFrame:
-    """What the last delivery of a feed month changed against the one before it.
+def restatement_pairs(tables: ReportTables, feeds) -> tuple[DataFrame, DataFrame]:
+    """The last two deliveries of every feed month that has at least two.
 
-    Rows are compared on all report columns as multisets (NULL equal to NULL),
-    whatever the deliveries' check results were.
+    Returns (pairs, sides): one row per feed month with old and new delivery
+    ids, and one row per file of those deliveries with ``pos`` 1 (new) or 2
+    (old) and its ``delivery_month``.
     """
-    feeds = tuple(feeds) if feeds is not None else tuple(FEEDS)
     files = tables.report_files().where(F.col("feed").isin(list(feeds)))
     deliveries = files.groupBy("delivery_id").agg(
         F.min("feed").alias("feed"), F.min("report_month").alias("report_month"),
@@ -92,7 +92,50 @@ def restatement_diff(tables: ReportTables, feeds=None) -> DataFrame:
     sides = files.join(ranked.select("delivery_id", "pos"), "delivery_id").select(
         "file_id", "feed", F.col("report_month").alias("delivery_month"), "pos"
     )
-    sides = broadcast_if_few_files(sides, files)
+    return pairs, broadcast_if_few_files(sides, files)
+
+
+def restatement_revenue_impact(tables: ReportTables) -> DataFrame:
+    """How each restating revenue delivery changed units and net per currency against the one it replaced.
+
+    Both deliveries are read with silver parsing whatever their check results;
+    sums are exact (net rounded to 4 decimals), a side without rows counts 0.
+    """
+    feeds = ("google_estimated_sales", "google_earnings", "apple_sales", "apple_finance")
+    pairs, sides = restatement_pairs(tables, feeds)
+    parts = []
+    for feed in feeds:
+        rows = tables.feed(feed).join(sides.where(F.col("feed") == feed), "file_id")
+        silver = rows.select(
+            "pos", "delivery_month", *silver_columns(FEEDS[feed], F.col("delivery_month"))
+        ).select("pos", "delivery_month", "currency_code", "units", "net_amount")
+        parts.append(
+            silver.groupBy(F.col("delivery_month").alias("report_month"), "currency_code").agg(
+                F.sum(F.when(F.col("pos") == 2, F.col("units"))).cast("bigint").alias("old_units"),
+                F.sum(F.when(F.col("pos") == 1, F.col("units"))).cast("bigint").alias("new_units"),
+                sum_money(F.when(F.col("pos") == 2, F.col("net_amount"))).alias("old_net"),
+                sum_money(F.when(F.col("pos") == 1, F.col("net_amount"))).alias("new_net"),
+            ).select(F.lit(feed).alias("feed"), "*")
+        )
+    impact = reduce(DataFrame.unionByName, parts).join(F.broadcast(pairs.select("feed", "report_month")),
+                                                        ["feed", "report_month"], "left_semi")
+    zero = F.lit(0).cast("decimal(18,4)")
+    return impact.select(
+        "feed", "report_month", "currency_code", "old_units", "new_units",
+        (F.coalesce("new_units", F.lit(0)) - F.coalesce("old_units", F.lit(0))).cast("bigint").alias("unit_change"),
+        "old_net", "new_net",
+        (F.coalesce("new_net", zero) - F.coalesce("old_net", zero)).cast("decimal(18,4)").alias("net_change"),
+    )
+
+
+def restatement_diff(tables: ReportTables, feeds=None) -> DataFrame:
+    """What the last delivery of a feed month changed against the one before it.
+
+    Rows are compared on all report columns as multisets (NULL equal to NULL),
+    whatever the deliveries' check results were.
+    """
+    feeds = tuple(feeds) if feeds is not None else tuple(FEEDS)
+    pairs, sides = restatement_pairs(tables, feeds)
     parts = []
     for feed in feeds:
         f = FEEDS[feed]

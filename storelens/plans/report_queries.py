@@ -91,6 +91,10 @@ def restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.restatement_diff(_tables(spark, tables_dir))
 
 
+def restatement_revenue_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.restatement_revenue_impact(_tables(spark, tables_dir))
+
+
 def repeated_lines_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.repeated_lines_audit(_tables(spark, tables_dir))
 
@@ -633,3 +637,26 @@ SELECT c.feed, strftime(c.month, '%Y%m') AS report_month, CAST(coalesce(p.delive
        CASE WHEN p.deliveries IS NULL THEN 'missing' ELSE 'failed' END AS status
 FROM calendar c LEFT JOIN per_month p ON p.feed = c.feed AND p.month = c.month
 WHERE coalesce(p.loaded, 0) = 0"""
+
+
+def _impact_part(feed: str, units: str, net: str, currency: str) -> str:
+    return f"""SELECT '{feed}' AS feed, s.d_month AS report_month, r.{currency} AS currency_code,
+           sum(CASE WHEN s.pos = 2 THEN {units} END) AS old_units, sum(CASE WHEN s.pos = 1 THEN {units} END) AS new_units,
+           {_money_sql(f"CASE WHEN s.pos = 2 THEN {net} END")} AS old_net,
+           {_money_sql(f"CASE WHEN s.pos = 1 THEN {net} END")} AS new_net
+    FROM {FEEDS[feed].table} r JOIN sides s USING (file_id) WHERE s.feed = '{feed}' GROUP BY ALL"""
+
+
+RESTATEMENT_REVENUE_IMPACT_SQL = RESTATEMENT_DIFF_SQL.split("), diffs AS (")[0] + """), impact AS (
+    """ + " UNION ALL ".join([
+    _impact_part("google_estimated_sales", "1", _parse_sql("amount", "r.amount_merchant_currency"), "currency_of_sale"),
+    _impact_part("google_earnings", "1", _parse_sql("amount", "r.merchant_amount"), "buyer_currency"),
+    _impact_part("apple_sales", _parse_sql("count", "r.units"), _parse_sql("amount", "r.developer_proceeds"), "currency_of_proceeds"),
+    _impact_part("apple_finance", _parse_sql("count", "r.units"), _parse_sql("amount", "r.developer_proceeds"), "currency"),
+]) + """
+)
+SELECT i.feed, i.report_month, i.currency_code, CAST(i.old_units AS BIGINT) AS old_units,
+       CAST(i.new_units AS BIGINT) AS new_units,
+       CAST(coalesce(i.new_units, 0) - coalesce(i.old_units, 0) AS BIGINT) AS unit_change,
+       i.old_net, i.new_net, CAST(coalesce(i.new_net, 0) - coalesce(i.old_net, 0) AS DECIMAL(18,4)) AS net_change
+FROM impact i WHERE EXISTS (SELECT 1 FROM pairs p WHERE p.feed = i.feed AND p.report_month = i.report_month)"""

@@ -10,7 +10,7 @@ from storelens.plans import report_queries as rq
 NAMES = (
     "check_required_columns", "check_not_empty", "delivery_completeness", "header_drift_report", "raw_delivery_scan",
     "parse_count", "parse_amount", "parse_report_date", "timestamp_prefix_date",
-    "late_rows_report", "restatement_diff", "repeated_lines_audit", "duplicate_grain_keys",
+    "late_rows_report", "restatement_diff", "restatement_revenue_impact", "repeated_lines_audit", "duplicate_grain_keys",
     "country_code_audit", "unparseable_values_audit", "currency_mismatch_report", "unmatched_app_ids",
     "distinct_orders", "sales_earnings_reconciliation", "earnings_payout_breakdown", "refund_rate",
     "product_type_mix", "apple_finance_vs_sales", "revenue_mom_growth", "revenue_trend_fit",
