@@ -131,7 +131,7 @@ class Deliveries:
                 F.min("delivered_at").alias("first_delivered_at"),
                 F.count(F.lit(1)).alias("files"),
                 F.coalesce(F.sum("rows_found"), F.lit(0)).cast("bigint").alias("rows_found"),
-                F.bool_and("passed").alias("headers_ok"),
+                (F.min(F.col("passed").cast("int")) == 1).alias("headers_ok"),
             )
             status = _status(F.col("headers_ok"), F.col("rows_found"))
             latest_first = Window.partitionBy("feed", "report_month", "loaded").orderBy(
@@ -188,11 +188,6 @@ class Deliveries:
         return normalize(name, self.current_rows(name), keep=tuple(keep))
 
 
-def current_silver(tables: ReportTables, feed: str) -> DataFrame:
-    """Normaliser output over the current deliveries of one feed."""
-    return Deliveries(tables, [feed]).silver(feed)
-
-
 # Check SQL (DuckDB dialect) for the same rules, used to test the Spark
 # plans. Header lines are split at every comma: the stores quote header
 # names but never put commas inside them.
