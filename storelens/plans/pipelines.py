@@ -145,6 +145,20 @@ def raw_to_silver(spark: SparkSession, tables_dir: str, lake_root: str, domain:
     return load_feeds(tables, SilverLake(spark, lake_root), DOMAINS[domain], raise_on_failure=raise_on_failure)
 
 
+def validate_lake(spark: SparkSession, tables_dir: str, lake_root: str) -> DataFrame:
+    """Reconcile what a lake's silver holds with the raw rows of the current deliveries.
+
+    One row per feed and delivery month (see ``checks.silver_validation``);
+    ``silver_rows`` is counted from storage, so a partial or stale write shows
+    up as a difference from ``raw_rows``.
+    """
+    from storelens.operators.checks import silver_validation
+
+    lake = SilverLake(spark, lake_root)
+    stored = {feed: lake.read_with_delivery_month(feed) for feed in FEEDS}
+    return silver_validation(Deliveries(ReportTables(spark, tables_dir)), stored)
+
+
 def read_silver(lake: SilverLake) -> dict[str, DataFrame]:
     return {feed: lake.read(feed) for feed in FEEDS}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators.deliveries import Deliveries
 from storelens.operators.feeds import DOMAINS, FEEDS
-from storelens.plans import model_queries, pipelines
+from storelens.plans import model_queries, pipelines, report_queries
 from storelens.sources.tables import ReportTables
 
 
@@ -100,3 +100,14 @@ def test_catalog_tables_count_what_silver_holds(spark, small_dir):
     got = {r.table_name.split(".")[-1]: r.rows for r in catalog_tables(spark, small_dir).collect()}
     for feed in FEEDS:
         assert got[f"silver_{feed}"] == getattr(model_queries, f"normalize_{feed}")(spark, small_dir).count(), feed
+
+
+def test_validation_of_a_stored_lake(spark, small_dir, tmp_path):
+    from storelens.plans.lake import SilverLake
+
+    root = str(tmp_path / "lake")
+    pipelines.load_feeds(ReportTables(spark, small_dir), SilverLake(spark, root), FEEDS)
+    rows = pipelines.validate_lake(spark, small_dir, root).collect()
+    assert rows and all(r.raw_rows == r.silver_rows for r in rows)
+    expected = {(r.feed, r.report_month): r for r in report_queries.silver_validation(spark, small_dir).collect()}
+    assert {(r.feed, r.report_month): r for r in rows} == expected
