@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storelens.operators.feeds import FEEDS
-from storelens.plans.lake import SilverLake, _schema_with_partitions
+from storelens.plans.lake import SilverLake, stored_schema
 
 
 def register_silver_tables(spark: SparkSession, lake: SilverLake, database: str) -> list[str]:
@@ -21,7 +21,7 @@ def register_silver_tables(spark: SparkSession, lake: SilverLake, database: str)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     names = []
     for feed_name, feed in FEEDS.items():
-        schema: StructType = _schema_with_partitions(feed)
+        schema: StructType = stored_schema(feed)
         partitions = ["source_system", "delivery_month"] + [c for c in feed.partition_columns if c != "source_system"]
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         table = f"{database}.silver_{feed_name}"

@@ -42,7 +42,8 @@ LOG_SCHEMA = (
 OUTCOME_COLUMNS = ("feed", "report_month", "delivery_id", "status", "rows", "current")
 
 
-def _schema_with_partitions(feed: Feed) -> StructType:
+def stored_schema(feed: Feed) -> StructType:
+    """Silver columns plus the partition columns as stored (store, delivery month, date or month levels)."""
     base = StructType.fromDDL(feed.schema)
     fields = [f for f in base.fields if f.name not in feed.partition_columns]
     by_name = {f.name: f for f in base.fields}
@@ -72,7 +73,7 @@ class SilverLake:
     def read_with_delivery_month(self, feed: Feed | str) -> DataFrame:
         """Stored silver of a feed, with the delivery_month bookkeeping column."""
         f = FEEDS[feed] if isinstance(feed, str) else feed
-        schema = _schema_with_partitions(f)
+        schema = stored_schema(f)
         path = self.feed_path(f)
         try:
             return self.spark.read.schema(schema).option("basePath", path).parquet(path)

@@ -322,8 +322,18 @@ def load_csv_month(spark: SparkSession, raw_root: str, lake_root: str, feed: str
     from storelens.sources.csv_reports import read_delivery
 
     rows = read_delivery(spark, raw_root, feed, report_month)
-    SilverLake(spark, lake_root).write_delivery_months(feed, rows, [report_month], first_load=False)
-    return rows.count()
+    lake = SilverLake(spark, lake_root)
+    lake.write_delivery_months(feed, rows, [report_month], first_load=False)
+    written = rows.count()
+    # Logged like any delivery (stamped with the load time, under a negative id
+    # that no store assigns), so later loads know the month is held.
+    entry = spark.range(1).select(
+        F.lit(feed).alias("feed"), F.lit(report_month).alias("report_month"),
+        F.lit(-(time.time_ns() // 1000)).cast("bigint").alias("delivery_id"), F.lit("loaded").alias("status"),
+        F.lit(written).cast("bigint").alias("rows"), F.localtimestamp().alias("first_delivered_at"),
+    )
+    lake.append_log(entry, new_run_id())
+    return written
 
 
 def run_domain_csv(spark: SparkSession, raw_root: str, lake_root: str, domain: str,

@@ -134,3 +134,13 @@ def test_silver_tables_are_queryable_with_sql(spark, history, tmp_path):
         "SELECT year, month, count(*) AS n FROM silver_test_db.silver_google_installs GROUP BY year, month"
     ).collect()
     assert sum(r.n for r in got) == lake.read(FEED).count()
+
+
+def test_table_load_after_csv_load_keeps_csv_months(spark, history, tmp_path):
+    raw, lake_root = tmp_path / "rawlake", str(tmp_path / "lake")
+    _write_csv(raw, "202412", "a.csv", CSV_HEADER + "\n2024-12-01,com.z,US,9\n")
+    load_csv_month(spark, str(raw), lake_root, FEED, "202412")
+    load_feeds(history, SilverLake(spark, lake_root), [FEED])
+    stored = SilverLake(spark, lake_root).read(FEED)
+    assert stored.where(F.col("app_id") == "com.z").count() == 1
+    assert stored.count() == 1 + Deliveries(history, [FEED]).silver(FEED).count()
