@@ -98,6 +98,9 @@ def load_feeds(tables: ReportTables, lake: SilverLake, feeds: Iterable[str],
             feed, rows, sorted({r.report_month for r in todo}), first_load=feed not in logged_feeds
         )
 
+    if plan:
+        # Built once here, not lazily by several writer threads at the same time.
+        deliveries.current_files()
     run_concurrently(write, [f for f in feeds if any(r.feed == f for r in plan)])
 
     lake.append_log(outcomes, new_run_id())
