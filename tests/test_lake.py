@@ -144,3 +144,29 @@ def test_table_load_after_csv_load_keeps_csv_months(spark, history, tmp_path):
     stored = SilverLake(spark, lake_root).read(FEED)
     assert stored.where(F.col("app_id") == "com.z").count() == 1
     assert stored.count() == 1 + Deliveries(history, [FEED]).silver(FEED).count()
+
+
+def test_domain_csv_run_tries_every_feed_and_reports_failures(spark, tmp_path):
+    from storelens.plans.pipelines import LoadFailed, run_domain_csv
+
+    raw, lake_root = tmp_path / "rawlake", tmp_path / "lake"
+
+    def write(store, month, text):
+        folder = raw / "raw" / "subscriptions" / store / "subscriptions" / f"report_month={month}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "part.csv").write_text(text)
+
+    write("google", "202604", "Report Month,Package Name,Subscription SKU,Country,Active Subscribers,New Subscribers\n"
+          "202604,com.a,plus_monthly,US,10,2\n")
+    write("apple", "202604", "Report Month,App Name,Subscription SKU,Country Code,Active Subscribers,New Subscribers,"
+          "Developer Proceeds\n2026-04,App A,plus_monthly,US,7,1,9.99\n")
+    months = {"google_subscriptions": "202604", "apple_subscriptions": "202604"}
+    with pytest.raises(LoadFailed) as err:
+        run_domain_csv(spark, str(raw), str(lake_root), "subscriptions", months)
+    assert "google_subscriptions" in str(err.value) and "Revenue" in str(err.value)
+    assert SilverLake(spark, str(lake_root)).read("apple_subscriptions").count() == 1
+
+    report = {r.feed: r for r in run_domain_csv(spark, str(raw), str(tmp_path / "lake2"), "subscriptions", months,
+                                                raise_on_failure=False).collect()}
+    assert report["google_subscriptions"].status == "MissingColumns"
+    assert (report["apple_subscriptions"].status, report["apple_subscriptions"].rows_written) == ("loaded", 1)
