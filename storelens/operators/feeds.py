@@ -298,11 +298,13 @@ def _subscriptions(feed: Feed, app: str, country: str, amount: str) -> list[Colu
     ]
 
 
-def silver_columns(feed: Feed, report_month: Column | str | None = None) -> list[Column]:
+def silver_columns(feed: Feed, report_month: Column | str | None = None,
+                   finance_app: tuple[str, str] = (FINANCE_APP_ID, FINANCE_APP_NAME)) -> list[Column]:
     """Silver column expressions of a feed over its raw columns.
 
     ``report_month`` is the delivery's month; only Apple finance uses it, as
-    its rows carry no date of their own.
+    its rows carry no date of their own. ``finance_app`` is the (id, name)
+    finance rows are filed under, since finance reports name no app.
     """
     n = feed.name
     if n == "google_estimated_sales":
@@ -326,8 +328,8 @@ def silver_columns(feed: Feed, report_month: Column | str | None = None) -> list
         return [
             F.lit(feed.report_type).alias("report_type"),
             month.cast("string").alias("report_month"),
-            F.lit(FINANCE_APP_ID).alias("app_id"),
-            F.lit(FINANCE_APP_NAME).alias("app_name"),
+            F.lit(finance_app[0]).alias("app_id"),
+            F.lit(finance_app[1]).alias("app_name"),
             _text("sku").alias("product_id"),
             _text("sku").alias("product_name"),
             _text("country_code").alias("country_code"),
@@ -353,7 +355,7 @@ def silver_columns(feed: Feed, report_month: Column | str | None = None) -> list
 
 
 def normalize(feed: Feed | str, raw: DataFrame, report_month: Column | str | None = None,
-              keep: Sequence[str] = ()) -> DataFrame:
+              keep: Sequence[str] = (), finance_app: tuple[str, str] = (FINANCE_APP_ID, FINANCE_APP_NAME)) -> DataFrame:
     """Raw text rows of one feed -> silver rows (one per raw row).
 
     ``keep`` names extra raw columns (such as the delivery month) carried
@@ -362,7 +364,7 @@ def normalize(feed: Feed | str, raw: DataFrame, report_month: Column | str | Non
     f = FEEDS[feed] if isinstance(feed, str) else feed
     if report_month is None and "delivery_month" in raw.columns:
         report_month = F.col("delivery_month")
-    return raw.select(*silver_columns(f, report_month), *[F.col(k) for k in keep])
+    return raw.select(*silver_columns(f, report_month, finance_app), *[F.col(k) for k in keep])
 
 
 # Check SQL (DuckDB dialect) of the normalisers, used to test the Spark plans.

@@ -100,3 +100,17 @@ def test_surrogate_key_is_stable_and_null_aware(spark):
     assert keys[0] == keys[2]
     assert len({keys[0], keys[1], keys[3]}) == 3
     assert all(k is not None and k >= 0 for k in keys)
+
+
+def test_finance_rows_can_be_filed_under_another_app(spark):
+    from storelens.operators.feeds import normalize
+
+    raw = spark.createDataFrame(
+        [(1, "2026-03-01", "2026-03-31", "coins_100", "US", "USD", "40", "9.99", "279.60")],
+        "file_id bigint, start_date string, end_date string, sku string, country_code string, currency string, "
+        "units string, customer_price string, developer_proceeds string",
+    )
+    default = normalize("apple_finance", raw, report_month="2026-03").first()
+    assert (default.app_id, default.app_name, default.report_month, default.units) == ("example_app", "Example App", "2026-03", 40)
+    other = normalize("apple_finance", raw, report_month="2026-03", finance_app=("com.x", "X")).first()
+    assert (other.app_id, other.app_name, other.gross_amount, other.net_amount) == ("com.x", "X", 9.99, 279.6)
