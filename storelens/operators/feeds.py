@@ -392,6 +392,16 @@ SQL_PARSERS = {
 }
 
 
+def silver_select_sql(feed: Feed, cte_name: str | None = None, extra_columns: Sequence[str] = ()) -> str:
+    """A CTE selecting the feed's silver columns (plus ``extra_columns``) over current_files, in DuckDB SQL."""
+    body = _sql_silver(feed)
+    if extra_columns:
+        body = body.replace("\n        FROM ", ",\n               " + ", ".join(extra_columns) + "\n        FROM ", 1)
+    if cte_name:
+        body = cte_name + body[body.index(" AS ("):]
+    return body
+
+
 def _sql_silver(feed: Feed) -> str:
     typed = {c: SQL_PARSERS[kind](f"r.{c}") for c, kind in TYPED_COLUMNS[feed.name].items()}
     text = {c: f"r.{c}" for c in feed.raw_columns}

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from storelens.operators import conform, gold
 from storelens.operators.deliveries import Deliveries
-from storelens.operators.feeds import DOMAINS, FEEDS
+from storelens.operators.feeds import DOMAINS, FEEDS, silver_select_sql
 from storelens.plans.lake import SilverLake
+from storelens.plans.report_queries import REPORT_CTES_SQL
 from storelens.session import checkpoint_root, fresh_work_dir
 from storelens.sources.tables import ReportTables
 
@@ -361,3 +362,53 @@ def run_domain_csv(spark: SparkSession, raw_root: str, lake_root: str, domain: s
     if errors and raise_on_failure:
         raise LoadFailed("; ".join(errors))
     return spark.createDataFrame(results, "feed string, report_month string, status string, rows_written bigint")
+
+
+# Check SQL (DuckDB dialect) of the load jobs' results, over the report tables
+# registered as views under their names: what storage must hold afterwards.
+
+def _outcomes_sql(feeds) -> str:
+    listed = ", ".join(f"'{f}'" for f in feeds)
+    return REPORT_CTES_SQL + f"""
+SELECT feed, report_month, delivery_id, status, CAST(rows AS BIGINT) AS rows, current
+FROM delivery_outcomes WHERE feed IN ({listed})"""
+
+
+REVENUE_RAW_TO_SILVER_SQL = _outcomes_sql(DOMAINS["revenue"])
+APP_PERFORMANCE_RAW_TO_SILVER_SQL = _outcomes_sql(DOMAINS["app_performance"])
+SUBSCRIPTIONS_RAW_TO_SILVER_SQL = _outcomes_sql(DOMAINS["subscriptions"])
+INGEST_NEW_REPORTS_SQL = _outcomes_sql(FEEDS)
+
+SILVER_WRITE_DAILY_SQL = REPORT_CTES_SQL + "SELECT * FROM silver_google_earnings"
+SILVER_WRITE_MONTHLY_SQL = REPORT_CTES_SQL + "SELECT * FROM silver_apple_finance"
+SILVER_SCAN_SQL = REPORT_CTES_SQL + "SELECT * FROM silver_google_installs WHERE year = 2025 AND month IN (10, 11, 12)"
+
+RESTATED_MONTH_RELOAD_SQL = REPORT_CTES_SQL.rstrip() + ",\n    " + silver_select_sql(
+    FEEDS["google_estimated_sales"], "reloaded", ["c.delivery_month AS delivery_report_month"]
+) + """
+SELECT delivery_report_month AS report_month, * EXCLUDE (delivery_report_month) FROM reloaded
+WHERE delivery_report_month IN (
+    SELECT report_month FROM report_files WHERE feed = 'google_estimated_sales'
+    GROUP BY report_month HAVING count(DISTINCT delivery_id) >= 2)"""
+
+FULL_HISTORY_BACKFILL_SQL = REPORT_CTES_SQL + """
+SELECT d.feed, count(*) AS deliveries, count(*) FILTER (WHERE d.status = 'loaded') AS loaded,
+       count(*) FILTER (WHERE d.status <> 'loaded') AS failed, count(*) FILTER (WHERE d.current) AS current_months,
+       CAST(any_value(s.n) AS BIGINT) AS silver_rows
+FROM delivery_outcomes d JOIN (""" + " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, count(*) AS n FROM silver_{feed}" for feed in FEEDS
+) + """) s USING (feed)
+GROUP BY d.feed"""
+
+GOLD_STAR_BUILD_SQL = REPORT_CTES_SQL + """
+SELECT 'dim_source_system' AS table_name, count(*) AS rows FROM dim_source_system
+UNION ALL SELECT 'dim_report_type', count(*) FROM dim_report_type
+UNION ALL SELECT 'dim_country', count(*) FROM (SELECT DISTINCT country_code FROM all_union_rows)
+UNION ALL SELECT 'dim_app', count(*) FROM (SELECT DISTINCT source_system, app_id FROM all_union_rows)
+UNION ALL SELECT 'dim_product', count(*) FROM (
+    SELECT DISTINCT source_system, app_id, product_id FROM revenue_union
+    UNION SELECT DISTINCT source_system, app_id, subscription_sku FROM subscriptions_union)
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'fact_revenue', count(*) FROM fact_revenue
+UNION ALL SELECT 'fact_app_performance', count(*) FROM fact_app_performance
+UNION ALL SELECT 'fact_subscriptions', count(*) FROM fact_subscriptions"""

@@ -19,8 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.parsing import parse_amount, sum_money
 from storelens.operators.deliveries import Deliveries
+from storelens.operators.feeds import SQL_PARSERS
 from storelens.plans.lake import SilverLake
 from storelens.plans.pipelines import new_run_id
+from storelens.plans.report_queries import REPORT_CTES_SQL
 from storelens.session import checkpoint_root, fresh_work_dir
 from storelens.sources.tables import ReportTables
 from storelens.streaming.ingest import ArrivalLog, report_files_stream
@@ -96,3 +98,10 @@ def streaming_payout_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return payout_totals(f"{root}/state", spark)
+
+
+# Check SQL (DuckDB dialect) of the final totals: the same sums over current rows, in one batch.
+STREAMING_PAYOUT_TOTALS_SQL = REPORT_CTES_SQL + """
+SELECT package_name AS app_id, merchant_currency, count(*) AS lines,
+       CAST(sum(CAST(round(CAST(""" + SQL_PARSERS["amount"]("merchant_amount") + """ AS DECIMAL(30,10)), 4) AS DECIMAL(18,4))) AS DECIMAL(18,4)) AS payout
+FROM current_raw_google_earnings GROUP BY ALL"""

@@ -69,3 +69,15 @@ def late_delivery_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_watch(spark, f"{root}/arrivals")
+
+
+# Check SQL (DuckDB dialect) of the final watch result, from report_files in one batch.
+LATE_DELIVERY_WATCH_SQL = """
+SELECT feed, report_month, first_delivered_at, last_delivered_at, deliveries,
+       date_diff('microsecond', CAST(month_end AS TIMESTAMP), first_delivered_at) / 3.6e9 AS hours_late,
+       date_diff('microsecond', CAST(month_end AS TIMESTAMP), first_delivered_at) / 3.6e9 > 96 AS late
+FROM (SELECT feed, report_month, min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at,
+             count(DISTINCT delivery_id) AS deliveries,
+             make_date(CAST(substr(replace(report_month, '-', ''), 1, 4) AS INTEGER),
+                       CAST(substr(replace(report_month, '-', ''), 5, 2) AS INTEGER), 1) + INTERVAL 1 MONTH AS month_end
+      FROM report_files GROUP BY feed, report_month)"""
