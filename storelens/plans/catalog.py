@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from storelens.operators.feeds import FEEDS
 from storelens.plans.lake import SilverLake, stored_schema
+from storelens.plans.report_queries import REPORT_CTES_SQL
 
 
 def register_silver_tables(spark: SparkSession, lake: SilverLake, database: str) -> list[str]:
@@ -41,7 +42,10 @@ def register_silver_tables(spark: SparkSession, lake: SilverLake, database: str)
 
 
 def catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every feed into a fresh lake, register its silver as SQL tables, and count each table through SQL."""
+    """Load every feed into a fresh lake, register its silver as SQL tables, and count each table through SQL.
+
+    Table names are reported without their database, which is new for each call.
+    """
     import uuid
 
     from storelens.plans.pipelines import load_feeds
@@ -52,5 +56,13 @@ def catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_feeds(ReportTables(spark, tables_dir), lake, FEEDS)
     database = f"storelens_silver_{uuid.uuid4().hex[:12]}"
     names = register_silver_tables(spark, lake, database)
-    counts = " UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS rows FROM {n}" for n in names)
+    counts = " UNION ALL ".join(
+        f"SELECT '{n.split('.')[-1]}' AS table_name, count(*) AS rows FROM {n}" for n in names
+    )
     return spark.sql(counts)
+
+
+# Check SQL (DuckDB dialect): one table per feed holding its current silver rows.
+CATALOG_TABLES_SQL = REPORT_CTES_SQL + " UNION ALL ".join(
+    f"SELECT 'silver_{feed}' AS table_name, count(*) AS rows FROM silver_{feed}" for feed in FEEDS
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from rowcompare import compare
 
-from storelens.plans import pipelines
+from storelens.plans import catalog, pipelines
 from storelens.streaming import ingest, payouts, watch
 
 CASES = {
@@ -21,6 +21,7 @@ CASES = {
     "ingest_new_reports": (ingest.ingest_new_reports, pipelines.INGEST_NEW_REPORTS_SQL),
     "streaming_payout_totals": (payouts.streaming_payout_totals, payouts.STREAMING_PAYOUT_TOTALS_SQL),
     "late_delivery_watch": (watch.late_delivery_watch, watch.LATE_DELIVERY_WATCH_SQL),
+    "catalog_tables": (catalog.catalog_tables, catalog.CATALOG_TABLES_SQL),
 }
 
 

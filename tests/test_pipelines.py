@@ -97,7 +97,7 @@ def test_gold_tables_keep_their_invariants(spark, small_dir):
 def test_catalog_tables_count_what_silver_holds(spark, small_dir):
     from storelens.plans.catalog import catalog_tables
 
-    got = {r.table_name.split(".")[-1]: r.rows for r in catalog_tables(spark, small_dir).collect()}
+    got = {r.table_name: r.rows for r in catalog_tables(spark, small_dir).collect()}
     for feed in FEEDS:
         assert got[f"silver_{feed}"] == getattr(model_queries, f"normalize_{feed}")(spark, small_dir).count(), feed
 
