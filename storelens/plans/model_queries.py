@@ -23,94 +23,116 @@ def _model(spark: SparkSession, tables_dir: str) -> StoreModel:
 # Normalisers: silver rows of each feed's current deliveries.
 
 def normalize_google_estimated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google order lines as daily revenue silver: one unit per line, dated by the charge time's date part."""
     return _model(spark, tables_dir).silver("google_estimated_sales")
 
 
 def normalize_google_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google earnings lines as daily revenue silver: every line one unit, fees and refunds included."""
     return _model(spark, tables_dir).silver("google_earnings")
 
 
 def normalize_apple_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apple daily sales as revenue silver with units and proceeds and no gross amount."""
     return _model(spark, tables_dir).silver("apple_sales")
 
 
 def normalize_apple_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apple monthly finance lines as monthly revenue silver, filed under the finance app and the delivery month."""
     return _model(spark, tables_dir).silver("apple_finance")
 
 
 def normalize_google_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google daily installs as installs silver per package, country and day."""
     return _model(spark, tables_dir).silver("google_installs")
 
 
 def normalize_apple_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apple daily app units as installs silver per app name, country and day."""
     return _model(spark, tables_dir).silver("apple_installs")
 
 
 def normalize_google_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google daily crash and not-responding rates as crash silver."""
     return _model(spark, tables_dir).silver("google_crashes")
 
 
 def normalize_apple_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apple daily crash rates as crash silver (no not-responding rate)."""
     return _model(spark, tables_dir).silver("apple_crashes")
 
 
 def normalize_google_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google monthly subscribers and revenue as subscription silver."""
     return _model(spark, tables_dir).silver("google_subscriptions")
 
 
 def normalize_apple_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apple monthly subscribers and proceeds as subscription silver."""
     return _model(spark, tables_dir).silver("apple_subscriptions")
 
 
 # Domain unions.
 
 def revenue_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four revenue feeds on one period date and grain (day or month)."""
     return _model(spark, tables_dir).revenue_union
 
 
 def app_performance_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installs and crash feeds of both stores on one period date."""
     return _model(spark, tables_dir).performance_union
 
 
 def subscriptions_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both subscription feeds on a monthly period date, Google revenue and Apple proceeds kept apart."""
     return _model(spark, tables_dir).subscriptions_union
 
 
 # Dimensions and facts.
 
 def dim_source_system(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per store seen, with its display name."""
     return _model(spark, tables_dir).dimension("dim_source_system")
 
 
 def dim_report_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per report type seen, with its business domain."""
     return _model(spark, tables_dir).dimension("dim_report_type")
 
 
 def dim_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per country text seen, flagged when it is a clean two-letter code."""
     return _model(spark, tables_dir).dimension("dim_country")
 
 
 def dim_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per store and app id, with the least app name."""
     return _model(spark, tables_dir).dimension("dim_app")
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per product or subscription SKU of a store app."""
     return _model(spark, tables_dir).dimension("dim_product")
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per period date seen with calendar attributes, plus the unknown-date row."""
     return _model(spark, tables_dir).dimension("dim_date")
 
 
 def fact_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, gross and net per store, app, product, country, report type, period and currency."""
     return _model(spark, tables_dir).fact_revenue
 
 
 def fact_app_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installs and mean crash and not-responding rates per store, app, country, report type and day."""
     return _model(spark, tables_dir).fact_app_performance
 
 
 def fact_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers, revenue and proceeds per store, app, SKU, country, report type and month."""
     return _model(spark, tables_dir).fact_subscriptions
 
 
@@ -129,24 +151,29 @@ def star_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly units, gross, net and net per unit by store, country, report type and currency."""
     return kpis.kpi_revenue(_model(spark, tables_dir).fact_revenue)
 
 
 def kpi_app_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly installs and mean and worst daily rates per store, app and country."""
     return kpis.kpi_app_performance(_model(spark, tables_dir).fact_app_performance)
 
 
 def kpi_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly subscribers, new per active and amount per active by store, SKU and country."""
     return kpis.kpi_subscriptions(_model(spark, tables_dir).fact_subscriptions)
 
 
 # Cross-store identity.
 
 def app_alias_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each aliased app id resolved through its chain of links to a final id (cycles resolve to nothing)."""
     return conform.app_alias_closure(_model(spark, tables_dir).aliases())
 
 
 def conform_with_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue rows with canonical cross-store app and product ids attached."""
     m = _model(spark, tables_dir)
     return conform.conform_with_aliases(m.revenue_union, m.aliases())
 

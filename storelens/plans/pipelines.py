@@ -227,14 +227,17 @@ def build_gold(spark: SparkSession, lake: SilverLake, gold_root: str, database:
 # session's shared checkpoint location and returns what storage holds.
 
 def revenue_raw_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every revenue delivery into silver; one outcome row per delivery."""
     return raw_to_silver(spark, tables_dir, fresh_work_dir(spark, "lake"), "revenue")
 
 
 def app_performance_raw_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every installs and crash delivery into silver; one outcome row per delivery."""
     return raw_to_silver(spark, tables_dir, fresh_work_dir(spark, "lake"), "app_performance")
 
 
 def subscriptions_raw_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every subscription delivery into silver; one outcome row per delivery."""
     return raw_to_silver(spark, tables_dir, fresh_work_dir(spark, "lake"), "subscriptions")
 
 

@@ -30,22 +30,27 @@ def _current_rows(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
 # Delivery checks.
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required headers each delivered file's header line lacks."""
     return checks.check_required_columns(_tables(spark, tables_dir).report_files())
 
 
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and rows of every delivery, flagging empty ones."""
     return checks.check_not_empty(Deliveries(_tables(spark, tables_dir)))
 
 
 def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered header variants per feed: failures, reordering, byte-order marks, extra columns."""
     return checks.header_drift_report(_tables(spark, tables_dir).report_files())
 
 
 def silver_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw against silver per feed and delivery month: counts, NULL keys and dates, failed conversions, date range."""
     return checks.silver_validation(Deliveries(_tables(spark, tables_dir)))
 
 
 def delivery_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed months of the reporting span without a loaded delivery."""
     return checks.delivery_completeness(Deliveries(_tables(spark, tables_dir)))
 
 
@@ -61,20 +66,24 @@ def raw_delivery_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Value parsing maps.
 
 def parse_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw count text and the integer silver stores for it."""
     return audits.distinct_value_map(_tables(spark, tables_dir), audits.typed_columns_of("count"), parsing.parse_count)
 
 
 def parse_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw money or rate text and the double silver stores for it."""
     return audits.distinct_value_map(_tables(spark, tables_dir), audits.typed_columns_of("amount"), parsing.parse_amount)
 
 
 def parse_report_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw date text of the daily feeds and the date silver stores for it."""
     return audits.distinct_value_map(
         _tables(spark, tables_dir), audits.typed_columns_of("date", DAILY_FEEDS), parsing.parse_report_date
     )
 
 
 def timestamp_prefix_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct Google charge timestamp and the date taken from its first ten characters."""
     return audits.distinct_value_map(
         _tables(spark, tables_dir), audits.typed_columns_of("timestamp_date"), parsing.timestamp_prefix_date
     )
@@ -84,40 +93,49 @@ def timestamp_prefix_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Audits.
 
 def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows dated before, after or outside the month their delivery was for, per daily feed and month."""
     return audits.late_rows_report(Deliveries(_tables(spark, tables_dir), DAILY_FEEDS))
 
 
 def restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows a restating delivery removed, added and kept against the delivery it replaced."""
     return audits.restatement_diff(_tables(spark, tables_dir))
 
 
 def restatement_revenue_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and net of the replaced and replacing revenue deliveries, and the change, per currency."""
     return audits.restatement_revenue_impact(_tables(spark, tables_dir))
 
 
 def repeated_lines_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files containing some line more than once."""
     return audits.repeated_lines_audit(_tables(spark, tables_dir))
 
 
 def duplicate_grain_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Install keys reported twice in one delivery with different counts."""
     return audits.duplicate_grain_keys(
         Deliveries(_tables(spark, tables_dir), ["google_installs", "apple_installs"])
     )
 
 
 def country_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country texts that are not clean two-letter codes, with a suggested fix."""
     return audits.country_code_audit(Deliveries(_tables(spark, tables_dir)))
 
 
 def unparseable_values_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and column, raw values silver stores as NULL, with an example."""
     return audits.unparseable_values_audit(Deliveries(_tables(spark, tables_dir)))
 
 
 def currency_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google earnings lines whose merchant currency differs from the buyer currency they are labelled with."""
     return audits.currency_mismatch_report(Deliveries(_tables(spark, tables_dir), ["google_earnings"]))
 
 
 def unmatched_app_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store app ids no alias link touches, with how many rows they carry."""
     m = StoreModel(spark, tables_dir)
     return audits.unmatched_app_ids(*m.unions, m.aliases())
 
@@ -125,18 +143,22 @@ def unmatched_app_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Revenue analytics.
 
 def distinct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google order lines, distinct orders and renewal orders per app and month."""
     return analytics.distinct_orders(_current_rows(spark, tables_dir, "google_estimated_sales"))
 
 
 def approx_distinct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct Google orders per app and month."""
     return analytics.approx_distinct_orders(_current_rows(spark, tables_dir, "google_estimated_sales"))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least one percent of all Google order lines, with their counts."""
     return analytics.approx_top_products(_current_rows(spark, tables_dir, "google_estimated_sales"))
 
 
 def sales_earnings_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google estimated sales against earnings charges per app, product, country, currency and day."""
     d = Deliveries(_tables(spark, tables_dir), ["google_estimated_sales", "google_earnings"])
     return analytics.sales_earnings_reconciliation(
         d.current_rows("google_estimated_sales"), d.current_rows("google_earnings")
@@ -144,85 +166,105 @@ def sales_earnings_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def earnings_payout_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly Google payout per app and merchant currency split into charges, fees and refunds."""
     return analytics.earnings_payout_breakdown(_current_rows(spark, tables_dir, "google_earnings"))
 
 
 def refund_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of Google charge lines refunded, per app."""
     return analytics.refund_rate(_current_rows(spark, tables_dir, "google_earnings"))
 
 
 def product_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of subscription lines among Google order lines, per app."""
     return analytics.product_type_mix(_current_rows(spark, tables_dir, "google_estimated_sales"))
 
 
 def apple_finance_vs_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apple monthly finance units against daily sales units per SKU, country, currency and month."""
     d = Deliveries(_tables(spark, tables_dir), ["apple_finance", "apple_sales"])
     return analytics.apple_finance_vs_sales(d.current_rows("apple_finance"), d.current_rows("apple_sales"))
 
 
 def revenue_mom_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of net revenue per store, app and currency."""
     return analytics.revenue_mom_growth(StoreModel(spark, tables_dir).fact_revenue)
 
 
 def revenue_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares trend of monthly net revenue per store, app and currency."""
     return analytics.revenue_trend_fit(StoreModel(spark, tables_dir).fact_revenue)
 
 
 def top_apps_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three apps with most paid units in each country."""
     return analytics.top_apps_by_country(StoreModel(spark, tables_dir).fact_revenue)
 
 
 def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google earnings units and net rolled up country, year and currency in one result."""
     return analytics.revenue_rollup(StoreModel(spark, tables_dir).fact_revenue)
 
 
 def country_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's share of monthly Google earnings net within its currency."""
     return analytics.country_revenue_share(StoreModel(spark, tables_dir).fact_revenue)
 
 
 def daily_units_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily paid units per store app with a trailing seven-day total."""
     return analytics.daily_units_rolling_7d(StoreModel(spark, tables_dir).fact_revenue)
 
 
 def app_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last reported day, report types and rows of every store app."""
     return analytics.app_activity_span(*StoreModel(spark, tables_dir).unions)
 
 
 # App performance analytics.
 
 def installs_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily installs per store app and country with a trailing seven-day total and mean."""
     return analytics.installs_rolling_7d(StoreModel(spark, tables_dir).fact_app_performance)
 
 
 def installs_dense_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free daily installs per store app, zero on unreported days."""
     return analytics.installs_dense_daily(StoreModel(spark, tables_dir).fact_app_performance)
 
 
 def crash_rate_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose crash rate reached three times the previous four weeks' mean."""
     return analytics.crash_rate_spikes(StoreModel(spark, tables_dir).fact_app_performance)
 
 
 def vitals_threshold_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google days per app, country and month above the store's crash or not-responding thresholds."""
     return analytics.vitals_threshold_breaches(StoreModel(spark, tables_dir).fact_app_performance)
 
 
 def worst_crash_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five worst crash-rate days of each store app."""
     return analytics.worst_crash_days(StoreModel(spark, tables_dir).fact_app_performance)
 
 
 def approx_crash_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile daily crash rate per store app."""
     return analytics.approx_crash_rate_quantiles(StoreModel(spark, tables_dir).fact_app_performance)
 
 
 def installs_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's share of a store app's monthly installs."""
     return analytics.installs_country_share(StoreModel(spark, tables_dir).fact_app_performance)
 
 
 def installs_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installs over every combination of store, country and year."""
     return analytics.installs_cube(StoreModel(spark, tables_dir).fact_app_performance)
 
 
 def units_per_install(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid units per install per store app, country and month."""
     m = StoreModel(spark, tables_dir)
     return analytics.units_per_install(m.fact_revenue, m.fact_app_performance)
 
@@ -230,10 +272,12 @@ def units_per_install(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Subscription analytics.
 
 def subscription_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly subscribers lost per store app, SKU and country."""
     return analytics.subscription_churn(StoreModel(spark, tables_dir).fact_subscriptions)
 
 
 def subscription_sku_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each SKU's share of a store app's monthly active subscribers."""
     return analytics.subscription_sku_mix(StoreModel(spark, tables_dir).fact_subscriptions)
 
 
