@@ -170,3 +170,19 @@ def test_domain_csv_run_tries_every_feed_and_reports_failures(spark, tmp_path):
                                                 raise_on_failure=False).collect()}
     assert report["google_subscriptions"].status == "MissingColumns"
     assert (report["apple_subscriptions"].status, report["apple_subscriptions"].rows_written) == ("loaded", 1)
+
+
+def test_completeness_names_missing_and_failed_months(spark, tmp_path):
+    from builders import INSTALLS_HEADER, at, write_tables
+
+    from storelens.operators.checks import delivery_completeness
+
+    def f(file_id, delivery_id, month, header):
+        return (file_id, delivery_id, FEED, month, f"f{file_id}.csv", header, at(f"{month[:4]}-{month[4:]}-28"))
+
+    files = [f(1, 1, "202501", INSTALLS_HEADER), f(2, 2, "202503", "Report Date,Country"), f(3, 3, "202504", INSTALLS_HEADER)]
+    rows = {FEED: [(1, "2025-01-01", "com.a", "US", "1"), (2, "2025-03-01", "com.a", "US", "1"),
+                   (3, "2025-04-01", "com.a", "US", "1")]}
+    tables = ReportTables(spark, write_tables(spark, str(tmp_path / "t"), files, rows))
+    got = {(r.report_month, r.status, r.deliveries) for r in delivery_completeness(Deliveries(tables, [FEED])).collect()}
+    assert got == {("202502", "missing", 0), ("202503", "failed", 1)}
