@@ -19,13 +19,20 @@ from storelens.sources.tables import ReportTables
 
 
 class StoreModel:
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    """Lazy silver, unions, dimensions and facts over the report tables of one directory.
+
+    ``domains`` limits the model to the domains a query needs, so the delivery
+    index counts rows only in those feeds' tables.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, domains: tuple[str, ...] = tuple(DOMAINS)):
         self.spark = spark
         self.tables = ReportTables(spark, tables_dir)
-        # One delivery index for every feed: the per-file row counts are one
-        # aggregation over the feeds' file_id columns, and every feed scan
-        # joins the same materialised list of current files.
-        self.deliveries = Deliveries(self.tables)
+        self.domains = domains
+        # One delivery index for the chosen feeds: the per-file row counts are
+        # one aggregation over their file_id columns, and every feed scan joins
+        # the same materialised list of current files.
+        self.deliveries = Deliveries(self.tables, [f for d in domains for f in DOMAINS[d]])
 
     def silver(self, feed: str) -> DataFrame:
         """Normaliser output over the current deliveries of a feed."""

@@ -16,77 +16,77 @@ from storelens.operators.feeds import SILVER_CTES_SQL
 from storelens.plans.model import StoreModel
 
 
-def _model(spark: SparkSession, tables_dir: str) -> StoreModel:
-    return StoreModel(spark, tables_dir)
+def _model(spark: SparkSession, tables_dir: str, *domains: str) -> StoreModel:
+    return StoreModel(spark, tables_dir, domains) if domains else StoreModel(spark, tables_dir)
 
 
 # Normalisers: silver rows of each feed's current deliveries.
 
 def normalize_google_estimated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google order lines as daily revenue silver: one unit per line, dated by the charge time's date part."""
-    return _model(spark, tables_dir).silver("google_estimated_sales")
+    return _model(spark, tables_dir, "revenue").silver("google_estimated_sales")
 
 
 def normalize_google_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google earnings lines as daily revenue silver: every line one unit, fees and refunds included."""
-    return _model(spark, tables_dir).silver("google_earnings")
+    return _model(spark, tables_dir, "revenue").silver("google_earnings")
 
 
 def normalize_apple_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apple daily sales as revenue silver with units and proceeds and no gross amount."""
-    return _model(spark, tables_dir).silver("apple_sales")
+    return _model(spark, tables_dir, "revenue").silver("apple_sales")
 
 
 def normalize_apple_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apple monthly finance lines as monthly revenue silver, filed under the finance app and the delivery month."""
-    return _model(spark, tables_dir).silver("apple_finance")
+    return _model(spark, tables_dir, "revenue").silver("apple_finance")
 
 
 def normalize_google_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google daily installs as installs silver per package, country and day."""
-    return _model(spark, tables_dir).silver("google_installs")
+    return _model(spark, tables_dir, "app_performance").silver("google_installs")
 
 
 def normalize_apple_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apple daily app units as installs silver per app name, country and day."""
-    return _model(spark, tables_dir).silver("apple_installs")
+    return _model(spark, tables_dir, "app_performance").silver("apple_installs")
 
 
 def normalize_google_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google daily crash and not-responding rates as crash silver."""
-    return _model(spark, tables_dir).silver("google_crashes")
+    return _model(spark, tables_dir, "app_performance").silver("google_crashes")
 
 
 def normalize_apple_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apple daily crash rates as crash silver (no not-responding rate)."""
-    return _model(spark, tables_dir).silver("apple_crashes")
+    return _model(spark, tables_dir, "app_performance").silver("apple_crashes")
 
 
 def normalize_google_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google monthly subscribers and revenue as subscription silver."""
-    return _model(spark, tables_dir).silver("google_subscriptions")
+    return _model(spark, tables_dir, "subscriptions").silver("google_subscriptions")
 
 
 def normalize_apple_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apple monthly subscribers and proceeds as subscription silver."""
-    return _model(spark, tables_dir).silver("apple_subscriptions")
+    return _model(spark, tables_dir, "subscriptions").silver("apple_subscriptions")
 
 
 # Domain unions.
 
 def revenue_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four revenue feeds on one period date and grain (day or month)."""
-    return _model(spark, tables_dir).revenue_union
+    return _model(spark, tables_dir, "revenue").revenue_union
 
 
 def app_performance_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Installs and crash feeds of both stores on one period date."""
-    return _model(spark, tables_dir).performance_union
+    return _model(spark, tables_dir, "app_performance").performance_union
 
 
 def subscriptions_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both subscription feeds on a monthly period date, Google revenue and Apple proceeds kept apart."""
-    return _model(spark, tables_dir).subscriptions_union
+    return _model(spark, tables_dir, "subscriptions").subscriptions_union
 
 
 # Dimensions and facts.
@@ -123,17 +123,17 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units, gross and net per store, app, product, country, report type, period and currency."""
-    return _model(spark, tables_dir).fact_revenue
+    return _model(spark, tables_dir, "revenue").fact_revenue
 
 
 def fact_app_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Installs and mean crash and not-responding rates per store, app, country, report type and day."""
-    return _model(spark, tables_dir).fact_app_performance
+    return _model(spark, tables_dir, "app_performance").fact_app_performance
 
 
 def fact_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribers, revenue and proceeds per store, app, SKU, country, report type and month."""
-    return _model(spark, tables_dir).fact_subscriptions
+    return _model(spark, tables_dir, "subscriptions").fact_subscriptions
 
 
 # Star query and KPIs.
@@ -146,23 +146,23 @@ def star_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     same rows the full dimensions would contribute, without rescanning the
     other domains' feeds.
     """
-    fact = _model(spark, tables_dir).fact_revenue
+    fact = _model(spark, tables_dir, "revenue").fact_revenue
     return kpis.star_query(fact, gold.dim_source_system(fact), gold.dim_report_type(fact), gold.dim_date(fact))
 
 
 def kpi_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly units, gross, net and net per unit by store, country, report type and currency."""
-    return kpis.kpi_revenue(_model(spark, tables_dir).fact_revenue)
+    return kpis.kpi_revenue(_model(spark, tables_dir, "revenue").fact_revenue)
 
 
 def kpi_app_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly installs and mean and worst daily rates per store, app and country."""
-    return kpis.kpi_app_performance(_model(spark, tables_dir).fact_app_performance)
+    return kpis.kpi_app_performance(_model(spark, tables_dir, "app_performance").fact_app_performance)
 
 
 def kpi_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly subscribers, new per active and amount per active by store, SKU and country."""
-    return kpis.kpi_subscriptions(_model(spark, tables_dir).fact_subscriptions)
+    return kpis.kpi_subscriptions(_model(spark, tables_dir, "subscriptions").fact_subscriptions)
 
 
 # Cross-store identity.
@@ -174,13 +174,13 @@ def app_alias_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_with_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue rows with canonical cross-store app and product ids attached."""
-    m = _model(spark, tables_dir)
+    m = _model(spark, tables_dir, "revenue")
     return conform.conform_with_aliases(m.revenue_union, m.aliases())
 
 
 def cross_store_app_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly installs and paid units of each canonical app on both stores."""
-    m = _model(spark, tables_dir)
+    m = _model(spark, tables_dir, "revenue", "app_performance")
     zero = F.lit(0).cast("bigint")
     installs = m.performance_union.select(
         "source_system", "app_id", "period_date",

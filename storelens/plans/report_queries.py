@@ -188,32 +188,32 @@ def apple_finance_vs_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_mom_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-over-month change of net revenue per store, app and currency."""
-    return analytics.revenue_mom_growth(StoreModel(spark, tables_dir).fact_revenue)
+    return analytics.revenue_mom_growth(StoreModel(spark, tables_dir, ("revenue",)).fact_revenue)
 
 
 def revenue_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares trend of monthly net revenue per store, app and currency."""
-    return analytics.revenue_trend_fit(StoreModel(spark, tables_dir).fact_revenue)
+    return analytics.revenue_trend_fit(StoreModel(spark, tables_dir, ("revenue",)).fact_revenue)
 
 
 def top_apps_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three apps with most paid units in each country."""
-    return analytics.top_apps_by_country(StoreModel(spark, tables_dir).fact_revenue)
+    return analytics.top_apps_by_country(StoreModel(spark, tables_dir, ("revenue",)).fact_revenue)
 
 
 def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google earnings units and net rolled up country, year and currency in one result."""
-    return analytics.revenue_rollup(StoreModel(spark, tables_dir).fact_revenue)
+    return analytics.revenue_rollup(StoreModel(spark, tables_dir, ("revenue",)).fact_revenue)
 
 
 def country_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's share of monthly Google earnings net within its currency."""
-    return analytics.country_revenue_share(StoreModel(spark, tables_dir).fact_revenue)
+    return analytics.country_revenue_share(StoreModel(spark, tables_dir, ("revenue",)).fact_revenue)
 
 
 def daily_units_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily paid units per store app with a trailing seven-day total."""
-    return analytics.daily_units_rolling_7d(StoreModel(spark, tables_dir).fact_revenue)
+    return analytics.daily_units_rolling_7d(StoreModel(spark, tables_dir, ("revenue",)).fact_revenue)
 
 
 def app_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,47 +225,47 @@ def app_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def installs_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily installs per store app and country with a trailing seven-day total and mean."""
-    return analytics.installs_rolling_7d(StoreModel(spark, tables_dir).fact_app_performance)
+    return analytics.installs_rolling_7d(StoreModel(spark, tables_dir, ("app_performance",)).fact_app_performance)
 
 
 def installs_dense_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free daily installs per store app, zero on unreported days."""
-    return analytics.installs_dense_daily(StoreModel(spark, tables_dir).fact_app_performance)
+    return analytics.installs_dense_daily(StoreModel(spark, tables_dir, ("app_performance",)).fact_app_performance)
 
 
 def crash_rate_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose crash rate reached three times the previous four weeks' mean."""
-    return analytics.crash_rate_spikes(StoreModel(spark, tables_dir).fact_app_performance)
+    return analytics.crash_rate_spikes(StoreModel(spark, tables_dir, ("app_performance",)).fact_app_performance)
 
 
 def vitals_threshold_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google days per app, country and month above the store's crash or not-responding thresholds."""
-    return analytics.vitals_threshold_breaches(StoreModel(spark, tables_dir).fact_app_performance)
+    return analytics.vitals_threshold_breaches(StoreModel(spark, tables_dir, ("app_performance",)).fact_app_performance)
 
 
 def worst_crash_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five worst crash-rate days of each store app."""
-    return analytics.worst_crash_days(StoreModel(spark, tables_dir).fact_app_performance)
+    return analytics.worst_crash_days(StoreModel(spark, tables_dir, ("app_performance",)).fact_app_performance)
 
 
 def approx_crash_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile daily crash rate per store app."""
-    return analytics.approx_crash_rate_quantiles(StoreModel(spark, tables_dir).fact_app_performance)
+    return analytics.approx_crash_rate_quantiles(StoreModel(spark, tables_dir, ("app_performance",)).fact_app_performance)
 
 
 def installs_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's share of a store app's monthly installs."""
-    return analytics.installs_country_share(StoreModel(spark, tables_dir).fact_app_performance)
+    return analytics.installs_country_share(StoreModel(spark, tables_dir, ("app_performance",)).fact_app_performance)
 
 
 def installs_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Installs over every combination of store, country and year."""
-    return analytics.installs_cube(StoreModel(spark, tables_dir).fact_app_performance)
+    return analytics.installs_cube(StoreModel(spark, tables_dir, ("app_performance",)).fact_app_performance)
 
 
 def units_per_install(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid units per install per store app, country and month."""
-    m = StoreModel(spark, tables_dir)
+    m = StoreModel(spark, tables_dir, ("revenue", "app_performance"))
     return analytics.units_per_install(m.fact_revenue, m.fact_app_performance)
 
 
@@ -273,12 +273,12 @@ def units_per_install(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subscription_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly subscribers lost per store app, SKU and country."""
-    return analytics.subscription_churn(StoreModel(spark, tables_dir).fact_subscriptions)
+    return analytics.subscription_churn(StoreModel(spark, tables_dir, ("subscriptions",)).fact_subscriptions)
 
 
 def subscription_sku_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each SKU's share of a store app's monthly active subscribers."""
-    return analytics.subscription_sku_mix(StoreModel(spark, tables_dir).fact_subscriptions)
+    return analytics.subscription_sku_mix(StoreModel(spark, tables_dir, ("subscriptions",)).fact_subscriptions)
 
 
 
