@@ -100,3 +100,36 @@ def test_delivery_watch_matches_batch(spark, small_dir, arrivals, tmp_path):
         hours = (e.first - datetime.datetime(end[0], end[1], 1)).total_seconds() / 3600
         assert abs(g.hours_late - hours) < 1e-6
         assert g.late == (hours > 96)
+
+
+def test_late_bad_file_withdraws_its_delivery(spark, tmp_path):
+    from builders import INSTALLS_HEADER, at, write_tables
+
+    feed = "google_installs"
+
+    def f(file_id, delivery_id, month, header, when):
+        return (file_id, delivery_id, feed, month, f"f{file_id}.csv", header, when)
+
+    files = [
+        f(1, 10, "202504", INSTALLS_HEADER, at("2025-05-02")),
+        f(2, 20, "202504", INSTALLS_HEADER, at("2025-05-20")),
+        f(3, 20, "202504", "Report Date,Package Name", at("2025-05-21")),
+    ]
+    rows = {feed: [(1, "2025-04-01", "com.a", "US", "5"), (2, "2025-04-01", "com.a", "US", "7"),
+                   (3, "2025-04-02", "com.a", None, None)]}
+    tables_dir = write_tables(spark, str(tmp_path / "tables"), files, rows)
+    report_files = ReportTables(spark, tables_dir).report_files()
+    source = tmp_path / "source"
+    source.mkdir()
+    lake_root, checkpoint = str(tmp_path / "lake"), str(tmp_path / "ck")
+    for step, ids in enumerate(([1, 2], [3])):
+        single = tmp_path / f"single-{step}"
+        report_files.where(F.col("file_id").isin(ids)).coalesce(1).write.parquet(str(single))
+        shutil.copy(next(single.glob("part-*.parquet")), source / f"arrival-{step}.parquet")
+        start_ingestion(spark, tables_dir, str(source), lake_root, checkpoint).awaitTermination()
+        installs = {r.installs for r in SilverLake(spark, lake_root).read(feed).collect()}
+        # After the first arrival the restatement (7) is held; once its bad second file
+        # arrives, the month falls back to the first delivery (5).
+        assert installs == ({7} if step == 0 else {5})
+    outcomes = {r.delivery_id: (r.status, r.current) for r in SilverLake(spark, lake_root).outcomes().collect()}
+    assert outcomes == {10: ("loaded", True), 20: ("missing_columns", False)}
