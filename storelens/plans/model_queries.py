@@ -204,6 +204,22 @@ def cross_store_app_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(*[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in measures])
 
 
+def cross_store_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly active and new subscribers of each canonical app on both stores, after alias resolution."""
+    m = _model(spark, tables_dir, "subscriptions")
+    zero = F.lit(0).cast("bigint")
+    rows = conform.canonical_apps(m.subscriptions_union.where(F.col("period_date").isNotNull()), m.aliases())
+    google, apple = F.col("source_system") == "google", F.col("source_system") == "apple"
+    return rows.groupBy(
+        "canonical_source_system", "canonical_app_id", month_text("period_date").alias("report_month")
+    ).agg(
+        F.coalesce(F.sum(F.when(google, F.col("active_subscribers"))), zero).cast("bigint").alias("google_active"),
+        F.coalesce(F.sum(F.when(apple, F.col("active_subscribers"))), zero).cast("bigint").alias("apple_active"),
+        F.coalesce(F.sum(F.when(google, F.col("new_subscribers"))), zero).cast("bigint").alias("google_new"),
+        F.coalesce(F.sum(F.when(apple, F.col("new_subscribers"))), zero).cast("bigint").alias("apple_new"),
+    )
+
+
 # Check SQL (DuckDB dialect) of the queries above, over the report tables
 # registered as views under their names. Used by the tests to check the Spark
 # plans against an independent statement of the same rules.
@@ -430,3 +446,15 @@ FROM (
     ) x LEFT JOIN resolved r ON r.source_system = x.source_system AND r.from_id = x.app_id
     WHERE x.period_date IS NOT NULL)
 GROUP BY ALL"""
+
+CROSS_STORE_SUBSCRIPTIONS_SQL = _ALIASED_MODEL_SQL + """
+SELECT coalesce(r.canonical_source_system, x.source_system) AS canonical_source_system,
+       CASE WHEN r.from_id IS NOT NULL THEN r.canonical_app_id ELSE x.app_id END AS canonical_app_id,
+       strftime(x.period_date, '%Y%m') AS report_month,
+       CAST(coalesce(sum(CASE WHEN x.source_system = 'google' THEN x.active_subscribers END), 0) AS BIGINT) AS google_active,
+       CAST(coalesce(sum(CASE WHEN x.source_system = 'apple' THEN x.active_subscribers END), 0) AS BIGINT) AS apple_active,
+       CAST(coalesce(sum(CASE WHEN x.source_system = 'google' THEN x.new_subscribers END), 0) AS BIGINT) AS google_new,
+       CAST(coalesce(sum(CASE WHEN x.source_system = 'apple' THEN x.new_subscribers END), 0) AS BIGINT) AS apple_new
+FROM subscriptions_union x LEFT JOIN resolved r ON r.source_system = x.source_system AND r.from_id = x.app_id
+WHERE x.period_date IS NOT NULL
+GROUP BY ALL"""

@@ -28,6 +28,7 @@ CASES = {
     "app_alias_closure": (mq.app_alias_closure, mq.APP_ALIAS_CLOSURE_SQL),
     "conform_with_aliases": (mq.conform_with_aliases, mq.CONFORM_WITH_ALIASES_SQL),
     "cross_store_app_summary": (mq.cross_store_app_summary, mq.CROSS_STORE_APP_SUMMARY_SQL),
+    "cross_store_subscriptions": (mq.cross_store_subscriptions, mq.CROSS_STORE_SUBSCRIPTIONS_SQL),
 }
 
 
