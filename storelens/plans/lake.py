@@ -128,10 +128,20 @@ class SilverLake:
     # Writing.
 
     def write_delivery_months(self, feed: Feed | str, rows: DataFrame, months: list[str],
-                              first_load: bool) -> None:
-        """Store normalised rows (carrying delivery_month) replacing exactly the given delivery months."""
+                              first_load: bool, rebalance: bool = False) -> None:
+        """Store normalised rows (carrying delivery_month) replacing exactly the given delivery months.
+
+        Raw files each belong to one delivery month, so without a shuffle a task
+        writes few partitions. ``rebalance`` adds an adaptive rebalance on the
+        partition columns first, for inputs whose splits mix many months:
+        fewer, larger files at the cost of one shuffle (skewed partitions are
+        still split).
+        """
         f = FEEDS[feed] if isinstance(feed, str) else feed
         silver = normalize(f, rows, keep=("delivery_month",))
+        if rebalance:
+            silver = silver.hint("rebalance", "source_system", "delivery_month",
+                                 *[c for c in f.partition_columns if c != "source_system"])
         date_parts = [c for c in f.partition_columns if c != "source_system"]
         path = self.feed_path(f)
         if first_load:

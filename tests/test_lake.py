@@ -186,3 +186,10 @@ def test_completeness_names_missing_and_failed_months(spark, tmp_path):
     tables = ReportTables(spark, write_tables(spark, str(tmp_path / "t"), files, rows))
     got = {(r.report_month, r.status, r.deliveries) for r in delivery_completeness(Deliveries(tables, [FEED])).collect()}
     assert got == {("202502", "missing", 0), ("202503", "failed", 1)}
+
+
+def test_rebalanced_write_stores_the_same_rows(spark, history, tmp_path):
+    lake = SilverLake(spark, str(tmp_path / "lake"))
+    d = Deliveries(history, [FEED])
+    lake.write_delivery_months(FEED, d.current_rows(FEED), [], first_load=True, rebalance=True)
+    assert rows_of(lake.read(FEED)) == rows_of(d.silver(FEED))
