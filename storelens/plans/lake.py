@@ -17,10 +17,11 @@ is one static overwrite of the subtree ``source_system=S/delivery_month=M``,
 which removes every row the previous delivery of M wrote, whatever its date,
 and never touches another month. Readers never see the bookkeeping column.
 
-The load log records one row per processed delivery (status, rows, arrival)
-and decides which delivery of each feed month silver holds. A run compares
-the deliveries it knows with the log and rewrites only feed months whose
-current delivery changed, so reruns do nothing and a job that died before
+The load log records one row per delivery a run evaluated (status, rows,
+arrival, and whether silver holds it after that run). What silver holds for
+a feed month is what the latest run touching that month left there. A run
+compares the deliveries it knows with that and rewrites only feed months
+whose held delivery changes, so reruns do nothing and a job that died before
 logging simply redoes its months. The first load of a feed writes all of its
 months in one job by overwriting the feed's folder.
 """
@@ -37,7 +38,7 @@ from storelens.operators.feeds import FEEDS, Feed, normalize
 
 LOG_SCHEMA = (
     "feed string, report_month string, delivery_id bigint, status string, rows bigint, "
-    "first_delivered_at timestamp_ntz, run_id string, logged_at timestamp"
+    "first_delivered_at timestamp_ntz, held boolean, run_id string, logged_at timestamp"
 )
 OUTCOME_COLUMNS = ("feed", "report_month", "delivery_id", "status", "rows", "current")
 
@@ -110,21 +111,40 @@ class SilverLake:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def outcomes(self, feeds=None) -> DataFrame:
-        """Latest logged outcome of every delivery, with whether silver holds it now."""
+        """Latest logged outcome of every delivery, with whether silver holds it now.
+
+        Run ids sort in run order, so a delivery's latest entry gives its
+        status, and a month's holder is the delivery the latest run touching
+        that month marked as held.
+        """
         log = self.read_log()
         if feeds is not None:
             log = log.where(F.col("feed").isin(list(feeds)))
-        latest = Window.partitionBy("delivery_id").orderBy(F.col("logged_at").desc(), F.col("run_id").desc())
+        latest = Window.partitionBy("delivery_id").orderBy(F.col("run_id").desc())
         last = log.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
-        holder = Window.partitionBy("feed", "report_month", "loaded").orderBy(
-            F.col("first_delivered_at").desc(), F.col("delivery_id").desc()
+        last_run = F.max("run_id").over(Window.partitionBy("feed", "report_month"))
+        holders = (
+            log.withColumn("_last_run", last_run)
+            .where((F.col("run_id") == F.col("_last_run")) & F.coalesce(F.col("held"), F.lit(False)))
+            .select("delivery_id", F.lit(True).alias("_held"))
+            .distinct()
         )
         return (
-            last.withColumn("loaded", F.col("status") == "loaded")
-            .withColumn("current", F.col("loaded") & (F.row_number().over(holder) == 1))
+            last.join(holders, "delivery_id", "left")
+            .withColumn("current", F.coalesce(F.col("_held"), F.lit(False)))
             .select(*OUTCOME_COLUMNS)
         )
 
+    def held_entries(self, feeds=None) -> DataFrame:
+        """Latest log entry (all logged columns) of every delivery silver holds now."""
+        log = self.read_log()
+        if feeds is not None:
+            log = log.where(F.col("feed").isin(list(feeds)))
+        latest = Window.partitionBy("delivery_id").orderBy(F.col("run_id").desc())
+        last = log.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
+        held = self.outcomes(feeds).where("current").select("delivery_id")
+        return last.join(held, "delivery_id", "left_semi")
+
     # Writing.
 
     def write_delivery_months(self, feed: Feed | str, rows: DataFrame, months: list[str],
@@ -163,7 +183,9 @@ class SilverLake:
             )
 
     def append_log(self, entries: DataFrame, run_id: str) -> None:
+        """Record a run's evaluated deliveries; ``held`` marks those silver holds after the run."""
         entries.select(
             "feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at",
+            F.col("held").cast("boolean").alias("held"),
             F.lit(run_id).alias("run_id"), F.current_timestamp().alias("logged_at"),
         ).write.mode("append").parquet(self.log_path)

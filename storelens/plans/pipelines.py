@@ -73,22 +73,23 @@ def load_feeds(tables: ReportTables, lake: SilverLake, feeds: Iterable[str],
     # may add rows, or a bad later file may make it fail).
     in_scope = outcomes.select("feed", "report_month").distinct()
     wanted = outcomes.where("current").select("feed", "report_month", "delivery_id", "rows")
-    held = (
-        lake.outcomes(feeds).where("current")
-        .join(in_scope, ["feed", "report_month"], "left_semi")
-        .select("feed", "report_month", F.col("delivery_id").alias("held_id"), F.col("rows").alias("held_rows"))
+    held_log = lake.held_entries(feeds).join(in_scope, ["feed", "report_month"], "left_semi")
+    held = held_log.select(
+        "feed", "report_month", F.col("delivery_id").alias("held_id"), F.col("rows").alias("held_rows")
     )
-    changed = (
-        wanted.join(held, ["feed", "report_month"], "full")
-        .where(
-            F.col("held_id").isNull() | F.col("delivery_id").isNull()
-            | (F.col("held_id") != F.col("delivery_id")) | (F.col("held_rows") != F.col("rows"))
-        )
-        .select("feed", "report_month", "delivery_id")
+    known = outcomes.select(F.col("delivery_id").alias("held_id"), F.lit(True).alias("held_known"))
+    compared = wanted.join(held, ["feed", "report_month"], "full").join(known, "held_id", "left")
+    # Only failures known and the holder not among them: failures leave the month as it is.
+    keep = F.col("delivery_id").isNull() & F.col("held_id").isNotNull() & F.col("held_known").isNull()
+    differs = (
+        F.col("held_id").isNull() | F.col("delivery_id").isNull()
+        | (F.col("held_id") != F.col("delivery_id")) | (F.col("held_rows") != F.col("rows"))
     )
-    # Only the list of changed feed months (metadata, bounded by feeds x months)
+    # Only the list of affected feed months (metadata, bounded by feeds x months)
     # reaches the driver; rows never do.
-    plan = changed.collect()
+    decisions = compared.where(differs).select("feed", "report_month", "delivery_id", keep.alias("keep")).collect()
+    plan = [r for r in decisions if not r.keep]
+    kept = [(r.feed, r.report_month) for r in decisions if r.keep]
     logged_feeds = {r.feed for r in lake.read_log().select("feed").distinct().collect()}
 
     def write(feed: str) -> None:
@@ -104,7 +105,16 @@ def load_feeds(tables: ReportTables, lake: SilverLake, feeds: Iterable[str],
         deliveries.current_files()
     run_concurrently(write, [f for f in feeds if any(r.feed == f for r in plan)])
 
-    lake.append_log(outcomes, new_run_id())
+    entries = outcomes.select(
+        "feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at", F.col("current").alias("held")
+    )
+    if kept:
+        # The holders of untouched months are logged again so this run still names them.
+        carried = held_log.where(
+            F.struct("feed", "report_month").isin([F.struct(F.lit(f), F.lit(m)) for f, m in kept])
+        ).select("feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at", F.lit(True).alias("held"))
+        entries = entries.unionByName(carried)
+    lake.append_log(entries, new_run_id())
     result = lake.outcomes(feeds)
     if raise_on_failure:
         failed = result.where(F.col("status") != "loaded").collect()
@@ -338,6 +348,7 @@ def load_csv_month(spark: SparkSession, raw_root: str, lake_root: str, feed: str
         F.lit(feed).alias("feed"), F.lit(report_month).alias("report_month"),
         F.lit(-(time.time_ns() // 1000)).cast("bigint").alias("delivery_id"), F.lit("loaded").alias("status"),
         F.lit(written).cast("bigint").alias("rows"), F.localtimestamp().alias("first_delivered_at"),
+        F.lit(True).alias("held"),
     )
     lake.append_log(entry, new_run_id())
     return written

@@ -79,7 +79,8 @@ def start_payout_totals(spark: SparkSession, tables_dir: str, source_dir: str, s
             .parquet(f"{state_root.rstrip('/')}/contributions")
         )
         outcomes = deliveries.outcomes().select(
-            "feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at"
+            "feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at",
+            F.col("current").alias("held"),
         )
         lake.append_log(outcomes, new_run_id())
 

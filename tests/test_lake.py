@@ -193,3 +193,13 @@ def test_rebalanced_write_stores_the_same_rows(spark, history, tmp_path):
     d = Deliveries(history, [FEED])
     lake.write_delivery_months(FEED, d.current_rows(FEED), [], first_load=True, rebalance=True)
     assert rows_of(lake.read(FEED)) == rows_of(d.silver(FEED))
+
+
+def test_a_run_knowing_only_a_failing_delivery_leaves_the_month(spark, history, tmp_path):
+    lake = SilverLake(spark, str(tmp_path / "lake"))
+    load_feeds(history, lake, [FEED])
+    before = rows_of(lake.read(FEED))
+    only_failure = history.report_files().where(F.col("delivery_id") == 80)
+    outcomes = {r.delivery_id: (r.status, r.current) for r in load_feeds(history, lake, [FEED], known_files=only_failure).collect()}
+    assert rows_of(lake.read(FEED)) == before
+    assert outcomes[70] == ("loaded", True) and outcomes[80] == ("missing_columns", False)

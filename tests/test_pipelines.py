@@ -111,3 +111,30 @@ def test_validation_of_a_stored_lake(spark, small_dir, tmp_path):
     assert rows and all(r.raw_rows == r.silver_rows for r in rows)
     expected = {(r.feed, r.report_month): r for r in report_queries.silver_validation(spark, small_dir).collect()}
     assert {(r.feed, r.report_month): r for r in rows} == expected
+
+
+def test_gold_rerun_writes_identical_tables(spark, small_dir, tmp_path):
+    from storelens.plans.lake import SilverLake
+
+    lake = SilverLake(spark, str(tmp_path / "lake"))
+    pipelines.load_feeds(ReportTables(spark, small_dir), lake, FEEDS)
+    pipelines.build_gold(spark, lake, str(tmp_path / "gold_a"), "rerun_gold_a")
+    pipelines.build_gold(spark, lake, str(tmp_path / "gold_b"), "rerun_gold_b")
+    for name in pipelines.GOLD_TABLES:
+        assert rows_of(spark.table(f"rerun_gold_a.{name}")) == rows_of(spark.table(f"rerun_gold_b.{name}")), name
+
+
+def test_one_pass_load_equals_arrival_order_replay(spark, odd_dir, tmp_path):
+    from storelens.plans.lake import SilverLake
+
+    tables = ReportTables(spark, odd_dir)
+    once, replayed = SilverLake(spark, str(tmp_path / "once")), SilverLake(spark, str(tmp_path / "replayed"))
+    for domain in DOMAINS:
+        pipelines.load_feeds(tables, once, DOMAINS[domain])
+    pipelines.load_in_waves(tables, replayed, FEEDS)
+    again = rows_of(replayed.read("google_estimated_sales"))
+    pipelines.load_in_waves(tables, replayed, FEEDS)
+    assert rows_of(replayed.read("google_estimated_sales")) == again
+    for feed in FEEDS:
+        assert rows_of(once.read(feed)) == rows_of(replayed.read(feed)), feed
+    assert rows_of(once.outcomes()) == rows_of(replayed.outcomes())
