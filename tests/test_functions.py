@@ -114,3 +114,13 @@ def test_finance_rows_can_be_filed_under_another_app(spark):
     assert (default.app_id, default.app_name, default.report_month, default.units) == ("example_app", "Example App", "2026-03", 40)
     other = normalize("apple_finance", raw, report_month="2026-03", finance_app=("com.x", "X")).first()
     assert (other.app_id, other.app_name, other.gross_amount, other.net_amount) == ("com.x", "X", 9.99, 279.6)
+
+
+def test_command_line_runner_writes_a_query_result(spark, small_dir, tmp_path):
+    from storelens.__main__ import main, resolve
+    from storelens.plans import model_queries
+
+    assert resolve("model_queries.kpi_revenue") is model_queries.kpi_revenue
+    out = str(tmp_path / "kpi")
+    main(["model_queries.kpi_revenue", small_dir, out])
+    assert spark.read.parquet(out).count() == model_queries.kpi_revenue(spark, small_dir).count()
