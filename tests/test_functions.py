@@ -124,3 +124,23 @@ def test_command_line_runner_writes_a_query_result(spark, small_dir, tmp_path):
     out = str(tmp_path / "kpi")
     main(["model_queries.kpi_revenue", small_dir, out])
     assert spark.read.parquet(out).count() == model_queries.kpi_revenue(spark, small_dir).count()
+
+
+def test_concurrent_jobs_report_a_failure_after_all_ran(spark):
+    import pytest
+
+    from storelens.plans.pipelines import run_concurrently
+
+    done = []
+
+    def job(n):
+        count = spark.range(n).count()
+        done.append(count)
+        if n == 2:
+            raise ValueError("job 2 failed")
+        return count
+
+    with pytest.raises(ValueError):
+        run_concurrently(job, [1, 2, 3])
+    assert sorted(done) == [1, 2, 3]
+    assert run_concurrently(job, [4, 5]) == [4, 5]
