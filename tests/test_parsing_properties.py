@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from storelens.functions import parse_amount, parse_count, parse_report_date
+from storelens.functions import parse_amount, parse_count, parse_report_date, timestamp_prefix_date
 
 TEXTS = st.lists(
     st.one_of(
@@ -17,6 +17,7 @@ TEXTS = st.lists(
         st.from_regex(r"\A[+-]?[0-9]{1,12}(\.[0-9]{0,3})?\Z"),
         st.from_regex(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\Z"),
         st.dates(min_value=datetime.date(1900, 1, 1)).map(lambda d: d.isoformat()),
+        st.datetimes(min_value=datetime.datetime(1900, 1, 1)).map(lambda d: d.strftime("%Y-%m-%d %H:%M:%S UTC")),
     ),
     min_size=50, max_size=200,
 )
@@ -52,8 +53,9 @@ def expected_date(t: str):
 def test_parsers_match_the_rules(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select("t", parse_count("t").alias("c"), parse_amount("t").alias("a"),
-                     parse_report_date("t").alias("d")).collect()
+                     parse_report_date("t").alias("d"), timestamp_prefix_date("t").alias("p")).collect()
     for r in rows:
         assert r.c == expected_count(r.t), r.t
         assert r.a == expected_amount(r.t), r.t
         assert r.d == expected_date(r.t), r.t
+        assert r.p == expected_date(r.t[:10]), r.t
