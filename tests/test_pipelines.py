@@ -138,3 +138,11 @@ def test_one_pass_load_equals_arrival_order_replay(spark, odd_dir, tmp_path):
     for feed in FEEDS:
         assert rows_of(once.read(feed)) == rows_of(replayed.read(feed)), feed
     assert rows_of(once.outcomes()) == rows_of(replayed.outcomes())
+
+
+def test_monthly_silver_keeps_report_month_as_text(spark, small_dir):
+    from pyspark.sql.types import StringType
+
+    stored = pipelines.silver_write_monthly(spark, small_dir)
+    assert stored.schema["report_month"].dataType == StringType()
+    assert all(len(r.report_month) == 7 and r.report_month[4] == "-" for r in stored.select("report_month").distinct().collect())
