@@ -6,10 +6,12 @@ are held out by a checksum of their key, so that results can be judged on rows t
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import hosts, languages, secrets, tiling
+from storelens.llm import hosts, languages, near_copies, pieces, secrets, tiling
 
 URL_RULES = (
     hosts.Rule("allow", "org"),
@@ -68,3 +70,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = tiling.find_leaks(docs, _read(spark, folder, "benchmark"))
     highest = F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0))
     return found.select("doc_id", (F.size("leaks") > 0).alias("leaked"), highest.alias("coverage"), "leaks")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-copies among the documents: doc_id, n_shingles, component_id and kept (one document of each group)."""
+    return near_copies.group_near_copies(_read(spark, folder, "documents"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back: doc_id, n_pieces, restored, pieces."""
+    vocabulary = pieces.load_vocabulary(model_file or default_piece_model())
+    encoded = pieces.encode(_read(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    decoded = pieces.decode(encoded, vocabulary)
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored"), "pieces")
+
+
+def default_piece_model() -> str:
+    """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
