@@ -95,23 +95,24 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), node)), pa.array(values)], ["node", "shingle"])
 
 
-def _confirm(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                linked.append(100 * common >= percent * (len(one) + len(other) - common))
-            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
+def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = ([np.frombuffer(row, np.uint64) for row in batch.column(i).to_pylist()] for i in (4, 5))
+        common = [len(np.intersect1d(one, other, assume_unique=True)) for one, other in zip(*sets, strict=True)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(common, pa.int64())], ["node", "partner", "size", "partner_size", "common"])
+
 
-    return confirm
+def _similar(common: Column, size: Column, other: Column, percent: int) -> Column:
+    return 100 * common >= percent * (size + other - common)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (node, partner) pairs whose full sets are similar enough."""
-    both = pairs.distinct().join(sets, "node").join(sets.select(F.col("node").alias("partner"), F.col("shingles").alias("others")), "partner")
-    return both.select("node", "partner", "shingles", "others").mapInArrow(_confirm(percent), "node bigint, partner bigint")
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (node, partner) pairs with what their full sets have in common, and whether that links them."""
+    sized = sets.select("node", "shingles", (F.octet_length("shingles") / 8).cast("bigint").alias("size"))
+    others = sized.select(F.col("node").alias("partner"), F.col("shingles").alias("others"), F.col("size").alias("partner_size"))
+    both = pairs.distinct().join(sized, "node").join(others, "partner").select("node", "partner", "size", "partner_size", "shingles", "others")
+    compared = both.mapInArrow(_overlap, "node bigint, partner bigint, size bigint, partner_size bigint, common bigint")
+    return compared.select("node", "partner", "common", _similar(F.col("common"), F.col("size"), F.col("partner_size"), percent).alias("linked"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -136,11 +137,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two members' signatures and shared shingles leave room for a link."""
+def _may_link(a: str, b: str, common: Column, percent: int) -> Column:
+    """Whether two signatures, and the most that the two sets can have in common, leave room for a link."""
     differing = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(BANDS * BAND_ROWS // 64)), F.lit(0))
-    common = F.least(F.col(f"{a}.shared"), F.col(f"{b}.shared"))
-    return (differing <= BANDS * BAND_ROWS - LEAST_AGREEING_BITS) & (100 * common >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size") - common))
+    return (differing <= BANDS * BAND_ROWS - LEAST_AGREEING_BITS) & _similar(common, F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
 
 
 def group_near_copies(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -153,35 +153,43 @@ def group_near_copies(docs: DataFrame, percent: int = 85, key: str = "doc_id", t
     sketches = stored(docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, bits array<bigint>, bands array<bigint>"), "sketches")
     same_set = ["n_shingles", "sum_a", "sum_b"]
     classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("node"))
-    members = (
-        sketches.join(classes.select(*same_set, F.col("node").alias("doc_id")), [*same_set, "doc_id"])  # one document of each class
-        .dropDuplicates(["doc_id", "sum_a"])
-        .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "bits", F.explode("bands").alias("band"))
-    )
+    firsts = sketches.join(classes.select(*same_set, F.col("node").alias("doc_id")), [*same_set, "doc_id"]).dropDuplicates(["doc_id"])
+    members = firsts.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
     crowds = members.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
     crowded = stored(members.join(crowds, "band"), "buckets")
-    nodes = crowded.groupBy("node").agg(F.sum("crowd").alias("ties"))
-    sets = stored(docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text")).join(nodes.select("node"), "node", "left_semi").mapInArrow(_set_bytes, "node bigint, shingles binary"), "sets")
-    alone = sets.mapInArrow(_shingle_rows, "node bigint, shingle bigint").groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
-    crowded = stored(
-        crowded.join(nodes.join(alone, "node", "left"), "node").select("band", "node", "size", "bits", "ties", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared")),
-        "candidates",
-    )
-    pivots = crowded.groupBy("band").agg(F.max(F.struct("ties", "node", "size", "bits", "shared")).alias("b"))
-    first = crowded.alias("a").join(pivots, "band").where((F.col("a.node") != F.col("b.node")) & _may_link("a", "b", percent))
-    links = stored(_confirmed(first.select("a.node", F.col("b.node").alias("partner")), sets, percent), "near-links")
-
+    ties = crowded.groupBy("node").agg(F.sum("crowd").alias("ties"))
+    pivots = crowded.join(ties, "node").groupBy("band").agg(F.max(F.struct("ties", "node"))["node"].alias("pivot"))
+
+    texts = docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text"))
+    sets = stored(texts.join(ties.select("node"), "node", "left_semi").mapInArrow(_set_bytes, "node bigint, shingles binary"), "sets")
+    holders = sets.mapInArrow(_shingle_rows, "node bigint, shingle bigint").groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    alone = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    traits = firsts.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "bits").join(ties.select("node"), "node").join(alone, "node", "left")
+    traits = stored(traits.select("node", "size", "bits", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared")), "traits")
+    met = stored(crowded.join(pivots, "band").select("node", "pivot").distinct().join(traits, "node"), "met")
+
+    first = met.alias("a").join(traits.alias("b"), F.col("a.pivot") == F.col("b.node")).where(F.col("a.node") != F.col("b.node"))
+    first = first.where(_may_link("a", "b", F.least("a.shared", "b.shared"), percent))
+    compared = stored(_compared(first.select("a.node", F.col("b.node").alias("partner")), sets, percent), "compared")
+    links = compared.where("linked").select("node", "partner")
     labels = connected_components(links)
-    labelled = crowded.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = (
-        labelled.join(pivots.select("band", F.col("b.node").alias("pivot")), "band")
-        .join(labels.select(F.col("node").alias("pivot"), F.col("component").alias("main")), "pivot", "left")
-        .where(F.col("component") != F.coalesce("main", "pivot"))
+
+    # With a pivot, two sets share what both have in common with it, and of the rest only what other candidates hold too.
+    placed = (
+        met.join(compared.select("node", F.col("partner").alias("pivot"), "common"), ["node", "pivot"], "left")
+        .join(labels, "node", "left")
+        .select("*", F.coalesce("component", "node").alias("part"), F.when(F.col("node") == F.col("pivot"), F.col("shared")).otherwise(F.col("common")).alias("central"))
     )
-    unmet = (F.col("a.component") != F.col("b.component")) & (F.col("a.pivot") != F.col("b.node"))
-    second = apart.alias("a").join(labelled.alias("b"), F.col("a.band") == F.col("b.band")).where(unmet & _may_link("a", "b", percent))
+    main = labels.select(F.col("node").alias("pivot"), F.col("component").alias("main"))
+    placed = placed.join(main, "pivot", "left").withColumn("apart", F.col("part") != F.coalesce("main", "pivot"))
+    one, other = placed.where("apart").alias("a"), placed.where("node != pivot").alias("b")
+    beside = F.least(F.col("a.shared") - F.col("a.central"), F.col("b.shared") - F.col("b.central"))
+    most = F.least(F.least("a.shared", "b.shared"), F.least("a.central", "b.central") + beside)
+    most = F.when(F.col("a.central").isNull() | F.col("b.central").isNull(), F.least("a.shared", "b.shared")).otherwise(most)
+    once = ~F.col("b.apart") | (F.col("a.node") < F.col("b.node"))
+    second = one.join(other, F.col("a.pivot") == F.col("b.pivot")).where((F.col("a.part") != F.col("b.part")) & once & _may_link("a", "b", most, percent))
     pairs = second.select(F.least("a.node", "b.node").alias("node"), F.greatest("a.node", "b.node").alias("partner"))
-    more = stored(_confirmed(pairs, sets, percent), "near-links")
+    more = stored(_compared(pairs, sets, percent).where("linked").select("node", "partner"), "links")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
