@@ -1,9 +1,9 @@
 """SentencePiece encoding with sampled segmentations that a row's key reproduces, and lossless decoding.
 
 The pieces that could make up a word form a lattice. Forward filtering sums the weight of all ways to reach each
-position; backward sampling then draws a segmentation from the end, each in proportion to its weight. Lattices are built
-once for each distinct word and walked for all words of a batch together. The random numbers come from the row's key and
-the word's position, so a row gets the same pieces in any partitioning, on any retry.
+position; backward sampling then draws a segmentation from the end, each in proportion to its weight. The lattices of a
+batch's distinct words are built together, and walked together for all of its words. The random numbers come from the
+row's key and the word's position, so a row gets the same pieces in any partitioning, on any retry.
 
 Characters without a piece are written as their UTF-8 bytes, as are literal U+2581 characters (which pieces use for a
 space), so every text comes back exactly.
@@ -12,7 +12,6 @@ space), so every text comes back exactly.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,15 +26,17 @@ from pyspark.sql import types as T
 
 from storelens.llm import textarrays
 
-#: A word with the spaces before it, or a line break. No piece joins a word with what follows it.
-_WORD = re.compile(r" *[^ \n]+| +|\n")
-#: Lattice edges kept between batches; beyond them a worker starts anew.
-_MOST_EDGES = 4_000_000
+#: A word with the space before it, further spaces, or a line break. No piece joins a word with what follows it. Runs
+#: without a space are cut after 48 characters, so a lattice has a bounded length.
+_WORD = re.compile(r" ?[^ \n]{1,48}| {1,16}(?= )| |\n")
+_BASE = 0x9E3779B97F4A7C15
+#: Weight of writing a character as bytes, where no piece ends with it.
+_BYTES_WEIGHT = 1e-5
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces by text (with plain spaces) and their log weights, the id of each byte, and every id's bytes."""
+    """Pieces by text (with plain spaces) with their weights, the id of each byte, and every id's bytes."""
 
     weights: tuple[tuple[str, int, float], ...]
     byte_ids: tuple[int, ...]
@@ -60,94 +61,122 @@ def load_vocabulary(path: str, smoothing: float = 1.0) -> Vocabulary:
     contents = [texts.get(i, "").encode() for i in ids]
     for byte, i in byte_ids.items():
         contents[i] = bytes([byte])
-    weights = tuple((texts[i], i, smoothing * (-log(2 - score) if ranked else score)) for i, score in scores.items())
+    weights = tuple((texts[i], i, exp(smoothing * (-log(2 - score) if ranked else score))) for i, score in scores.items())
     return Vocabulary(weights, tuple(byte_ids[b] for b in range(256)), tuple(contents))
 
 
 class Lattices:
-    """The lattices of all words seen, as one table of edges sorted by the node they end at.
-
-    Node 0 is the start of every word. An edge holds its node's number plus the share of the node's weight up to and
-    including this edge, so one binary search draws an edge for a node.
-    """
+    """Builds the lattices of many words at once and draws segmentations from them."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.pieces = {text: (i, weight) for text, i, weight in vocabulary.weights}
-        self.longest = max(map(len, self.pieces), default=1)
-        self.byte_ids = vocabulary.byte_ids
-        self.reset()
-
-    def reset(self) -> None:
-        self.ends: dict[str, int] = {}
-        self.nodes = 0
-        self.shares, self.ids, self.origins = array("d"), array("i"), array("q")
-
-    def _node(self, edges: list[tuple[float, int, int]]) -> int:
-        """A new node with edges of (weight, piece, origin)."""
-        self.nodes += 1
-        total, below = sum(e[0] for e in edges), 0.0
-        for k, (weight, piece, origin) in enumerate(edges, 1):
-            below += weight
-            self.shares.append(self.nodes + (below / total if k < len(edges) else 1.0))
-            self.ids.append(piece)
-            self.origins.append(origin)
-        return self.nodes
-
-    def end(self, word: str) -> int:
-        """The node at the end of a word's lattice."""
-        reached, nodes = [0.0], [0]
-        for j in range(1, len(word) + 1):
-            edges = []
-            for i in range(max(0, j - self.longest), j):
-                if found := self.pieces.get(word[i:j]):
-                    edges.append((reached[i] + found[1], found[0], nodes[i]))
-            if not edges:
-                *first, last = word[j - 1].encode()
-                origin = nodes[-1]
-                for byte in first:
-                    origin = self._node([(1.0, self.byte_ids[byte], origin)])
-                edges = [(reached[-1] - 20.0, self.byte_ids[last], origin)]
-            top = max(e[0] for e in edges)
-            edges = [(exp(weight - top), piece, origin) for weight, piece, origin in edges]
-            reached.append(top + log(sum(e[0] for e in edges)))
-            nodes.append(self._node(edges))
-        return nodes[-1]
+        self.longest = max(len(text) for text, _, _ in vocabulary.weights)
+        hashes = np.array([self._hash(text) for text, _, _ in vocabulary.weights])
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.ids = np.array([i for _, i, _ in vocabulary.weights], np.int64)[order]
+        self.weights = np.array([w for _, _, w in vocabulary.weights])[order]
+        self.known = np.zeros(1 << 20, bool)
+        self.known[self.hashes >> np.uint64(44)] = True
+        self.byte_ids = np.array(vocabulary.byte_ids, np.int32)
+
+    def _hash(self, text: str) -> np.uint64:
+        value = np.zeros(1, np.uint64)
+        for letter in text:
+            value = value * np.uint64(_BASE) + textarrays.mix(np.array([ord(letter)], np.uint64))
+        return textarrays.mix(value)[0]
+
+    def _edges(self, letters: np.ndarray, left: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Node before, node after, piece and weight of every edge. ``left``: letters from each one to its word's end."""
+        found, values, scrambled = [], np.zeros(len(letters), np.uint64), textarrays.mix(letters.astype(np.uint64))
+        at = np.arange(len(letters))
+        for length in range(1, self.longest + 1):
+            at = at[left[at] >= length]
+            values[at] = values[at] * np.uint64(_BASE) + scrambled[at + length - 1]
+            hashes = textarrays.mix(values[at])
+            likely = self.known[hashes >> np.uint64(44)]
+            begins, hashes = at[likely], hashes[likely]
+            piece = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            same = self.hashes[piece] == hashes
+            begins, piece = begins[same], piece[same]
+            found.append((nodes[begins], nodes[begins] + length, self.ids[piece], self.weights[piece]))
+        before, after, ids, weights = (np.concatenate(x) for x in zip(*found, strict=True))
+        reached = np.zeros(nodes[-1] + 2, bool)
+        reached[after] = True
+        bare = np.flatnonzero(~reached[nodes + 1])
+        before, after = np.append(before, nodes[bare]), np.append(after, nodes[bare] + 1)
+        return before, after, np.append(ids, -1 - letters[bare].astype(np.int64)), np.append(weights, np.full(len(bare), _BYTES_WEIGHT))
 
     def encode(self, texts: list[str | None], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's begin."""
-        if len(self.ids) > _MOST_EDGES:
-            self.reset()
-        words, counts, ends = [], [], self.ends
+        numbers: dict[str, int] = {}
+        words, bounds = [], [0]
         for text in texts:
-            found = _WORD.findall(" " + text) if text else []
-            words += found
-            counts.append(len(found))
-        for word in set(words) - ends.keys():
-            ends[word] = self.end(word)
-        bounds = np.concatenate(([0], np.cumsum(counts))).astype(np.int64)
-        position = np.arange(len(words)) - np.repeat(bounds[:-1], counts)
-        keys = textarrays.mix(np.repeat(seeds.astype(np.uint64), counts) + position.astype(np.uint64))
-        ids, lengths = self._walk(np.fromiter(map(ends.__getitem__, words), np.int64, len(words)), keys)
-        return ids, np.concatenate(([0], np.cumsum(lengths)))[bounds]
-
-    def _walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Draw a way back to the start from every node: the pieces in reading order, and how many each word has."""
-        shares, ids, origins = np.frombuffer(self.shares), np.frombuffer(self.ids, np.int32), np.frombuffer(self.origins, np.int64)
-        lengths, steps = np.zeros(len(nodes), np.int64), []
-        walking = np.arange(len(nodes))
-        while len(walking):
-            draw = (textarrays.mix(keys[walking] ^ np.uint64(len(steps) + 1 << 32)) >> np.uint64(11)) * 2.0**-53
-            edges = np.searchsorted(shares, nodes + draw, "right")
+            if text:
+                words += [numbers.setdefault(word, len(numbers)) for word in _WORD.findall(" " + text)]
+            bounds.append(len(words))
+        if not words:
+            return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
+        position = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+        keys = textarrays.mix(np.repeat(seeds.astype(np.uint64), np.diff(bounds)) + position.astype(np.uint64))
+        drawn, lengths = self._draw(list(numbers), np.array(words), keys)
+        starts = np.concatenate(([0], np.cumsum(lengths)))[bounds]
+        return self._with_bytes(drawn, starts)
+
+    def _draw(self, distinct: list[str], words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A segmentation for every word: its pieces in reading order, and how many there are."""
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        letters = np.frombuffer("".join(distinct).encode("utf-32-le"), np.uint32)
+        ends = np.cumsum(sizes)
+        of_word = np.repeat(np.arange(len(distinct)), sizes)
+        at = np.arange(len(letters))
+        before, after, ids, weights = self._edges(letters, ends[of_word] - at, at + of_word)
+        order = np.argsort(after, kind="stable")
+        before, after, ids, weights = before[order], after[order], ids[order], weights[order]
+
+        first_nodes = ends - sizes + np.arange(len(distinct))
+        place = after - np.repeat(first_nodes, sizes + 1)[after]
+        total = np.zeros(len(letters) + len(distinct))
+        total[first_nodes] = 1.0
+        by_place = np.argsort(place, kind="stable")
+        cuts = np.searchsorted(place[by_place], np.arange(1, sizes.max() + 2))
+        for a, b in zip(cuts, cuts[1:], strict=False):  # forward filtering: one letter further in every word
+            edges = by_place[a:b]
+            weights[edges] *= total[before[edges]]
+            heads = np.flatnonzero(np.diff(after[edges], prepend=-1))
+            total[after[edges[heads]]] = np.add.reduceat(weights[edges], heads)
+
+        lows = np.searchsorted(after, np.arange(len(total) + 1))
+        ranks = np.cumsum(np.diff(lows) > 0) - 1  # an edge's share is added to the number of nodes before its own
+        shares = np.cumsum(weights / total[after])
+        starts = np.zeros(len(total), bool)
+        starts[first_nodes] = True
+        lengths, steps = np.zeros(len(words), np.int64), []
+        walking, nodes = np.arange(len(words)), (first_nodes + sizes)[words]
+        while len(walking):  # backward sampling: one piece further back in every word
+            draw = (textarrays.mix(keys[walking] ^ np.uint64((len(steps) + 1) << 32)) >> np.uint64(11)) * 2.0**-53
+            edges = np.clip(np.searchsorted(shares, ranks[nodes] + draw, "right"), lows[nodes], lows[nodes + 1] - 1)
             steps.append((walking, ids[edges]))
             lengths[walking] += 1
-            nodes = origins[edges]
-            walking, nodes = walking[nodes > 0], nodes[nodes > 0]
+            nodes = before[edges]
+            more = ~starts[nodes]
+            walking, nodes = walking[more], nodes[more]
         lasts = np.cumsum(lengths) - 1
-        drawn = np.empty(lengths.sum(), np.int32)
-        for step, (at, pieces) in enumerate(steps):
-            drawn[lasts[at] - step] = pieces
+        drawn = np.empty(lengths.sum(), np.int64)
+        for step, (where, chosen) in enumerate(steps):
+            drawn[lasts[where] - step] = chosen
         return drawn, lengths
 
+    def _with_bytes(self, drawn: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replace each letter without a piece by its bytes' pieces."""
+        bare = np.flatnonzero(drawn < 0)
+        codes = [chr(-1 - code).encode() for code in drawn[bare].tolist()]
+        repeats = np.ones(len(drawn), np.int64)
+        repeats[bare] = [len(code) for code in codes]
+        offsets = np.concatenate(([0], np.cumsum(repeats)))
+        ids = np.repeat(drawn, repeats).astype(np.int32)
+        ids[ids < 0] = self.byte_ids[np.frombuffer(b"".join(codes), np.uint8)]
+        return ids, offsets[starts]
+
 
 @lru_cache(maxsize=2)
 def _lattices(vocabulary: Vocabulary) -> Lattices:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import hosts, languages, near_copies, pieces, secrets, tiling
+from storelens.llm import hosts, interpolation, languages, near_copies, neighbours, pieces, quality, secrets, tiling
 
 URL_RULES = (
     hosts.Rule("allow", "org"),
@@ -88,3 +88,23 @@ def sampled_pieces(spark: SparkSession, folder: str, model_file: str | None = No
 def default_piece_model() -> str:
     """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, by a model of nine tenths of them and by plain word counts."""
+    return interpolation.score_documents(_read(spark, folder, "documents"), fold("doc_id", 10) != 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones: doc_id, held_out, score, predicted."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    labels = _read(spark, folder, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "quality")
+    model = quality.fit(docs.join(labels, "doc_id"), "quality")
+    scored = quality.score_quality(docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "text"), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one: query_id, rank, vec_id, score (Euclidean distance)."""
+    vectors = _read(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
