@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from storelens.llm import textarrays
 
 #: Text in one group of documents, which a task holds at once.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 12 << 20
 
 _END = np.uint64(0x5DEECE66D1234567)
 _FILTER_BITS = 22
+_KEY_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -138,31 +139,50 @@ def fit(training: DataFrame, deleted_documents: int = 600, seed: int = 0) -> Mix
     return Mixture(learn_weights(pair, before, word, words, tokens), words, tokens)
 
 
-def _asked(rows: pa.Table, owners: int) -> tuple[np.ndarray, np.ndarray, list]:
-    """The distinct keys of a group of documents ordered by owner, the owner of each, and the keys of its tokens."""
-    parts = list(_keys_of(rows))
-    keys = np.unique(np.concatenate([k for _, words, _, pairs, _ in parts for k in (words, pairs)]))
-    owner = ((keys >> np.uint64(1)) % np.uint64(owners)).astype(np.int64)
+@dataclass(frozen=True)
+class _Group:
+    """The distinct keys of a group of documents, ordered by owner, and each token's place among them."""
+
+    parts: list[tuple[pa.RecordBatch, np.ndarray]]  # rows, and where each row's tokens begin
+    keys: np.ndarray
+    owners: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+
+    def tokens(self) -> np.ndarray:
+        """Tokens before each row of the whole group."""
+        return np.concatenate(([0], np.cumsum(np.concatenate([np.diff(bounds) for _, bounds in self.parts]))))
+
+
+def _group(rows: pa.Table, owners: int) -> _Group:
+    parts, words, pairs = [], [], []
+    for part, of_word, _, of_pair, bounds in _keys_of(rows):
+        parts.append((part, bounds))
+        words.append(of_word)
+        pairs.append(of_pair)
+    keys, at = np.unique(np.concatenate(words + pairs), return_inverse=True)
+    owner = (textarrays.mix(keys) % np.uint64(owners)).astype(np.int64)
     order = np.argsort(owner, kind="stable")
-    return keys[order], owner[order], parts
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    at = place[at]
+    return _Group(parts, keys[order], owner[order], at[: len(at) // 2], at[len(at) // 2 :])
 
 
 def _ask(owners: int):
     def ask(rows: pa.Table) -> pa.Table:
-        keys, owner, parts = _asked(rows, owners)
-        order = np.argsort(keys)
-        counts = np.zeros(len(keys), np.int64)
-        for part, words, _, pairs, bounds in parts:
-            training = np.repeat(part.column("training").to_numpy(zero_copy_only=False), np.diff(bounds))
-            for found in (words, pairs):
-                counts += np.bincount(order[np.searchsorted(keys, found[training], sorter=order)], minlength=len(keys))
-        cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-        ends = np.append(cuts[1:], len(owner))
-        group = rows.column("group")[0].as_py()
+        group = _group(rows, owners)
+        training = np.concatenate([part.column("training").to_numpy(zero_copy_only=False) for part, _ in group.parts])
+        training = np.repeat(training, np.diff(group.tokens()))
+        counts = sum(np.bincount(at[training], minlength=len(group.keys)) for at in (group.word, group.pair))
+        cuts = np.flatnonzero(np.diff(group.owners, prepend=-1))
+        ends = np.append(cuts[1:], len(group.owners))
+        # An owner tells keys apart by their lower 48 bits: with the owner's own share that is enough at any size.
+        short = group.keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
         return pa.table({
-            "owner": pa.array(owner[cuts]),
-            "group": pa.array(np.full(len(cuts), group)),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()),
+            "owner": pa.array(group.owners[cuts]),
+            "group": pa.array(np.full(len(cuts), rows.column("group")[0].as_py())),
+            "keys": pa.array([short[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()),
             "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()),
         })
 
@@ -172,34 +192,33 @@ def _ask(owners: int):
 def _answer(rows: pa.Table) -> pa.Table:
     """Sum all groups' counts of an owner's keys, and give each group the sums of the keys it named."""
     asked = rows.column("keys").to_pylist()
-    keys, at = np.unique(np.frombuffer(b"".join(asked), np.uint64), return_inverse=True)
-    sums = np.zeros(len(keys), np.int64)
-    np.add.at(sums, at, np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.int64))
-    ends = np.cumsum([len(x) // 8 for x in asked])
+    short = np.frombuffer(b"".join(asked), np.uint8).reshape(-1, _KEY_BYTES)
+    whole = np.zeros((len(short), 8), np.uint8)
+    whole[:, :_KEY_BYTES] = short
+    _, at = np.unique(whole.view(np.uint64).ravel(), return_inverse=True)
+    sums = np.bincount(at, np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.int64)).astype(np.int64)
+    ends = np.cumsum([len(x) // _KEY_BYTES for x in asked])
     answers = [sums[at[a:b]].tobytes() for a, b in zip((0, *ends), ends, strict=False)]
     return pa.table({"owner": rows.column("owner"), "group": rows.column("group"), "sums": pa.array(answers, pa.binary())})
 
 
 def _score(mixture, owners: int):
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, _, parts = _asked(rows, owners)
-        answers = answers.sort_by("owner")
-        counts = np.frombuffer(b"".join(answers.column("sums").to_pylist()), np.int64)
-        order = np.argsort(keys)
-
-        def count(found: np.ndarray) -> np.ndarray:
-            return counts[order[np.searchsorted(keys, found, sorter=order)]]
-
-        model, tables = mixture.value, []
-        for part, words, before, pairs, bounds in parts:
-            of_word = count(words)
-            chances = np.log10(model.probabilities(count(pairs), count(before), of_word))
+        group, model = _group(rows, owners), mixture.value
+        counts = np.frombuffer(b"".join(answers.sort_by("owner").column("sums").to_pylist()), np.int64)
+        tables, first = [], 0
+        for part, bounds in group.parts:
+            last = first + bounds[-1]
+            of_word, of_pair = counts[group.word[first:last]], counts[group.pair[first:last]]
+            before = np.concatenate((of_word[-1:], of_word[:-1]))  # the end token precedes each text's first word
+            chances = np.log10(model.probabilities(of_pair, before, of_word))
             plain = np.log10((of_word + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
             sums = textarrays.row_sums(np.stack([of_word > 0, plain, chances], axis=1), bounds)
             tables.append(pa.table({
                 "doc_id": part.column("doc_id"), "held_out": pa.compute.invert(part.column("training")), "n_tokens": pa.array(np.diff(bounds)),
                 "n_known": pa.array(sums[:, 0].astype(np.int64)), "base_score": pa.array(sums[:, 1]), "score": pa.array(sums[:, 2]),
             }))
+            first = last
         return pa.concat_tables(tables)
 
     return score
