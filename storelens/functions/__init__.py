@@ -9,7 +9,6 @@ from storelens.functions.parsing import (
     parse_count,
     parse_report_date,
     ratio,
-    round_money,
     sum_money,
     timestamp_prefix_date,
 )
@@ -24,7 +23,6 @@ __all__ = [
     "parse_count",
     "parse_report_date",
     "ratio",
-    "round_money",
     "sum_money",
     "surrogate_key",
     "timestamp_prefix_date",

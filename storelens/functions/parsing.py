@@ -85,25 +85,16 @@ def month_text(d: Column | str) -> Column:
     return F.date_format(_col(d), "yyyyMM")
 
 
-def round_money(c: Column | str) -> Column:
-    """A double amount rounded to 4 decimals as an exact decimal."""
-    return F.round(_col(c), 4).try_cast("decimal(18,4)")
-
-
-def money_units(c: Column | str) -> Column:
-    """A double amount as a whole number of ten-thousandths (rounded half up to 4 decimals first)."""
-    return F.round(F.round(_col(c), 4) * 10000).try_cast("bigint")
-
-
 def sum_money(c: Column | str) -> Column:
     """Exact decimal(18,4) sum of amounts rounded to 4 decimals; NULL when every value is NULL.
 
-    The sum runs over whole ten-thousandths as bigint, which is exact and
-    keeps the aggregation on fixed-width longs (a decimal sum wider than 18
-    digits works on arbitrary-precision objects); its range matches that of
-    the decimal(18,4) result.
+    The sum runs in a type wide enough for any amount up to 24 digits. A total
+    that doesn't fit the result type is an error, never NULL. NaN and infinite
+    values are no amounts and count as NULL.
     """
-    return (F.sum(money_units(c)).try_cast("decimal(22,0)") / F.lit(10000)).try_cast("decimal(18,4)")
+    amount = _col(c).cast("double")
+    finite = F.when(F.abs(amount) < float("inf"), F.round(amount, 4))
+    return F.sum(finite.cast("decimal(28,4)")).cast("decimal(18,4)")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storelens.functions.headers import BOM
 from storelens.functions.parsing import month_start, month_text
 from storelens.operators.deliveries import Deliveries, file_checks, required_headers_by_feed
-from storelens.operators.feeds import FEEDS, PARSERS, TYPED_COLUMNS, silver_columns
+from storelens.operators.feeds import FEEDS, TYPED_COLUMNS
 
 
 def check_required_columns(report_files: DataFrame) -> DataFrame:
@@ -52,59 +52,55 @@ def header_drift_report(report_files: DataFrame) -> DataFrame:
     )
 
 
-def _feed_validation(deliveries: Deliveries, feed_name: str, stored: DataFrame | None) -> DataFrame:
-    feed = FEEDS[feed_name]
-    typed = TYPED_COLUMNS[feed_name]
-    rows = deliveries.current_rows(feed_name)
-    silver = rows.select(
-        "delivery_month",
-        *[F.col(c).alias(f"raw__{c}") for c in typed],
-        *silver_columns(feed, F.col("delivery_month")),
-    )
-    date_col = None if feed.monthly else ("metric_date" if "metric_date" in feed.silver_columns else "transaction_date")
-    failed: Column = reduce(
-        lambda a, b: a + b,
-        [(F.col(f"raw__{c}").isNotNull() & PARSERS[kind](F.col(f"raw__{c}")).isNull()).cast("int")
-         for c, kind in typed.items()],
+#: Silver columns converted from text.
+CONVERTED = (
+    "transaction_date", "metric_date", "units", "gross_amount", "net_amount", "installs", "crash_rate", "anr_rate",
+    "active_subscribers", "new_subscribers", "revenue", "developer_proceeds",
+)
+
+
+def _values(columns: list[str]) -> Column:
+    """How many of the columns' values aren't NULL."""
+    return reduce(lambda a, b: a + b, [F.count(c) for c in columns])
+
+
+def _feed_validation(deliveries: Deliveries, feed_name: str, stored: DataFrame) -> DataFrame:
+    feed, typed = FEEDS[feed_name], TYPED_COLUMNS[feed_name]
+    converted = [c for c in CONVERTED if c in feed.silver_columns and (c != "units" or "count" in typed.values())]
+    date_col = next((c for c in converted if c.endswith("_date")), None)
+    date = F.col(date_col) if date_col else F.lit(None).cast("date")
+    raw_side = deliveries.current_rows(feed_name).groupBy("delivery_month").agg(
+        F.count(F.lit(1)).alias("raw_rows"), _values(list(typed)).alias("raw_values"),
     )
-    null_date = F.col(date_col).isNull() if date_col else F.lit(False)
-    raw_side = silver.groupBy("delivery_month").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
+    silver_side = stored.groupBy("delivery_month").agg(
+        F.count(F.lit(1)).alias("silver_rows"),
         F.count_if(F.col("app_id").isNull()).alias("null_app_rows"),
         F.count_if(F.col("country_code").isNull()).alias("null_country_rows"),
-        F.count_if(null_date).alias("null_date_rows"),
-        F.sum(failed).cast("bigint").alias("failed_casts"),
-        (F.min(date_col) if date_col else F.lit(None).cast("date")).alias("first_date"),
-        (F.max(date_col) if date_col else F.lit(None).cast("date")).alias("last_date"),
+        (F.count_if(date.isNull()) if date_col else F.lit(0)).alias("null_date_rows"),
+        _values(converted).alias("silver_values"),
+        F.min(date).alias("first_date"),
+        F.max(date).alias("last_date"),
     )
-    if stored is None:
-        # The normaliser maps each raw row to one silver row, so the counts agree by construction.
-        counted = raw_side.withColumn("silver_rows", F.col("raw_rows"))
-    else:
-        silver_side = stored.groupBy("delivery_month").agg(F.count(F.lit(1)).alias("silver_rows"))
-        counted = raw_side.join(silver_side, "delivery_month", "left")
-    return counted.select(
-        F.lit(feed_name).alias("feed"),
-        F.col("delivery_month").alias("report_month"),
-        "raw_rows",
-        F.coalesce(F.col("silver_rows"), F.lit(0)).cast("bigint").alias("silver_rows"),
-        "null_app_rows", "null_country_rows", "null_date_rows", "failed_casts", "first_date", "last_date",
+    joined = raw_side.join(silver_side, "delivery_month", "full")
+
+    def number(column: Column | str) -> Column:
+        return F.coalesce(column, F.lit(0)).cast("bigint")
+
+    return joined.select(
+        F.lit(feed_name).alias("feed"), F.col("delivery_month").alias("report_month"),
+        *[number(c).alias(c) for c in ("raw_rows", "silver_rows", "null_app_rows", "null_country_rows", "null_date_rows")],
+        (number("raw_values") - number("silver_values")).alias("failed_casts"), "first_date", "last_date",
     )
 
 
-def silver_validation(deliveries: Deliveries, stored_silver: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Raw against silver per feed and delivery month of the current deliveries.
+def silver_validation(deliveries: Deliveries, stored_silver: dict[str, DataFrame]) -> DataFrame:
+    """Raw rows of the current deliveries against silver read back from storage, per feed and delivery month.
 
-    Without ``stored_silver`` the silver side is the normaliser output of the
-    same rows; with it (silver read back from storage, carrying the
-    ``delivery_month`` bookkeeping column) the row counts are reconciled
-    against what was actually written.
+    ``stored_silver`` holds each feed's silver with its ``delivery_month``. Everything but ``raw_rows`` is measured on it.
+    ``failed_casts`` is the number of raw values that have no silver value. A month that only one side holds has 0
+    rows on the other.
     """
-    parts = [
-        _feed_validation(deliveries, f, (stored_silver or {}).get(f))
-        for f in deliveries.feeds
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [_feed_validation(deliveries, f, stored_silver[f]) for f in deliveries.feeds])
 
 
 def delivery_completeness(deliveries: Deliveries) -> DataFrame:

@@ -38,10 +38,6 @@ from storelens.sources.tables import ReportTables
 # Largest number of delivered files whose current-file list is broadcast.
 BROADCAST_MAX_FILES = 2_000_000
 
-# Largest number of known files whose ids are pushed into feed scans as a literal
-# filter (Parquet then skips row groups by their file_id statistics).
-PUSHDOWN_MAX_FILES = 5_000
-
 
 def broadcast_if_few_files(df: DataFrame, files: DataFrame) -> DataFrame:
     """Broadcast ``df`` (at most one row per delivered file) when ``files`` counts at most BROADCAST_MAX_FILES."""
@@ -100,13 +96,12 @@ class Deliveries:
         self.feeds = tuple(feeds) if feeds is not None else tuple(FEEDS)
         files = known_files if known_files is not None else tables.report_files()
         self._files = files.where(F.col("feed").isin(list(self.feeds)))
-        # A short list of known files (a streamed batch's months) is pushed into
+        # The id range of the known files (a streamed batch's months) is pushed into
         # the feed scans, so they read only row groups that can hold those files.
         self._only: Column | None = None
         if known_files is not None:
-            ids = [r.file_id for r in self._files.select("file_id").limit(PUSHDOWN_MAX_FILES + 1).collect()]
-            if len(ids) <= PUSHDOWN_MAX_FILES:
-                self._only = F.col("file_id").isin(ids) if ids else F.lit(False)
+            least, greatest = self._files.agg(F.min("file_id"), F.max("file_id")).first()
+            self._only = F.col("file_id").between(least, greatest) if least is not None else F.lit(False)
         self._outcomes: DataFrame | None = None
         self._current_files: DataFrame | None = None
         self._broadcast = False

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parsing import month_text
 from storelens.operators import conform, gold, kpis
-from storelens.operators.deliveries import CURRENT_FILES_CTES_SQL
+from storelens.operators.deliveries import CURRENT_FILES_CTES_SQL, Deliveries
 from storelens.operators.feeds import SILVER_CTES_SQL
 from storelens.plans.model import StoreModel
+from storelens.sources.tables import ReportTables
 
 
 def _model(spark: SparkSession, tables_dir: str, *domains: str) -> StoreModel:
@@ -22,54 +23,59 @@ def _model(spark: SparkSession, tables_dir: str, *domains: str) -> StoreModel:
 
 # Normalisers: silver rows of each feed's current deliveries.
 
+def _silver(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    """One feed's silver; only its own table is read."""
+    return Deliveries(ReportTables(spark, tables_dir), [feed]).silver(feed)
+
+
 def normalize_google_estimated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google order lines as daily revenue silver: one unit per line, dated by the charge time's date part."""
-    return _model(spark, tables_dir, "revenue").silver("google_estimated_sales")
+    return _silver(spark, tables_dir, "google_estimated_sales")
 
 
 def normalize_google_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google earnings lines as daily revenue silver: every line one unit, fees and refunds included."""
-    return _model(spark, tables_dir, "revenue").silver("google_earnings")
+    return _silver(spark, tables_dir, "google_earnings")
 
 
 def normalize_apple_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apple daily sales as revenue silver with units and proceeds and no gross amount."""
-    return _model(spark, tables_dir, "revenue").silver("apple_sales")
+    return _silver(spark, tables_dir, "apple_sales")
 
 
 def normalize_apple_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apple monthly finance lines as monthly revenue silver, filed under the finance app and the delivery month."""
-    return _model(spark, tables_dir, "revenue").silver("apple_finance")
+    return _silver(spark, tables_dir, "apple_finance")
 
 
 def normalize_google_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google daily installs as installs silver per package, country and day."""
-    return _model(spark, tables_dir, "app_performance").silver("google_installs")
+    return _silver(spark, tables_dir, "google_installs")
 
 
 def normalize_apple_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apple daily app units as installs silver per app name, country and day."""
-    return _model(spark, tables_dir, "app_performance").silver("apple_installs")
+    return _silver(spark, tables_dir, "apple_installs")
 
 
 def normalize_google_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google daily crash and not-responding rates as crash silver."""
-    return _model(spark, tables_dir, "app_performance").silver("google_crashes")
+    return _silver(spark, tables_dir, "google_crashes")
 
 
 def normalize_apple_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apple daily crash rates as crash silver (no not-responding rate)."""
-    return _model(spark, tables_dir, "app_performance").silver("apple_crashes")
+    return _silver(spark, tables_dir, "apple_crashes")
 
 
 def normalize_google_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google monthly subscribers and revenue as subscription silver."""
-    return _model(spark, tables_dir, "subscriptions").silver("google_subscriptions")
+    return _silver(spark, tables_dir, "google_subscriptions")
 
 
 def normalize_apple_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apple monthly subscribers and proceeds as subscription silver."""
-    return _model(spark, tables_dir, "subscriptions").silver("apple_subscriptions")
+    return _silver(spark, tables_dir, "apple_subscriptions")
 
 
 # Domain unions.

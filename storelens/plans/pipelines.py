@@ -24,7 +24,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.operators import conform, gold
+from storelens.operators import checks, conform, gold
 from storelens.operators.deliveries import Deliveries
 from storelens.operators.feeds import DOMAINS, FEEDS, silver_select_sql
 from storelens.plans.lake import SilverLake
@@ -166,11 +166,9 @@ def validate_lake(spark: SparkSession, tables_dir: str, lake_root: str) -> DataF
     ``silver_rows`` is counted from storage, so a partial or stale write shows
     up as a difference from ``raw_rows``.
     """
-    from storelens.operators.checks import silver_validation
-
     lake = SilverLake(spark, lake_root)
     stored = {feed: lake.read_with_delivery_month(feed) for feed in FEEDS}
-    return silver_validation(Deliveries(ReportTables(spark, tables_dir)), stored)
+    return checks.silver_validation(Deliveries(ReportTables(spark, tables_dir)), stored)
 
 
 def read_silver(lake: SilverLake) -> dict[str, DataFrame]:
@@ -319,6 +317,13 @@ def full_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def silver_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all silver, then check what storage holds against the raw rows, per feed and delivery month."""
+    root = fresh_work_dir(spark, "validation")
+    load_feeds(ReportTables(spark, tables_dir), SilverLake(spark, root), FEEDS)
+    return validate_lake(spark, tables_dir, root)
+
+
 def gold_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all silver, then write the nine gold tables to their own database; rows per table."""
     tables = ReportTables(spark, tables_dir)

@@ -44,11 +44,6 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.header_drift_report(_tables(spark, tables_dir).report_files())
 
 
-def silver_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw against silver per feed and delivery month: counts, NULL keys and dates, failed conversions, date range."""
-    return checks.silver_validation(Deliveries(_tables(spark, tables_dir)))
-
-
 def delivery_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed months of the reporting span without a loaded delivery."""
     return checks.delivery_completeness(Deliveries(_tables(spark, tables_dir)))

@@ -23,42 +23,38 @@ from storelens.functions.headers import BOM, column_name
 from storelens.operators.feeds import FEEDS, Feed
 
 
-class MissingColumns(ValueError):
-    """A delivery lacks required headers."""
+class RejectedDelivery(ValueError):
+    """A delivery that must not replace what is stored."""
 
-    def __init__(self, dataset: str, missing: list[str]):
-        super().__init__(f"{dataset} missing columns: {missing}")
-        self.dataset = dataset
-        self.missing = missing
 
+class MissingColumns(RejectedDelivery):
+    """Headers of the feed have no column; ``missing`` lists them in the feed's order."""
 
-class EmptyDelivery(ValueError):
-    """A delivery has no rows."""
+    def __init__(self, feed: Feed, columns: list[str]):
+        self.missing = [h for h in feed.headers if h not in columns]
+        super().__init__(f"{feed.name}: no column for {', '.join(self.missing)}")
 
-    def __init__(self, dataset: str):
-        super().__init__(f"{dataset} is empty")
-        self.dataset = dataset
 
+class EmptyDelivery(RejectedDelivery):
+    """There is a header but no row."""
 
-def check_required_columns(columns: list[str], required: tuple[str, ...], dataset: str) -> None:
-    """Raise MissingColumns naming every required header absent from ``columns``, in required order."""
-    missing = [h for h in required if h not in columns]
-    if missing:
-        raise MissingColumns(dataset, missing)
 
-
-def check_not_empty(df: DataFrame, dataset: str) -> None:
-    if df.isEmpty():
-        raise EmptyDelivery(dataset)
+def accept_delivery(rows: DataFrame, feed: Feed) -> None:
+    """Raise RejectedDelivery unless the rows have every header of the feed and there is at least one row."""
+    if not set(feed.headers).issubset(rows.columns):
+        raise MissingColumns(feed, rows.columns)
+    if rows.isEmpty():
+        raise EmptyDelivery(f"{feed.name}: the delivery holds a header but no rows")
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """All CSV files under ``path`` as text columns named by the first file's header."""
-    headers = spark.read.options(header=True, inferSchema=False).csv(path).columns
+    headers = spark.read.options(header=True, inferSchema=False, escape='"').csv(path).columns
     schema = StructType([StructField(h, StringType()) for h in headers])
     # Values are kept exactly as delivered: no trimming, only the empty field reads as NULL.
+    # A quote within a quoted value is doubled.
     df = spark.read.schema(schema).options(
-        header=True, enforceSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        header=True, enforceSchema=False, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)
     return df.toDF(*[h[1:] if h.startswith(BOM) else h for h in headers])
 
@@ -67,8 +63,7 @@ def read_delivery(spark: SparkSession, raw_root: str, feed: Feed | str, report_m
     """Checked raw rows of one delivery month, with snake-case column names and the delivery month."""
     f = FEEDS[feed] if isinstance(feed, str) else feed
     df = read_csv_text(spark, f.raw_path(raw_root, report_month))
-    check_required_columns(df.columns, f.headers, f.name)
-    check_not_empty(df, f.name)
+    accept_delivery(df, f)
     renamed = df.select(*[F.col(f"`{h}`").alias(column_name(h)) for h in df.columns if h in f.headers])
     return renamed.withColumn("delivery_month", F.lit(report_month))
 

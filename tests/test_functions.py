@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from storelens.functions import (
@@ -14,6 +16,7 @@ from storelens.functions import (
     parse_amount,
     parse_count,
     parse_report_date,
+    sum_money,
     surrogate_key,
     timestamp_prefix_date,
 )
@@ -144,3 +147,20 @@ def test_concurrent_jobs_report_a_failure_after_all_ran(spark):
         run_concurrently(job, [1, 2, 3])
     assert sorted(done) == [1, 2, 3]
     assert run_concurrently(job, [4, 5]) == [4, 5]
+
+
+def _money(spark, *amounts):
+    return spark.createDataFrame([(a,) for a in amounts], "a double").agg(sum_money("a")).first()[0]
+
+
+def test_money_sums_keep_large_amounts(spark):
+    assert _money(spark, 6e13, 3e13, 5.0, None) == Decimal("90000000000005.0000")
+    assert _money(spark, 1e15, -1e15, 5.0) == Decimal("5.0000")
+    assert _money(spark, 0.00005, 1.0, float("nan")) == Decimal("1.0001")
+    assert _money(spark, None, None) is None
+
+
+@pytest.mark.parametrize("amounts", [(1e15, 5.0), (6e13, 6e13)])
+def test_a_money_total_that_does_not_fit_is_an_error(spark, amounts):
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        _money(spark, *amounts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from rowcompare import compare
 
-from storelens.plans import catalog, pipelines
+from storelens.plans import catalog, pipelines, report_queries
 from storelens.streaming import ingest, payouts, watch
 
 CASES = {
@@ -18,6 +18,7 @@ CASES = {
     "restated_month_reload": (pipelines.restated_month_reload, pipelines.RESTATED_MONTH_RELOAD_SQL),
     "full_history_backfill": (pipelines.full_history_backfill, pipelines.FULL_HISTORY_BACKFILL_SQL),
     "gold_star_build": (pipelines.gold_star_build, pipelines.GOLD_STAR_BUILD_SQL),
+    "silver_validation": (pipelines.silver_validation, report_queries.SILVER_VALIDATION_SQL),
     "ingest_new_reports": (ingest.ingest_new_reports, pipelines.INGEST_NEW_REPORTS_SQL),
     "streaming_payout_totals": (payouts.streaming_payout_totals, payouts.STREAMING_PAYOUT_TOTALS_SQL),
     "late_delivery_watch": (watch.late_delivery_watch, watch.LATE_DELIVERY_WATCH_SQL),

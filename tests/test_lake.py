@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storelens.operators.deliveries import Deliveries
 from storelens.plans.lake import SilverLake
 from storelens.plans.pipelines import load_csv_month, load_feeds, load_in_waves
-from storelens.sources.csv_reports import EmptyDelivery, MissingColumns
+from storelens.sources.csv_reports import EmptyDelivery, MissingColumns, read_csv_text
 from storelens.sources.tables import ReportTables
 
 FEED = "google_installs"
@@ -203,3 +203,9 @@ def test_a_run_knowing_only_a_failing_delivery_leaves_the_month(spark, history,
     outcomes = {r.delivery_id: (r.status, r.current) for r in load_feeds(history, lake, [FEED], known_files=only_failure).collect()}
     assert rows_of(lake.read(FEED)) == before
     assert outcomes[70] == ("loaded", True) and outcomes[80] == ("missing_columns", False)
+
+
+def test_quotes_and_commas_in_a_title_keep_columns_in_place(spark, tmp_path):
+    (tmp_path / "report.csv").write_text('Product Title,Amount\n"Pack ""Gold"", big",4.99\nPlain,"1,204"\n')
+    rows = {tuple(r) for r in read_csv_text(spark, str(tmp_path)).collect()}
+    assert rows == {('Pack "Gold", big', "4.99"), ("Plain", "1,204")}

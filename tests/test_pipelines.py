@@ -6,9 +6,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from storelens.operators import checks
 from storelens.operators.deliveries import Deliveries
 from storelens.operators.feeds import DOMAINS, FEEDS
-from storelens.plans import model_queries, pipelines, report_queries
+from storelens.plans import model_queries, pipelines
 from storelens.sources.tables import ReportTables
 
 
@@ -109,8 +110,15 @@ def test_validation_of_a_stored_lake(spark, small_dir, tmp_path):
     pipelines.load_feeds(ReportTables(spark, small_dir), SilverLake(spark, root), FEEDS)
     rows = pipelines.validate_lake(spark, small_dir, root).collect()
     assert rows and all(r.raw_rows == r.silver_rows for r in rows)
-    expected = {(r.feed, r.report_month): r for r in report_queries.silver_validation(spark, small_dir).collect()}
-    assert {(r.feed, r.report_month): r for r in rows} == expected
+
+    # A month that lost its rows after the load shows up with what is missing.
+    lake = SilverLake(spark, root)
+    victim = next(r for r in rows if r.feed == "google_installs" and r.raw_rows > 1)
+    kept = lake.read_with_delivery_month("google_installs").where(F.col("delivery_month") != victim.report_month)
+    stored = {f: kept if f == "google_installs" else lake.read_with_delivery_month(f) for f in FEEDS}
+    after = checks.silver_validation(Deliveries(ReportTables(spark, small_dir)), stored)
+    wrong = [(r.feed, r.report_month, r.raw_rows, r.silver_rows) for r in after.where("raw_rows != silver_rows").collect()]
+    assert wrong == [("google_installs", victim.report_month, victim.raw_rows, 0)]
 
 
 def test_gold_rerun_writes_identical_tables(spark, small_dir, tmp_path):

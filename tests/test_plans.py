@@ -39,3 +39,12 @@ def test_feed_scan_joins_broadcast_file_list_and_prunes_columns(spark, small_dir
 def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
     plan = plan_of(report_queries.worst_crash_days(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_a_normaliser_reads_its_own_feed_only(spark, small_dir):
+    from storelens.operators.feeds import FEEDS
+    from storelens.plans import model_queries
+
+    for feed in FEEDS:
+        files = getattr(model_queries, f"normalize_{feed}")(spark, small_dir).inputFiles()
+        assert {f.rsplit("/", 1)[-1].split(".")[0] for f in files if "/raw_" in f} == {f"raw_{feed}"}
