@@ -55,11 +55,13 @@ def _prior_strength(shares: DataFrame) -> float:
     """Labelled pages that a parent's share counts for, by the moments of (pages, bad, parent's share) rows.
 
     With correlation r of outcomes within a group, n (p - m)^2 is m (1 - m) (1 + (n - 1) r) on average; the strength is
-    (1 - r) / r.
+    (1 - r) / r. Fewer than three labelled groups can't show how much groups vary, and a parent then counts for one page.
     """
     n, bad, m = F.col("pages"), F.col("bad"), F.col("parent")
     chance = m * (1 - m)
-    excess, room = shares.where(n > 0).agg(F.sum(n * (bad / n - m) ** 2 - chance), F.sum(chance * (n - 1))).first()
+    excess, room, groups = shares.where(n > 0).agg(F.sum(n * (bad / n - m) ** 2 - chance), F.sum(chance * (n - 1)), F.count("*")).first()
+    if groups < 3:
+        return 1.0
     r = min(0.9, max(0.001, excess / room)) if room else 0.001
     return (1 - r) / r
 
@@ -78,12 +80,12 @@ def host_reputations(outcomes: DataFrame, suffixes: Sequence[str] = (), deviatio
     overall = ((bad or 0) + 0.5) / ((pages or 0) + 1.0)
 
     def shrunk(level: DataFrame) -> DataFrame:
-        k = _prior_strength(level)
+        k = F.least(F.lit(_prior_strength(level)), F.col("backing"))  # a parent can't count for more than it rests on itself
         return level.withColumn("share", (F.col("bad") + k * F.col("parent")) / (F.col("pages") + k)).withColumn("weight", F.col("pages") + k)
 
-    tops = shrunk(tops.withColumn("parent", F.lit(overall)))
-    domains = shrunk(domains.join(tops.select("suffix", F.col("share").alias("parent")), "suffix"))
-    hosts = shrunk(hosts.join(domains.select("domain", F.col("share").alias("parent")), "domain"))
+    tops = shrunk(tops.withColumn("parent", F.lit(overall)).withColumn("backing", F.lit((pages or 0) + 1.0)))
+    domains = shrunk(domains.join(tops.select("suffix", F.col("share").alias("parent"), F.col("weight").alias("backing")), "suffix"))
+    hosts = shrunk(hosts.join(domains.select("domain", F.col("share").alias("parent"), F.col("weight").alias("backing")), "domain"))
     spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
     return hosts.select("host", "pages", "bad", "share", F.greatest(F.lit(0.0), F.col("share") - deviations * spread).alias("lower_bound"))
 
