@@ -69,19 +69,21 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(1), pa.array([row.tobytes() for row in features(content, offsets)], pa.binary())], ["label", "features"])
 
 
-def fit(labelled: DataFrame, label: str, text: str = "text", rows_per_label: int = 2500, rank: int = 8, epochs: int = 25, seed: int = 0) -> QualityModel | None:
-    """Learn from rows with a label of 0 or 1; None if there is none.
+def fit(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text", rows_per_label: int = 2500, rank: int = 8, epochs: int = 25, seed: int = 0) -> QualityModel | None:
+    """Learn from the documents whose key has a label of 0 or 1 in ``labels``; None if there is none.
 
     The machine learns from a random sample of about ``rows_per_label`` rows of each label, weighted so that the labels
-    keep their shares; that is the bound on what reaches the driver.
+    keep their shares. That bounds what is broadcast to find their texts, and what reaches the driver.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
+    rows = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key), F.col(label).cast("int").alias("label"))
     counts = dict(rows.groupBy("label").count().collect())
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for name, n in sorted(counts.items()) for x in (name, min(1.0, rows_per_label / n))])
-    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.where(draw < share[F.col("label")]).mapInArrow(_rows, "label int, features binary").toArrow()
+    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    drawn = rows.where(draw < share[F.col("label")])
+    labelled = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(drawn), key)
+    sample = labelled.select("text", "label").mapInArrow(_rows, "label int, features binary").toArrow()
     if not sample.num_rows:
         return None
     y = sample.column(0).to_numpy().astype(float)

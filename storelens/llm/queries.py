@@ -99,7 +99,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones: doc_id, held_out, score, predicted."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     labels = _read(spark, folder, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "quality")
-    model = quality.fit(docs.join(labels, "doc_id"), "quality")
+    model = quality.fit(docs, labels, "quality")
     scored = quality.score_quality(docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -146,8 +146,9 @@ def test_held_out_languages_and_quality(spark, data_root):
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = languages.identify(docs.where(held), languages.fit(docs.where(~held)))
     assert found.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
-    labelled = docs.join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id")
-    scored = quality.score_quality(labelled.where(held), quality.fit(labelled.where(~held), "quality"))
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
+    model = quality.fit(docs, labels.where(~held), "quality")
+    scored = quality.score_quality(docs.join(labels.where(held), "doc_id"), model)
     assert scored.agg(F.avg(((F.col("score") >= 0.3).cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.95
 
 
