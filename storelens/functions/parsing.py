@@ -85,16 +85,19 @@ def month_text(d: Column | str) -> Column:
     return F.date_format(_col(d), "yyyyMM")
 
 
+def exact_money(c: Column | str) -> Column:
+    """An amount rounded to 4 decimals, exact up to 24 digits; NaN and infinite values are no amounts and give NULL."""
+    amount = _col(c).cast("double")
+    return F.when(F.abs(amount) < float("inf"), F.round(amount, 4)).cast("decimal(28,4)")
+
+
 def sum_money(c: Column | str) -> Column:
     """Exact decimal(18,4) sum of amounts rounded to 4 decimals; NULL when every value is NULL.
 
     The sum runs in a type wide enough for any amount up to 24 digits. A total
-    that doesn't fit the result type is an error, never NULL. NaN and infinite
-    values are no amounts and count as NULL.
+    that doesn't fit the result type is an error, never NULL.
     """
-    amount = _col(c).cast("double")
-    finite = F.when(F.abs(amount) < float("inf"), F.round(amount, 4))
-    return F.sum(finite.cast("decimal(28,4)")).cast("decimal(18,4)")
+    return F.sum(exact_money(c)).cast("decimal(18,4)")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -367,6 +367,29 @@ def crash_rate_spikes(fact_app_performance: DataFrame, factor: float = 3.0, look
     )
 
 
+def crash_spike_install_impact(fact_app_performance: DataFrame, days: int = 7) -> DataFrame:
+    """Mean daily installs in the week before and the week after each crash spike of the same app and country.
+
+    Days without reported installs count neither as zero nor at all. Every spike asks for its own days by key, so
+    the installs are matched by an ordinary equality join.
+    """
+    key = ["source_system", "app_id", "country_code"]
+    offsets = F.array(*[F.lit(d) for d in range(-days, days + 1) if d])
+    asked = crash_rate_spikes(fact_app_performance).select(*key, "day", "crash_rate", F.explode(offsets).alias("offset"))
+    installs = _installs_facts(fact_app_performance).where(F.col("installs").isNotNull()).select(
+        *[F.col(c).alias(f"i_{c}") for c in key], F.col("period_date").alias("i_day"), "installs"
+    )
+    same = F.date_add("day", F.col("offset")) == F.col("i_day")
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"i_{c}"))
+    before, after = (F.when(side, F.col("installs")) for side in (F.col("offset") < 0, F.col("offset") > 0))
+    weeks = asked.join(installs, same, "left").groupBy(*key, "day", "crash_rate").agg(
+        F.count(before).cast("int").alias("days_before"), F.count(after).cast("int").alias("days_after"),
+        F.avg(before).alias("avg_before"), F.avg(after).alias("avg_after"),
+    )
+    return weeks.withColumn("change", ratio(F.col("avg_after"), F.col("avg_before")) - 1)
+
+
 def vitals_threshold_breaches(fact_app_performance: DataFrame, crash_threshold: float = 0.0109,
                               anr_threshold: float = 0.0047) -> DataFrame:
     """Google days per app, country and month above the store's crash or not-responding thresholds."""

@@ -84,11 +84,16 @@ def restatement_pairs(tables: ReportTables, feeds) -> tuple[DataFrame, DataFrame
     latest = Window.partitionBy("feed", "report_month").orderBy(
         F.col("first_delivered_at").desc(), F.col("delivery_id").desc()
     )
-    ranked = deliveries.withColumn("pos", F.row_number().over(latest)).where("pos <= 2")
+    in_month = F.count(F.lit(1)).over(Window.partitionBy("feed", "report_month"))
+    # Months with a single delivery have nothing to compare, so none of their rows pass the join.
+    ranked = (
+        deliveries.withColumn("pos", F.row_number().over(latest)).withColumn("deliveries", in_month)
+        .where("pos <= 2 AND deliveries > 1")
+    )
     pairs = ranked.groupBy("feed", "report_month").agg(
         F.max(F.when(F.col("pos") == 2, F.col("delivery_id"))).alias("old_delivery_id"),
         F.max(F.when(F.col("pos") == 1, F.col("delivery_id"))).alias("new_delivery_id"),
-    ).where(F.col("old_delivery_id").isNotNull())
+    )
     sides = files.join(ranked.select("delivery_id", "pos"), "delivery_id").select(
         "file_id", "feed", F.col("report_month").alias("delivery_month"), "pos"
     )

@@ -58,6 +58,11 @@ def dimension_keys(revenue: DataFrame, performance: DataFrame, subscriptions: Da
     )
 
 
+def store_type_and_date_keys(*frames: DataFrame) -> DataFrame:
+    """Distinct (store, report type, period) of all rows: a few per day, whatever the data volume."""
+    return _all_rows(frames, "source_system", "report_type", "period_date").distinct()
+
+
 def dim_source_system(*frames: DataFrame) -> DataFrame:
     stores = _all_rows(frames, "source_system").distinct()
     return stores.select("source_system", F.try_element_at(_map_literal(STORE_NAMES), F.col("source_system")).alias("store_name"))
@@ -192,6 +197,20 @@ def with_surrogate_key(dim: DataFrame, name: str) -> DataFrame:
     return dim.select(surrogate_key(*natural).alias(key), *dim.columns)
 
 
+class KeyClash(RuntimeError):
+    """Two members of a dimension share a surrogate key, so facts can't tell them apart."""
+
+
+def require_unique_keys(dim: DataFrame, name: str) -> None:
+    """Raise KeyClash if a surrogate key of the dimension names more than one row."""
+    if name == "dim_date":
+        return
+    key, _ = DIMENSION_KEYS[name]
+    clash = dim.groupBy(key).agg(F.count(F.lit(1)).alias("members")).where("members > 1").first()
+    if clash is not None:
+        raise KeyClash(f"{name}: {clash.members} members share {key} {clash[key]}")
+
+
 def with_fact_keys(fact: DataFrame, name: str) -> DataFrame:
     """Add the dimension keys a fact row points at, computed from its natural key columns."""
     product = "product_id" if name == "fact_revenue" else "subscription_sku"

@@ -7,6 +7,9 @@ report types (sales and earnings describe the same purchases), currencies
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,3 +111,35 @@ def kpi_subscriptions(fact_subscriptions: DataFrame) -> DataFrame:
     ).withColumn(
         "amount_per_active", ratio(F.col("amount"), F.col("active_subscribers"))
     )
+
+
+def app_scorecard(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Monthly paid units, installs, crash rate and subscribers per store and app, from the stored gold tables.
+
+    Facts meet dimensions on surrogate keys only. Each fact shrinks to one row per store, app and day before the
+    joins. Only estimated and daily sales count as paid units: other revenue reports repeat the same purchases.
+    """
+    keys = ["source_system_key", "app_key", "date_key"]
+    types = F.broadcast(stored["dim_report_type"].select("report_type_key", F.col("report_type").alias("kind")))
+    paid = F.when(F.col("kind").isin("estimated_sales", "sales"), F.col("units"))
+    facts = [
+        stored["fact_revenue"].join(types, "report_type_key", "left").groupBy(*keys).agg(F.sum(paid).alias("paid_units")),
+        stored["fact_app_performance"].groupBy(*keys).agg(
+            F.sum("installs").alias("installs"), F.sum("crash_rate").alias("rates"), F.count("crash_rate").alias("rated")),
+        stored["fact_subscriptions"].groupBy(*keys).agg(
+            F.sum("active_subscribers").alias("active_subscribers"), F.sum("new_subscribers").alias("new_subscribers")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
+    return (
+        stacked.join(F.broadcast(stored["dim_source_system"].select("source_system_key", "store_name")), "source_system_key", "left")
+        .join(stored["dim_app"].select("app_key", "app_id"), "app_key", "left")
+        .join(stored["dim_date"].select("date_key", "report_month"), "date_key", "left")
+        .groupBy("store_name", "app_id", "report_month")
+        .agg(
+            F.sum("paid_units").alias("paid_units"),
+            F.sum("installs").alias("installs"),
+            ratio(F.sum("rates"), F.sum("rated")).alias("mean_crash_rate"),
+            F.sum("active_subscribers").alias("active_subscribers"),
+            F.sum("new_subscribers").alias("new_subscribers"),
+        )
+    )

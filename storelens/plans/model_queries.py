@@ -14,6 +14,7 @@ from storelens.operators import conform, gold, kpis
 from storelens.operators.deliveries import CURRENT_FILES_CTES_SQL, Deliveries
 from storelens.operators.feeds import SILVER_CTES_SQL
 from storelens.plans.model import StoreModel
+from storelens.session import checkpoint_root
 from storelens.sources.tables import ReportTables
 
 
@@ -145,15 +146,15 @@ def fact_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Star query and KPIs.
 
 def star_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue fact joined to store, report-type and date dimensions.
+    """Revenue fact joined to the store, report-type and date dimensions of all reports.
 
-    A left join from the fact only ever meets dimension rows whose keys the
-    fact holds, so those dimensions are derived from the fact itself: the
-    same rows the full dimensions would contribute, without rescanning the
-    other domains' feeds.
+    The three dimensions come from one pass over the feeds that keeps their few distinct keys.
     """
-    fact = _model(spark, tables_dir, "revenue").fact_revenue
-    return kpis.star_query(fact, gold.dim_source_system(fact), gold.dim_report_type(fact), gold.dim_date(fact))
+    model = _model(spark, tables_dir)
+    keys = gold.store_type_and_date_keys(*model.unions)
+    checkpoint_root(spark)
+    keys = keys.checkpoint(eager=True)
+    return kpis.star_query(model.fact_revenue, gold.dim_source_system(keys), gold.dim_report_type(keys), gold.dim_date(keys))
 
 
 def kpi_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.operators import checks, conform, gold
+from storelens.operators import checks, conform, gold, kpis
 from storelens.operators.deliveries import Deliveries
 from storelens.operators.feeds import DOMAINS, FEEDS, silver_select_sql
 from storelens.plans.lake import SilverLake
@@ -218,6 +218,8 @@ def build_gold(spark: SparkSession, lake: SilverLake, gold_root: str, database:
         if name.startswith("fact_"):
             writer = writer.partitionBy("year", "month")
         writer.saveAsTable(f"{database}.{name}")
+        if name.startswith("dim_"):
+            gold.require_unique_keys(spark.table(f"{database}.{name}"), name)
 
     run_concurrently(write, tables, max_workers=4)
     counts = [
@@ -324,13 +326,24 @@ def silver_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_lake(spark, tables_dir, root)
 
 
-def gold_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all silver, then write the nine gold tables to their own database; rows per table."""
-    tables = ReportTables(spark, tables_dir)
+def _load_and_build_gold(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """Load all silver and build gold in a database of its own; its name and the rows per table."""
     root = fresh_work_dir(spark, "gold-build")
     lake = SilverLake(spark, root)
-    load_feeds(tables, lake, FEEDS)
-    return build_gold(spark, lake, f"{root}/gold", f"storelens_gold_{uuid.uuid4().hex[:12]}")
+    load_feeds(ReportTables(spark, tables_dir), lake, FEEDS)
+    database = f"storelens_gold_{uuid.uuid4().hex[:12]}"
+    return database, build_gold(spark, lake, f"{root}/gold", database)
+
+
+def gold_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all silver, then write the nine gold tables to their own database; rows per table."""
+    return _load_and_build_gold(spark, tables_dir)[1]
+
+
+def gold_app_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store gold, then read the monthly scorecard of every app from its stored tables."""
+    database, _ = _load_and_build_gold(spark, tables_dir)
+    return kpis.app_scorecard({name: spark.table(f"{database}.{name}") for name in GOLD_TABLES})
 
 
 # Loading from a raw CSV lake, one delivery month per feed, as the stores' files arrive.

@@ -233,6 +233,11 @@ def crash_rate_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.crash_rate_spikes(StoreModel(spark, tables_dir, ("app_performance",)).fact_app_performance)
 
 
+def crash_spike_install_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installs in the week before and the week after each crash spike."""
+    return analytics.crash_spike_install_impact(StoreModel(spark, tables_dir, ("app_performance",)).fact_app_performance)
+
+
 def vitals_threshold_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Google days per app, country and month above the store's crash or not-responding thresholds."""
     return analytics.vitals_threshold_breaches(StoreModel(spark, tables_dir, ("app_performance",)).fact_app_performance)

@@ -24,6 +24,8 @@ ID_ALIASES_SCHEMA = (
     "target_source_system string, to_id string"
 )
 
+EXCHANGE_RATES_SCHEMA = "rate_id bigint, rate_month string, currency_code string, usd_per_unit double"
+
 
 def raw_table_schema(feed: Feed) -> str:
     return "file_id bigint, " + ", ".join(f"{c} string" for c in feed.raw_columns)
@@ -56,3 +58,6 @@ class ReportTables:
 
     def id_aliases(self) -> DataFrame:
         return self.read("id_aliases", ID_ALIASES_SCHEMA)
+
+    def exchange_rates(self) -> DataFrame:
+        return self.read("exchange_rates", EXCHANGE_RATES_SCHEMA)
