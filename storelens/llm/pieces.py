@@ -19,6 +19,7 @@ from math import exp, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -208,16 +209,24 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
     return docs.select("*", F.xxhash64(F.lit(seed), F.col(key)).alias("row_seed")).mapInArrow(draw, schema)
 
 
+def _texts(pieces: pa.ListArray, contents: pa.BinaryArray) -> pa.StringArray:
+    """The text of each row's pieces, without the space that encoding put in front."""
+    joined = contents.take(pieces.flatten())  # the bytes of all rows lie in one buffer, so a row's text is a range of it
+    ends = np.cumsum(pyarrow.compute.fill_null(pyarrow.compute.list_value_length(pieces), 0).to_numpy())
+    _, offsets, data = joined.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[np.concatenate(([0], ends)) + joined.offset]
+    texts = pa.BinaryArray.from_buffers(pa.binary(), len(pieces), [None, pa.py_buffer(bounds), data]).cast(pa.string())
+    return pyarrow.compute.if_else(pieces.is_valid(), pyarrow.compute.utf8_slice_codeunits(texts, 1), pa.scalar(None, pa.string()))
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary, into: str = "decoded") -> DataFrame:
     """The rows with the text that their ``pieces`` stand for, in a column ``into`` (replaced if it exists)."""
     encoded = encoded.drop(into)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content = shared.value.contents.__getitem__
+        contents = pa.array(shared.value.contents, pa.binary())
         for batch in batches:
-            pieces = batch.column("pieces")
-            texts = [None if ids is None else b"".join(map(content, ids)).decode()[1:] for ids in (row.as_py() for row in pieces)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, into])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _texts(batch.column("pieces"), contents)], [*batch.schema.names, into])
 
     return encoded.mapInArrow(join, T.StructType([*encoded.schema.fields, T.StructField(into, T.StringType())]))
