@@ -24,7 +24,7 @@ larger than the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,12 +65,9 @@ def file_checks(report_files: DataFrame) -> DataFrame:
     ).withColumn("passed", F.size("missing") == 0)
 
 
-def rows_per_file(tables: ReportTables, feeds: Iterable[str], only: Column | None = None) -> DataFrame:
-    """Row count of every file id present in the given feed tables (repeated lines counted)."""
-    scans = [tables.feed(f).select("file_id") for f in feeds]
-    if only is not None:
-        scans = [s.where(only) for s in scans]
-    ids = reduce(DataFrame.unionByName, scans)
+def rows_per_file(tables: ReportTables, feeds: Mapping[str, Column]) -> DataFrame:
+    """Row count of every file id in the given feed tables that meets its feed's condition (repeated lines counted)."""
+    ids = reduce(DataFrame.unionByName, [tables.feed(f).select("file_id").where(only) for f, only in feeds.items()])
     return ids.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_found"))
 
 
@@ -87,11 +84,13 @@ class Deliveries:
 
     ``known_files`` restricts the history to some ``report_files`` rows (for
     instance the files that have arrived so far); by default every delivered
-    file of the chosen feeds is known.
+    file of the chosen feeds is known. ``counted`` holds deliveries whose rows an
+    earlier load counted (delivery_id, files, rows). Unless such a delivery has got
+    more files since, its rows aren't read again.
     """
 
     def __init__(self, tables: ReportTables, feeds: Iterable[str] | None = None,
-                 known_files: DataFrame | None = None):
+                 known_files: DataFrame | None = None, counted: DataFrame | None = None):
         self.tables = tables
         self.feeds = tuple(feeds) if feeds is not None else tuple(FEEDS)
         files = known_files if known_files is not None else tables.report_files()
@@ -102,6 +101,7 @@ class Deliveries:
         if known_files is not None:
             least, greatest = self._files.agg(F.min("file_id"), F.max("file_id")).first()
             self._only = F.col("file_id").between(least, greatest) if least is not None else F.lit(False)
+        self._counted = counted
         self._outcomes: DataFrame | None = None
         self._current_files: DataFrame | None = None
         self._broadcast = False
@@ -110,22 +110,44 @@ class Deliveries:
         """Known files of the chosen feeds with their header check."""
         return file_checks(self._files)
 
+    def _with_row_counts(self) -> DataFrame:
+        """Known files with their ``rows_found``, or the ``counted_rows`` of a delivery that was counted before."""
+        files, no_count = self.files(), F.lit(None).cast("bigint")
+        if self._counted is None:
+            everywhere = self._only if self._only is not None else F.lit(True)
+            counts = rows_per_file(self.tables, {f: everywhere for f in self.feeds})
+            return files.join(counts, "file_id", "left").withColumn("counted_rows", no_count)
+        unchanged = (
+            files.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("files"))
+            .join(self._counted, ["delivery_id", "files"]).select("delivery_id", F.col("rows").alias("counted_rows"))
+        )
+        files = files.join(unchanged, "delivery_id", "left")
+        # One row per feed: the id range of its new files, which lets a scan skip the row groups of older ones.
+        spans = files.where(F.col("counted_rows").isNull()).groupBy("feed").agg(
+            F.min("file_id").alias("least"), F.max("file_id").alias("greatest")).collect()
+        if not spans:
+            return files.withColumn("rows_found", no_count)
+        counts = rows_per_file(self.tables, {s.feed: F.col("file_id").between(s.least, s.greatest) for s in spans})
+        return files.join(counts, "file_id", "left")
+
     def outcomes(self) -> DataFrame:
         """One row per delivery.
 
         Columns: delivery_id, feed, report_month, first_delivered_at, files,
-        rows_found (rows in its files whatever the checks say), headers_ok,
-        status, rows (rows_found when loaded, else 0) and current.
+        first_file and last_file (its range of file ids), fresh (not counted by an
+        earlier load), rows_found (rows in its files whatever the checks say),
+        headers_ok, status, rows (rows_found when loaded, else 0) and current.
         """
         if self._outcomes is None:
-            counts = rows_per_file(self.tables, self.feeds, self._only)
-            per_file = self.files().join(counts, "file_id", "left")
-            grouped = per_file.groupBy("delivery_id").agg(
+            grouped = self._with_row_counts().groupBy("delivery_id").agg(
                 F.min("feed").alias("feed"),
                 F.min("report_month").alias("report_month"),
                 F.min("delivered_at").alias("first_delivered_at"),
                 F.count(F.lit(1)).alias("files"),
-                F.coalesce(F.sum("rows_found"), F.lit(0)).cast("bigint").alias("rows_found"),
+                F.min("file_id").alias("first_file"),
+                F.max("file_id").alias("last_file"),
+                F.max("counted_rows").isNull().alias("fresh"),
+                F.coalesce(F.max("counted_rows"), F.sum("rows_found"), F.lit(0)).cast("bigint").alias("rows_found"),
                 (F.min(F.col("passed").cast("int")) == 1).alias("headers_ok"),
             )
             status = _status(F.col("headers_ok"), F.col("rows_found"))

@@ -38,7 +38,7 @@ from storelens.operators.feeds import FEEDS, Feed, normalize
 
 LOG_SCHEMA = (
     "feed string, report_month string, delivery_id bigint, status string, rows bigint, "
-    "first_delivered_at timestamp_ntz, held boolean, run_id string, logged_at timestamp"
+    "first_delivered_at timestamp_ntz, held boolean, run_id string, logged_at timestamp, files bigint"
 )
 OUTCOME_COLUMNS = ("feed", "report_month", "delivery_id", "status", "rows", "current")
 
@@ -145,6 +145,12 @@ class SilverLake:
         held = self.outcomes(feeds).where("current").select("delivery_id")
         return last.join(held, "delivery_id", "left_semi")
 
+    def counted_deliveries(self, feeds) -> DataFrame:
+        """delivery_id, files and rows of every delivery as last logged, for loads that count only what is new."""
+        log = self.read_log().where(F.col("feed").isin(list(feeds)) & F.col("files").isNotNull())
+        return log.groupBy("delivery_id").agg(
+            F.max_by("files", "run_id").alias("files"), F.max_by("rows", "run_id").alias("rows"))
+
     # Writing.
 
     def write_delivery_months(self, feed: Feed | str, rows: DataFrame, months: list[str],
@@ -188,4 +194,5 @@ class SilverLake:
             "feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at",
             F.col("held").cast("boolean").alias("held"),
             F.lit(run_id).alias("run_id"), F.current_timestamp().alias("logged_at"),
+            F.col("files") if "files" in entries.columns else F.lit(None).cast("bigint").alias("files"),
         ).write.mode("append").parquet(self.log_path)

@@ -61,18 +61,20 @@ def load_feeds(tables: ReportTables, lake: SilverLake, feeds: Iterable[str],
     feeds = tuple(feeds)
     spark = tables.spark
     checkpoint_root(spark)
-    deliveries = Deliveries(tables, feeds, known_files)
+    logged_feeds = {r.feed for r in lake.read_log().select("feed").distinct().collect()}
+    deliveries = Deliveries(tables, feeds, known_files, lake.counted_deliveries(feeds) if logged_feeds else None)
     # The outcome table is small (one row per delivery) and is read several
     # times below; a reliable checkpoint computes it once and cuts its lineage.
     outcomes = deliveries.materialize().select(
-        "feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at", "current"
+        "feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at", "current",
+        "files", "fresh", "first_file", "last_file",
     )
 
     # Feed months the known files touch: their current delivery (if any) must
     # be what silver holds, with the same row count (a delivery's later files
     # may add rows, or a bad later file may make it fail).
     in_scope = outcomes.select("feed", "report_month").distinct()
-    wanted = outcomes.where("current").select("feed", "report_month", "delivery_id", "rows")
+    wanted = outcomes.where("current").select("feed", "report_month", "delivery_id", "rows", "first_file", "last_file")
     held_log = lake.held_entries(feeds).join(in_scope, ["feed", "report_month"], "left_semi")
     held = held_log.select(
         "feed", "report_month", F.col("delivery_id").alias("held_id"), F.col("rows").alias("held_rows")
@@ -87,32 +89,43 @@ def load_feeds(tables: ReportTables, lake: SilverLake, feeds: Iterable[str],
     )
     # Only the list of affected feed months (metadata, bounded by feeds x months)
     # reaches the driver; rows never do.
-    decisions = compared.where(differs).select("feed", "report_month", "delivery_id", keep.alias("keep")).collect()
+    decisions = compared.where(differs).select(
+        "feed", "report_month", "delivery_id", "first_file", "last_file", keep.alias("keep")).collect()
     plan = [r for r in decisions if not r.keep]
     kept = [(r.feed, r.report_month) for r in decisions if r.keep]
-    logged_feeds = {r.feed for r in lake.read_log().select("feed").distinct().collect()}
+
+    def current_rows(feed: str, months: list) -> DataFrame:
+        """Rows that the given months must hold; the range of file ids keeps other months' row groups unread."""
+        held = [r for r in months if r.delivery_id is not None]
+        if not held:
+            return deliveries.current_rows(feed).where(F.lit(False))
+        in_files = F.col("file_id").between(min(r.first_file for r in held), max(r.last_file for r in held))
+        return deliveries.current_rows(feed).where(in_files & F.col("delivery_id").isin([r.delivery_id for r in held]))
 
     def write(feed: str) -> None:
         todo = [r for r in plan if r.feed == feed]
-        ids = [r.delivery_id for r in todo if r.delivery_id is not None]
-        rows = deliveries.current_rows(feed).where(F.col("delivery_id").isin(ids))
-        lake.write_delivery_months(
-            feed, rows, sorted({r.report_month for r in todo}), first_load=feed not in logged_feeds
-        )
+        if feed not in logged_feeds:
+            lake.write_delivery_months(feed, current_rows(feed, todo), [r.report_month for r in todo], first_load=True)
+            return
+        for r in todo:
+            lake.write_delivery_months(feed, current_rows(feed, [r]), [r.report_month], first_load=False)
 
     if plan:
         # Built once here, not lazily by several writer threads at the same time.
         deliveries.current_files()
     run_concurrently(write, [f for f in feeds if any(r.feed == f for r in plan)])
 
-    entries = outcomes.select(
-        "feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at", F.col("current").alias("held")
+    # Months with nothing new and nothing rewritten keep their earlier entries, so the log grows with deliveries.
+    rewritten = F.struct("feed", "report_month").isin([F.struct(F.lit(r.feed), F.lit(r.report_month)) for r in plan])
+    news = F.max("fresh").over(Window.partitionBy("feed", "report_month"))
+    entries = outcomes.withColumn("news", news).where(F.col("news") | (rewritten if plan else F.lit(False))).select(
+        "feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at", F.col("current").alias("held"), "files"
     )
     if kept:
         # The holders of untouched months are logged again so this run still names them.
         carried = held_log.where(
             F.struct("feed", "report_month").isin([F.struct(F.lit(f), F.lit(m)) for f, m in kept])
-        ).select("feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at", F.lit(True).alias("held"))
+        ).select("feed", "report_month", "delivery_id", "status", "rows", "first_delivered_at", F.lit(True).alias("held"), "files")
         entries = entries.unionByName(carried)
     lake.append_log(entries, new_run_id())
     result = lake.outcomes(feeds)

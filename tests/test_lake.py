@@ -6,7 +6,7 @@ import datetime
 from collections import Counter
 
 import pytest
-from builders import installs_history
+from builders import INSTALLS_HEADER, at, installs_history, write_tables
 from pyspark.sql import functions as F
 
 from storelens.operators.deliveries import Deliveries
@@ -209,3 +209,20 @@ def test_quotes_and_commas_in_a_title_keep_columns_in_place(spark, tmp_path):
     (tmp_path / "report.csv").write_text('Product Title,Amount\n"Pack ""Gold"", big",4.99\nPlain,"1,204"\n')
     rows = {tuple(r) for r in read_csv_text(spark, str(tmp_path)).collect()}
     assert rows == {('Pack "Gold", big', "4.99"), ("Plain", "1,204")}
+
+
+def test_a_new_month_is_loaded_without_reading_older_files(spark, tmp_path):
+    def deliver(root: str, months: range, rows_of: range) -> ReportTables:
+        files = [(m, m, FEED, f"20250{m}", f"f{m}.csv", INSTALLS_HEADER, at(f"2025-0{m + 1}-02")) for m in months]
+        rows = [(m, f"2025-0{m}-01", "com.a", "US", str(m)) for m in rows_of]
+        return ReportTables(spark, write_tables(spark, str(tmp_path / root), files, {FEED: rows}))
+
+    lake = SilverLake(spark, str(tmp_path / "lake"))
+    load_feeds(deliver("before", range(1, 4), range(1, 4)), lake, [FEED])
+    # Rows of the first three months are gone from the raw table: a load that counted them again would find none.
+    outcomes = load_feeds(deliver("after", range(1, 6), range(4, 6)), lake, [FEED])
+    assert {(r.report_month, r.status, r.rows, r.current) for r in outcomes.collect()} == {
+        (f"20250{m}", "loaded", 1, True) for m in range(1, 6)}
+    assert sorted(r.installs for r in lake.read(FEED).collect()) == [1, 2, 3, 4, 5]
+    # The second run logged its two new deliveries only.
+    assert lake.read_log().count() == 5
