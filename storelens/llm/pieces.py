@@ -12,9 +12,11 @@ space), so every text comes back exactly.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import count
 from math import exp, log
 
 import numpy as np
@@ -31,6 +33,8 @@ from storelens.llm import textarrays
 #: without a space are cut after 48 characters, so a lattice has a bounded length.
 _WORD = re.compile(r" ?[^ \n]{1,48}| {1,16}(?= )| |\n")
 _BASE = 0x9E3779B97F4A7C15
+#: Bytes of text encoded at once; a word's lattice is built once for all of them.
+_CHUNK = 3 << 21
 #: Weight of writing a character as bytes, where no piece ends with it.
 _BYTES_WEIGHT = 1e-5
 
@@ -76,10 +80,15 @@ class Lattices:
         self.hashes = hashes[order]
         self.ids = np.array([i for _, i, _ in vocabulary.weights], np.int64)[order]
         self.weights = np.array([w for _, _, w in vocabulary.weights])[order]
-        self.known = np.zeros(1 << 20, bool)
-        self.known[self.hashes >> np.uint64(44)] = True
+        in_bucket = np.bincount(self._bucket(self.hashes), minlength=1 << 20)
+        self.known, self.firsts, self.fullest = in_bucket > 0, (np.cumsum(in_bucket) - in_bucket).astype(np.int32), in_bucket.max()
         self.byte_ids = np.array(vocabulary.byte_ids, np.int32)
 
+    @staticmethod
+    def _bucket(hashes: np.ndarray) -> np.ndarray:
+        """The first 20 bits of each hash."""
+        return (hashes >> np.uint64(44)).astype(np.int64)
+
     def _hash(self, text: str) -> np.uint64:
         value = np.zeros(1, np.uint64)
         for letter in text:
@@ -94,13 +103,15 @@ class Lattices:
             at = at[left[at] >= length]
             values[at] = values[at] * np.uint64(_BASE) + scrambled[at + length - 1]
             hashes = textarrays.mix(values[at])
-            likely = self.known[hashes >> np.uint64(44)]
-            begins, hashes = at[likely], hashes[likely]
-            piece = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            buckets = self._bucket(hashes)
+            likely = np.flatnonzero(self.known[buckets])
+            begins, hashes, piece = at[likely], hashes[likely], self.firsts[buckets[likely]]
+            for _ in range(1, self.fullest):  # the pieces of a bucket are in the order of their hashes
+                piece = np.minimum(piece + (self.hashes[piece] < hashes), len(self.hashes) - 1)
             same = self.hashes[piece] == hashes
             begins, piece = begins[same], piece[same]
             found.append((nodes[begins], nodes[begins] + length, self.ids[piece], self.weights[piece]))
-        before, after, ids, weights = (np.concatenate(x) for x in zip(*found, strict=True))
+        before, after, ids, weights = (np.concatenate(x) for x in zip(*reversed(found), strict=True))  # longest pieces first
         reached = np.zeros(nodes[-1] + 2, bool)
         reached[after] = True
         bare = np.flatnonzero(~reached[nodes + 1])
@@ -109,17 +120,18 @@ class Lattices:
 
     def encode(self, texts: list[str | None], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's begin."""
-        numbers: dict[str, int] = {}
         words, bounds = [], [0]
         for text in texts:
             if text:
-                words += [numbers.setdefault(word, len(numbers)) for word in _WORD.findall(" " + text)]
+                words += _WORD.findall(" " + text)
             bounds.append(len(words))
         if not words:
             return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
         position = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
         keys = textarrays.mix(np.repeat(seeds.astype(np.uint64), np.diff(bounds)) + position.astype(np.uint64))
-        drawn, lengths = self._draw(list(numbers), np.array(words), keys)
+        numbers = defaultdict(count().__next__)  # a new word gets the next number
+        numbered = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        drawn, lengths = self._draw(list(numbers), numbered, keys)
         starts = np.concatenate(([0], np.cumsum(lengths)))[bounds]
         return self._with_bytes(drawn, starts)
 
@@ -148,14 +160,19 @@ class Lattices:
 
         lows = np.searchsorted(after, np.arange(len(total) + 1))
         ranks = np.cumsum(np.diff(lows) > 0) - 1  # an edge's share is added to the number of nodes before its own
-        shares = np.cumsum(weights / total[after])
+        shares = np.append(np.cumsum(weights / total[after]), np.inf)
         starts = np.zeros(len(total), bool)
         starts[first_nodes] = True
         lengths, steps = np.zeros(len(words), np.int64), []
         walking, nodes = np.arange(len(words)), (first_nodes + sizes)[words]
         while len(walking):  # backward sampling: one piece further back in every word
             draw = (textarrays.mix(keys[walking] ^ np.uint64((len(steps) + 1) << 32)) >> np.uint64(11)) * 2.0**-53
-            edges = np.clip(np.searchsorted(shares, ranks[nodes] + draw, "right"), lows[nodes], lows[nodes + 1] - 1)
+            edges, aims = lows[nodes], ranks[nodes] + draw
+            on = np.flatnonzero(shares[edges] <= aims)
+            while len(on):  # a node's longest piece comes first and is mostly the likeliest, so few go on
+                edges[on] += 1
+                on = on[shares[edges[on]] <= aims[on]]
+            edges = np.minimum(edges, lows[nodes + 1] - 1)
             steps.append((walking, ids[edges]))
             lengths[walking] += 1
             nodes = before[edges]
@@ -198,7 +215,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
         lattices = _lattices(shared.value)
         at = len(docs_names)
         for batch in batches:
-            for part, _, _ in textarrays.chunks(batch, text):
+            for part, _, _ in textarrays.chunks(batch, text, _CHUNK):
                 texts = part.column(text)
                 ids, bounds = lattices.encode(texts.to_pylist(), part.column(at).to_numpy())
                 pieces = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32), mask=np.append(texts.is_null().to_numpy(zero_copy_only=False), False)), pa.array(ids))

@@ -41,8 +41,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Split a batch into runs of rows with about ``CHUNK`` bytes of text, each with its bytes and row offsets; NULL is empty."""
+def chunks(batch: pa.RecordBatch, column: str = "text", size: int = CHUNK) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Split a batch into runs of rows with about ``size`` bytes of text, each with its bytes and row offsets; NULL is empty."""
     texts = batch.column(column).cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -51,7 +51,7 @@ def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
     content = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         last = min(last, len(texts))
         yield batch.slice(first, last - first), content[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last
