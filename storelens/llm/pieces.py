@@ -12,6 +12,7 @@ space), so every text comes back exactly.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,7 +35,7 @@ from storelens.llm import textarrays
 _WORD = re.compile(r" ?[^ \n]{1,48}| {1,16}(?= )| |\n")
 _BASE = 0x9E3779B97F4A7C15
 #: Bytes of text encoded at once; a word's lattice is built once for all of them.
-_CHUNK = 3 << 21
+_CHUNK = 3 << 20
 #: Weight of writing a character as bytes, where no piece ends with it.
 _BYTES_WEIGHT = 1e-5
 
@@ -78,7 +79,7 @@ class Lattices:
         hashes = np.array([self._hash(text) for text, _, _ in vocabulary.weights])
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        self.ids = np.array([i for _, i, _ in vocabulary.weights], np.int64)[order]
+        self.ids = np.array([i for _, i, _ in vocabulary.weights], np.int32)[order]
         self.weights = np.array([w for _, _, w in vocabulary.weights])[order]
         in_bucket = np.bincount(self._bucket(self.hashes), minlength=1 << 20)
         self.known, self.firsts, self.fullest = in_bucket > 0, (np.cumsum(in_bucket) - in_bucket).astype(np.int32), in_bucket.max()
@@ -98,7 +99,7 @@ class Lattices:
     def _edges(self, letters: np.ndarray, left: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Node before, node after, piece and weight of every edge. ``left``: letters from each one to its word's end."""
         found, values, scrambled = [], np.zeros(len(letters), np.uint64), textarrays.mix(letters.astype(np.uint64))
-        at = np.arange(len(letters))
+        at = np.arange(len(letters), dtype=np.int32)
         for length in range(1, self.longest + 1):
             at = at[left[at] >= length]
             values[at] = values[at] * np.uint64(_BASE) + scrambled[at + length - 1]
@@ -116,37 +117,36 @@ class Lattices:
         reached[after] = True
         bare = np.flatnonzero(~reached[nodes + 1])
         before, after = np.append(before, nodes[bare]), np.append(after, nodes[bare] + 1)
-        return before, after, np.append(ids, -1 - letters[bare].astype(np.int64)), np.append(weights, np.full(len(bare), _BYTES_WEIGHT))
+        return before, after, np.append(ids, -1 - letters[bare].astype(np.int32)), np.append(weights, np.full(len(bare), _BYTES_WEIGHT))
 
     def encode(self, texts: list[str | None], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's begin."""
-        words, bounds = [], [0]
+        numbers = defaultdict(count().__next__)  # a new word gets the next number
+        words, bounds = array("i"), [0]
         for text in texts:
             if text:
-                words += _WORD.findall(" " + text)
+                words.extend(map(numbers.__getitem__, _WORD.findall(" " + text)))
             bounds.append(len(words))
         if not words:
             return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
         position = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
         keys = textarrays.mix(np.repeat(seeds.astype(np.uint64), np.diff(bounds)) + position.astype(np.uint64))
-        numbers = defaultdict(count().__next__)  # a new word gets the next number
-        numbered = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-        drawn, lengths = self._draw(list(numbers), numbered, keys)
+        drawn, lengths = self._draw(list(numbers), np.frombuffer(words, np.int32), keys)
         starts = np.concatenate(([0], np.cumsum(lengths)))[bounds]
         return self._with_bytes(drawn, starts)
 
     def _draw(self, distinct: list[str], words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A segmentation for every word: its pieces in reading order, and how many there are."""
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        sizes = np.fromiter(map(len, distinct), np.int32, len(distinct))
         letters = np.frombuffer("".join(distinct).encode("utf-32-le"), np.uint32)
-        ends = np.cumsum(sizes)
-        of_word = np.repeat(np.arange(len(distinct)), sizes)
-        at = np.arange(len(letters))
+        ends = np.cumsum(sizes, dtype=np.int32)
+        of_word = np.repeat(np.arange(len(distinct), dtype=np.int32), sizes)
+        at = np.arange(len(letters), dtype=np.int32)
         before, after, ids, weights = self._edges(letters, ends[of_word] - at, at + of_word)
         order = np.argsort(after, kind="stable")
         before, after, ids, weights = before[order], after[order], ids[order], weights[order]
 
-        first_nodes = ends - sizes + np.arange(len(distinct))
+        first_nodes = ends - sizes + np.arange(len(distinct), dtype=np.int32)
         place = after - np.repeat(first_nodes, sizes + 1)[after]
         total = np.zeros(len(letters) + len(distinct))
         total[first_nodes] = 1.0
@@ -164,7 +164,7 @@ class Lattices:
         starts = np.zeros(len(total), bool)
         starts[first_nodes] = True
         lengths, steps = np.zeros(len(words), np.int64), []
-        walking, nodes = np.arange(len(words)), (first_nodes + sizes)[words]
+        walking, nodes = np.arange(len(words), dtype=np.int32), (first_nodes + sizes)[words]
         while len(walking):  # backward sampling: one piece further back in every word
             draw = (textarrays.mix(keys[walking] ^ np.uint64((len(steps) + 1) << 32)) >> np.uint64(11)) * 2.0**-53
             edges, aims = lows[nodes], ranks[nodes] + draw
@@ -179,7 +179,7 @@ class Lattices:
             more = ~starts[nodes]
             walking, nodes = walking[more], nodes[more]
         lasts = np.cumsum(lengths) - 1
-        drawn = np.empty(lengths.sum(), np.int64)
+        drawn = np.empty(lengths.sum(), np.int32)
         for step, (where, chosen) in enumerate(steps):
             drawn[lasts[where] - step] = chosen
         return drawn, lengths
@@ -191,7 +191,7 @@ class Lattices:
         repeats = np.ones(len(drawn), np.int64)
         repeats[bare] = [len(code) for code in codes]
         offsets = np.concatenate(([0], np.cumsum(repeats)))
-        ids = np.repeat(drawn, repeats).astype(np.int32)
+        ids = np.repeat(drawn, repeats)
         ids[ids < 0] = self.byte_ids[np.frombuffer(b"".join(codes), np.uint8)]
         return ids, offsets[starts]
 
