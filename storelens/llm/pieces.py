@@ -34,8 +34,8 @@ from storelens.llm import textarrays
 #: without a space are cut after 48 characters, so a lattice has a bounded length.
 _WORD = re.compile(r" ?[^ \n]{1,48}| {1,16}(?= )| |\n")
 _BASE = 0x9E3779B97F4A7C15
-#: Bytes of text encoded at once; a word's lattice is built once for all of them.
-_CHUNK = 3 << 20
+#: Rows decoded at once, which bounds the working memory beside the batch itself.
+_DECODED_ROWS = 500
 #: Weight of writing a character as bytes, where no piece ends with it.
 _BYTES_WEIGHT = 1e-5
 
@@ -143,20 +143,21 @@ class Lattices:
         of_word = np.repeat(np.arange(len(distinct), dtype=np.int32), sizes)
         at = np.arange(len(letters), dtype=np.int32)
         before, after, ids, weights = self._edges(letters, ends[of_word] - at, at + of_word)
-        order = np.argsort(after, kind="stable")
+        order = np.argsort(after, kind="stable").astype(np.int32)
         before, after, ids, weights = before[order], after[order], ids[order], weights[order]
 
         first_nodes = ends - sizes + np.arange(len(distinct), dtype=np.int32)
         place = after - np.repeat(first_nodes, sizes + 1)[after]
         total = np.zeros(len(letters) + len(distinct))
         total[first_nodes] = 1.0
-        by_place = np.argsort(place, kind="stable")
+        by_place = np.argsort(place, kind="stable").astype(np.int32)
         cuts = np.searchsorted(place[by_place], np.arange(1, sizes.max() + 2))
         for a, b in zip(cuts, cuts[1:], strict=False):  # forward filtering: one letter further in every word
             edges = by_place[a:b]
             weights[edges] *= total[before[edges]]
             heads = np.flatnonzero(np.diff(after[edges], prepend=-1))
             total[after[edges[heads]]] = np.add.reduceat(weights[edges], heads)
+        del order, place, by_place, of_word, at
 
         lows = np.searchsorted(after, np.arange(len(total) + 1))
         ranks = np.cumsum(np.diff(lows) > 0) - 1  # an edge's share is added to the number of nodes before its own
@@ -215,7 +216,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
         lattices = _lattices(shared.value)
         at = len(docs_names)
         for batch in batches:
-            for part, _, _ in textarrays.chunks(batch, text, _CHUNK):
+            for part, _, _ in textarrays.chunks(batch, text):
                 texts = part.column(text)
                 ids, bounds = lattices.encode(texts.to_pylist(), part.column(at).to_numpy())
                 pieces = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32), mask=np.append(texts.is_null().to_numpy(zero_copy_only=False), False)), pa.array(ids))
@@ -244,6 +245,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, into: str = "decoded") ->
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contents = pa.array(shared.value.contents, pa.binary())
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, _texts(batch.column("pieces"), contents)], [*batch.schema.names, into])
+            for first in range(0, len(batch), _DECODED_ROWS):
+                part = batch.slice(first, _DECODED_ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, _texts(part.column("pieces"), contents)], [*part.schema.names, into])
 
     return encoded.mapInArrow(join, T.StructType([*encoded.schema.fields, T.StructField(into, T.StringType())]))
