@@ -188,16 +188,18 @@ class Deliveries:
             self._broadcast = self._current_files.count() <= BROADCAST_MAX_FILES
         return self._current_files
 
+    def scan(self, feed: str) -> DataFrame:
+        """Raw rows of the feed within the id range of the known files."""
+        rows = self.tables.feed(feed)
+        return rows if self._only is None else rows.where(self._only)
+
     def current_rows(self, feed: Feed | str) -> DataFrame:
         """Raw rows of the feed's current deliveries, tagged with delivery_id and delivery_month."""
         name = feed if isinstance(feed, str) else feed.name
         files = self.current_files().select("file_id", "delivery_id", "delivery_month")
         if self._broadcast:
             files = F.broadcast(files)
-        rows = self.tables.feed(name)
-        if self._only is not None:
-            rows = rows.where(self._only)
-        return rows.join(files, "file_id")
+        return self.scan(name).join(files, "file_id")
 
     def silver(self, feed: Feed | str, keep: Iterable[str] = ()) -> DataFrame:
         """Silver rows of the feed's current deliveries (the normaliser output)."""

@@ -35,7 +35,7 @@ def delivery_contributions(deliveries: Deliveries) -> DataFrame:
     """Lines and exact payout per loaded delivery, app and merchant currency."""
     loaded = deliveries.outcomes().where(F.col("status") == "loaded").select("delivery_id")
     files = deliveries.files().select("file_id", "delivery_id").join(loaded, "delivery_id", "left_semi")
-    rows = deliveries.tables.feed(FEED).join(files, "file_id")
+    rows = deliveries.scan(FEED).join(files, "file_id")
     return rows.groupBy("delivery_id", F.col("package_name").alias("app_id"), "merchant_currency").agg(
         F.count(F.lit(1)).alias("lines"),
         sum_money(parse_amount("merchant_amount")).alias("payout"),
@@ -72,6 +72,7 @@ def start_payout_totals(spark: SparkSession, tables_dir: str, source_dir: str, s
             return
         arrivals.append(earnings)
         deliveries = Deliveries(tables, [FEED], arrivals.of_months(earnings))
+        deliveries.materialize()  # both the contributions and the log read the outcomes
         (
             delivery_contributions(deliveries).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

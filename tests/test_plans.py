@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from storelens.operators.deliveries import Deliveries
 from storelens.plans import model_queries, report_queries
+from storelens.sources.tables import ReportTables
+from storelens.streaming.payouts import delivery_contributions
 
 
 def plan_of(df) -> str:
@@ -48,3 +51,12 @@ def test_a_normaliser_reads_its_own_feed_only(spark, small_dir):
     for feed in FEEDS:
         files = getattr(model_queries, f"normalize_{feed}")(spark, small_dir).inputFiles()
         assert {f.rsplit("/", 1)[-1].split(".")[0] for f in files if "/raw_" in f} == {f"raw_{feed}"}
+
+
+def test_payout_contributions_scan_only_known_files(spark, small_dir):
+    tables = ReportTables(spark, small_dir)
+    known = tables.report_files().where("feed = 'google_earnings'").orderBy("file_id").limit(2)
+    deliveries = Deliveries(tables, ["google_earnings"], known)
+    deliveries.materialize()
+    plan = plan_of(delivery_contributions(deliveries))
+    assert "GreaterThanOrEqual(file_id," in plan and "LessThanOrEqual(file_id," in plan
