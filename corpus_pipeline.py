@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group that shares 85 % of its five-word shingles."""
-    return near_copies.drop_near_copies(docs)
+    """Keep the document with the smallest id of every group that shares 80 % of its five-word shingles."""
+    return near_copies.drop_near_copies(docs, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

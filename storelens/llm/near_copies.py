@@ -15,6 +15,8 @@ Pairs that pass are confirmed on their full sets. Components then come from alte
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from math import ceil, exp, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,45 @@ from storelens.llm import textarrays
 from storelens.llm.staging import stored
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 40, 8  # misses a pair of similarity 0.85 with a chance of 3 in a million
-#: A pair of similarity 0.85 agrees in 296 of the 320 bits on average; fewer than this many has a chance below 1 in 100,000.
-LEAST_AGREEING_BITS = 274
+#: Minima of a document at most, unless a low limit needs more bands of a single row.
+MOST_MINIMA = 400
+
+
+@dataclass(frozen=True)
+class Signature:
+    """Bands of ``rows`` minima each, and how many of all the minima's bits may differ in a pair that is compared."""
+
+    bands: int
+    rows: int
+    differing: int
+
+    @property
+    def minima(self) -> int:
+        return self.bands * self.rows
+
+    @property
+    def words(self) -> int:
+        """64-bit words that hold one bit of every minimum."""
+        return ceil(self.minima / 64)
+
+
+def signature(percent: int) -> Signature:
+    """The signature for a limit: a pair right at it shares no band with a chance of 3 in a million at most, and differs in
+    more bits than allowed with a chance below 1 in 100,000. More rows to a band bring fewer unlike documents together.
+    """
+    similarity = min(max(percent, 1), 99) / 100  # equal sets are one class and need no bands
+
+    def bands(rows: int) -> int:
+        return ceil(log(3e-6) / log1p(-(similarity**rows)))
+
+    rows = max((r for r in range(1, 33) if r * bands(r) <= MOST_MINIMA), default=1)
+    minima, apart = bands(rows) * rows, (1 - similarity) / 2
+    differing, beyond = -1, 1.0
+    while beyond >= 1e-5:
+        differing += 1
+        ways = lgamma(minima + 1) - lgamma(differing + 1) - lgamma(minima - differing + 1)
+        beyond -= exp(ways + differing * log(apart) + (minima - differing) * log(1 - apart))
+    return Signature(bands(rows), rows, differing)
 
 
 def _sets(content: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -41,11 +79,11 @@ def _sets(content: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return rows
 
 
-def _minima(rows: list[np.ndarray]) -> np.ndarray:
-    """For each row that isn't empty, the minimum of every universal hash function."""
+def _minima(rows: list[np.ndarray], count: int) -> np.ndarray:
+    """For each row that isn't empty, the minimum of each of ``count`` universal hash functions."""
     random = np.random.default_rng(11)
-    factors = random.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    terms = random.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32)
+    factors = random.integers(0, 2**31, count, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    terms = random.integers(0, 2**32, count, dtype=np.uint32)
     lengths = np.array([len(r) for r in rows])
     starts = np.cumsum(lengths) - lengths
     values = (np.concatenate(rows) >> np.uint64(32)).astype(np.uint32)
@@ -62,24 +100,29 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), pa.array(values.ravel().view(np.int64)))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(form: Signature):
     """Size, two checksums, signature bits and band hashes of every document's set."""
-    for batch in batches:
-        for part, content, offsets in textarrays.chunks(batch):
-            rows = _sets(content, offsets)
-            full = [i for i, row in enumerate(rows) if len(row)]
-            minima = _minima([rows[i] for i in full]) if full else np.zeros((0, BANDS * BAND_ROWS), np.uint32)
-            keys = np.zeros((len(full), BANDS), np.uint64)
-            for k in range(BAND_ROWS):
-                keys = textarrays.mix(keys + minima[:, k::BAND_ROWS] + np.arange(BANDS, dtype=np.uint64))
-            bits = np.packbits(textarrays.mix(minima.astype(np.uint64)) & np.uint64(1) != 0, axis=1).view(np.uint64)
-            bands, signs = np.zeros((len(rows), BANDS), np.uint64), np.zeros((len(rows), BANDS * BAND_ROWS // 64), np.uint64)
-            bands[full], signs[full] = keys, bits
-            sums = np.array([[row.sum(dtype=np.uint64), textarrays.mix(row).sum(dtype=np.uint64)] for row in rows]).reshape(-1, 2).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(r) for r in rows], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), _lists(signs), _lists(bands)],
-                ["doc_id", "n_shingles", "sum_a", "sum_b", "bits", "bands"],
-            )
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, content, offsets in textarrays.chunks(batch):
+                rows = _sets(content, offsets)
+                full = [i for i, row in enumerate(rows) if len(row)]
+                minima = _minima([rows[i] for i in full], form.minima) if full else np.zeros((0, form.minima), np.uint32)
+                keys = np.zeros((len(full), form.bands), np.uint64)
+                for k in range(form.rows):
+                    keys = textarrays.mix(keys + minima[:, k :: form.rows] + np.arange(form.bands, dtype=np.uint64))
+                odd = np.zeros((len(full), 64 * form.words), bool)
+                odd[:, : form.minima] = textarrays.mix(minima.astype(np.uint64)) & np.uint64(1) != 0
+                bands, signs = np.zeros((len(rows), form.bands), np.uint64), np.zeros((len(rows), form.words), np.uint64)
+                bands[full], signs[full] = keys, np.packbits(odd, axis=1).view(np.uint64)
+                sums = np.array([[row.sum(dtype=np.uint64), textarrays.mix(row).sum(dtype=np.uint64)] for row in rows]).reshape(-1, 2).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(r) for r in rows], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), _lists(signs), _lists(bands)],
+                    ["doc_id", "n_shingles", "sum_a", "sum_b", "bits", "bands"],
+                )
+
+    return sketch
 
 
 def _set_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +182,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _may_link(a: str, b: str, common: Column, percent: int) -> Column:
     """Whether two signatures, and the most that the two sets can have in common, leave room for a link."""
-    differing = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(BANDS * BAND_ROWS // 64)), F.lit(0))
-    return (differing <= BANDS * BAND_ROWS - LEAST_AGREEING_BITS) & _similar(common, F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
+    form = signature(percent)
+    differing = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(form.words)), F.lit(0))
+    return (differing <= form.differing) & _similar(common, F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
 
 
 def group_near_copies(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -150,7 +194,7 @@ def group_near_copies(docs: DataFrame, percent: int = 85, key: str = "doc_id", t
     smallest key, which is the one that is kept. Documents without words are linked with nothing and kept. Rows that
     share a key count as versions of one document. Rows with a NULL key are kept and have no component.
     """
-    sketches = stored(docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, bits array<bigint>, bands array<bigint>"), "sketches")
+    sketches = stored(docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(_sketch(signature(percent)), "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, bits array<bigint>, bands array<bigint>"), "sketches")
     same_set = ["n_shingles", "sum_a", "sum_b"]
     classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("node"))
     firsts = sketches.join(classes.select(*same_set, F.col("node").alias("doc_id")), [*same_set, "doc_id"]).dropDuplicates(["doc_id"])

@@ -37,3 +37,10 @@ def test_stages_take_effect(spark, data_root, tmp_path):
 def test_stages_take_an_empty_table(spark, small_dir, stage):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("false")
     assert stage(spark, docs, small_dir).count() == 0
+
+
+def test_near_copies_go_from_four_fifths_on(spark, small_dir):
+    words = [f"w{i}" for i in range(100)]
+    edited = [f"x{i}" if i in (20, 50) else w for i, w in enumerate(words)]  # 86 of 106 shingles in common: 81 %
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id bigint, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, small_dir).collect()] == [1]

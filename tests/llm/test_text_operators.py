@@ -51,6 +51,29 @@ def test_near_copies_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_signatures_fit_the_limit():
+    assert near_copies.signature(85) == near_copies.Signature(bands=40, rows=8, differing=46)
+    for percent in (1, 30, 50, 80, 95, 100):
+        form, similarity = near_copies.signature(percent), min(percent, 99) / 100
+        assert (1 - similarity**form.rows) ** form.bands <= 3e-6
+        assert form.differing > form.minima * (1 - similarity) / 2
+
+
+def test_near_copies_at_a_lower_limit(spark):
+    texts = []
+    for k in range(0, 400, 2):  # pairs that share 80 % to 85 %: 4 or 5 changed words far apart, each in five of 236 shingles
+        base = words(1000 + k, 240)
+        copy = list(base)
+        for n in range(4 + k % 4 // 2):
+            copy[20 + 40 * n] = f"x{n}"
+        one, other = shingle_set(" ".join(base)), shingle_set(" ".join(copy))
+        assert 80 <= 100 * len(one & other) / len(one | other) < 85
+        texts += [" ".join(base), " ".join(copy)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    assert sorted(r.doc_id for r in near_copies.drop_near_copies(docs, percent=80).collect()) == list(range(0, 400, 2))
+    assert near_copies.drop_near_copies(docs).count() == 400
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 40)] + [(50, 51)], "node bigint, partner bigint")
     found = {r.node: r.component for r in near_copies.connected_components(links).collect()}
