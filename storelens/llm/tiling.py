@@ -1,9 +1,9 @@
 """Benchmark leaks by greedy string tiling: how much of a test item a document covers, in whatever order.
 
 Words of documents and items (letters and digits, in any case) are hashed, and runs of ``width`` words that both hold are
-the seeds. Seeds next to each other on one diagonal form a match. The longest match is marked, then the longest of what
-is left unmarked in both texts, until no match of ``width`` words remains. The marked share of the item's words is its
-coverage, so a passage whose sentences were put in another order still counts in full.
+the seeds. They tell which documents may hold which items, and where. There, matches of ``LEAST_MATCH`` words or more are
+tiled: the longest is marked, then the longest of what is left unmarked in both texts, until none remains. The marked share
+of the item's words is its coverage, so a passage counts in full if its sentences, even short ones, were put in another order.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.Stru
 #: Benchmark text that is sent to the executors at once; a larger benchmark takes several passes.
 BLOCK_BYTES = 32 << 20
 
+#: Words of the shortest match that counts once seeds have shown where to look.
+LEAST_MATCH = 2
+
 _PREFIX_BITS = 20
 
 
@@ -39,6 +42,7 @@ class SeedIndex:
     sizes: np.ndarray  # words of each item
     ids: np.ndarray
     prefixes: np.ndarray  # which leading bits any seed has: rules out most words of a text at once
+    short: list[tuple[np.ndarray, np.ndarray]]  # the sorted runs of ``LEAST_MATCH`` words of each item, and their places
 
 
 def build_index(rows: pa.RecordBatch, width: int) -> SeedIndex:
@@ -49,7 +53,19 @@ def build_index(rows: pa.RecordBatch, width: int) -> SeedIndex:
     order = np.argsort(seeds, kind="stable")
     prefixes = np.zeros(1 << _PREFIX_BITS, bool)
     prefixes[seeds >> np.uint64(64 - _PREFIX_BITS)] = True
-    return SeedIndex(width, seeds[order], items[order], (places - bounds[items])[order], np.diff(bounds), rows.column(0).to_numpy(zero_copy_only=False), prefixes)
+    short = []
+    for a, b in zip(bounds, bounds[1:], strict=False):
+        runs, at = textarrays.shingles(hashes[a:b], np.array([0, b - a]), LEAST_MATCH)
+        by_run = np.argsort(runs, kind="stable")
+        short.append((runs[by_run], at[by_run]))
+    return SeedIndex(width, seeds[order], items[order], (places - bounds[items])[order], np.diff(bounds), rows.column(0).to_numpy(zero_copy_only=False), prefixes, short)
+
+
+def _occurrences(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every place of each wanted value in sorted keys: the position among the wanted, and that among the keys."""
+    low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
+    counts = high - low
+    return np.repeat(np.arange(len(wanted)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - low, counts)
 
 
 def _words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -92,29 +108,43 @@ def covered_words(here: np.ndarray, there: np.ndarray, width: int, size: int) ->
     return int(marked_there.sum())
 
 
+def _stretches(places: np.ndarray, reach: int, start: int, end: int) -> np.ndarray:
+    """All positions from ``start`` to before ``end`` that are at most ``reach`` from one of the ascending places."""
+    low, high = np.maximum(places - reach, start), np.minimum(places + reach + 1, end)
+    low[1:] = np.maximum(low[1:], high[:-1])
+    sizes = high - low
+    return np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+
+
 def _leaks(index: SeedIndex, hashes: np.ndarray, bounds: np.ndarray, coverage: float) -> dict[int, list[dict]]:
     """By row: the items covered far enough."""
     seeds, places = textarrays.shingles(hashes, bounds, index.width)
     likely = index.prefixes[seeds >> np.uint64(64 - _PREFIX_BITS)]
     seeds, places = seeds[likely], places[likely]
-    low, high = np.searchsorted(index.seeds, seeds, "left"), np.searchsorted(index.seeds, seeds, "right")
-    counts = high - low
-    places = np.repeat(places, counts)
-    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
+    of, at = _occurrences(index.seeds, seeds)
+    if not len(at):
+        return {}
+    places = places[of]
     rows, items = np.searchsorted(bounds, places, "right") - 1, index.items[at]
     order = np.lexsort((items, rows))
     rows, items, places, at = rows[order], items[order], places[order], at[order]
+    runs = textarrays.shingles(hashes, np.array([0, len(hashes)]), LEAST_MATCH)[0]
     found: dict[int, list[dict]] = {}
     cuts = np.flatnonzero(np.diff(rows) | np.diff(items)) + 1
-    for group in np.split(np.arange(len(rows)), cuts) if len(rows) else []:
-        row, item = int(rows[group[0]]), int(items[group[0]])
-        there = index.places[at[group]]
-        reach = np.zeros(index.sizes[item], bool)
-        for k in range(index.width):
+    for first, last in zip((0, *cuts), (*cuts, len(rows)), strict=True):
+        row, item = int(rows[first]), int(items[first])
+        size = int(index.sizes[item])
+        # A passage as long as the item that holds a seed lies within the item's length of it.
+        near = _stretches(places[first:last], size, int(bounds[row]), int(bounds[row + 1]) - LEAST_MATCH + 1)
+        keys, there = index.short[item]
+        of, at = _occurrences(keys, runs[near])
+        here, there = near[of], there[at]
+        reach = np.zeros(size, bool)
+        for k in range(LEAST_MATCH):
             reach[there + k] = True
-        if reach.mean() < coverage:  # tiling can't mark more than the seeds touch
+        if reach.mean() < coverage:  # tiling can't mark more than the matches touch
             continue
-        share = covered_words(places[group], there, index.width, int(index.sizes[item])) / int(index.sizes[item])
+        share = covered_words(here, there, LEAST_MATCH, size) / size
         if share >= coverage:
             found.setdefault(row, []).append({"item_id": int(index.ids[item]), "coverage": share})
     return found

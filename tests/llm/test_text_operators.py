@@ -91,6 +91,21 @@ def test_leaks_in_any_order_and_in_long_texts(spark):
         assert {k: [(x.item_id, x.coverage) for x in v] for k, v in found.items()} == {1: [(7, 1.0)], 2: [(7, 1.0)], 3: [], 4: [], 5: [], 6: []}
 
 
+def test_leaks_with_short_sentences_in_another_order(spark):
+    item, sizes = words(3, 60), [3, 4, 6, 3, 4, 7, 3, 4, 3, 8, 4, 3, 5, 3]
+    sentences = [item[sum(sizes[:k]) : sum(sizes[: k + 1])] for k in range(len(sizes))]
+    backwards = [w for sentence in reversed(sentences) for w in sentence]
+    scrambled = random.Random(1).sample(item, 60)
+    texts = {
+        1: words(4, 900) + backwards + words(5, 900),
+        2: words(6, 900) + item[13:20] + scrambled + words(7, 900),  # one passage, and all words in no order
+        3: words(8, 900) + item[13:20] + words(9, 900) + [w for sentence in sentences if len(sentence) < 5 for w in sentence[:2]],
+    }
+    docs = spark.createDataFrame([(k, " ".join(v)) for k, v in texts.items()], DOCS)
+    found = tiling.find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string"))
+    assert {r.doc_id: [(x.item_id, x.coverage) for x in r.leaks] for r in found.collect()} == {1: [(7, 1.0)], 2: [], 3: []}
+
+
 def _der(tag: int, content: bytes) -> bytes:
     size = bytes([len(content)]) if len(content) < 128 else bytes([0x82]) + len(content).to_bytes(2, "big")
     return bytes([tag]) + size + content
