@@ -5,7 +5,8 @@ Three kinds come from patterns alone: ``assign`` (a value given to a password, s
 is decoded and its structure read before anything is reported:
 
 * ``key``: a private key. DER keys must nest exactly: the outer length, the version number and every inner length have
-  to agree. OpenSSH keys must hold their length-prefixed fields.
+  to agree. OpenSSH keys must hold their length-prefixed fields. Their base64 may go over several lines, also indented
+  ones, and over line breaks written as a backslash and a letter, as inside JSON strings.
 * ``jwt``: a signed token. Its header must be a JSON object that names an algorithm, and its payload a JSON object.
 
 Every text is searched whole. A NULL or empty text holds no secrets.
@@ -37,9 +38,12 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 # An encoding's fixed first bytes give a literal start, so prose is skipped at the speed of a substring search.
-_DER_BASE64 = re.compile(r"M[A-P][A-Za-z0-9+/]{14,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_DER_BASE64 = re.compile(r"M[A-P][A-Za-z0-9+/]{14,}")
 _DER_HEX = re.compile(r"30[0-9A-Fa-f]{30,}")
-_OPENSSH = re.compile(r"b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]{20,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_OPENSSH = re.compile(r"b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]{20,}")
+# A line break between base64 lines: real or escaped, with blanks around it.
+_BREAK = re.compile(r"[ \t]*+(?:\r?\n|(?:\\++r)?\\++n)[ \t]*+")
+_BASE64_LINES = re.compile(rf"[A-Za-z0-9+/]++(?:{_BREAK.pattern}[A-Za-z0-9+/]++)*+={{0,2}}")
 _JWT = re.compile(r"(e[yw][A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
 
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -133,21 +137,38 @@ def _json_object(text: str) -> dict | None:
 def _base64_end(text: str, start: int, end: int, size: int) -> int:
     """Where the characters that encode ``size`` bytes end, line breaks between them included."""
     left = -(-size // 3) * 4
-    for at in range(start, end):
-        left -= text[at] not in "\r\n"
-        if not left:
-            return at + 1
-    return end
+    for gap in _BREAK.finditer(text, start, end):
+        if gap.start() - start >= left:
+            break
+        left -= gap.start() - start
+        start = gap.end()
+    return min(start + left, end)
+
+
+def _begins_run(text: str, at: int) -> bool:
+    """Whether no base64 character precedes a position; the letter of an escaped line break or tab isn't one."""
+    return not at or not re.match(r"[A-Za-z0-9+/]", text[at - 1]) or text[max(at - 2, 0) : at] in (r"\n", r"\r", r"\t")
+
+
+def _may_be_der_key(head: str) -> bool:
+    """Whether the first value inside the outermost one is a number or a sequence, as in every private key."""
+    data = _decode(head[:16])
+    begin = 2 + (data[1] & 0x7F if data[1] & 0x80 else 0)
+    return begin < len(data) and data[begin] in (_INTEGER, _SEQUENCE)
 
 
 def _encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
     for pattern, measure in ((_DER_BASE64, der_key_length), (_OPENSSH, openssh_key_length)):
-        for match in pattern.finditer(text):
-            if match.start() and re.match(r"[A-Za-z0-9+/]", text[match.start() - 1]):
-                continue  # the middle of a longer run
-            size = measure(_decode(re.sub(r"[\r\n]", "", match[0])))
+        done = 0
+        for head in pattern.finditer(text):
+            start = head.start()
+            if start < done or not _begins_run(text, start) or (measure is der_key_length and not _may_be_der_key(head[0])):
+                continue
+            lines = _BASE64_LINES.match(text, start)
+            size = measure(_decode(_BREAK.sub("", lines[0])))
             if size:
-                yield "key", match.start(), _base64_end(text, match.start(), match.end(), size)
+                done = _base64_end(text, start, lines.end(), size)
+                yield "key", start, done
     for match in _DER_HEX.finditer(text):
         size = der_key_length(bytes.fromhex(match[0][: len(match[0]) // 2 * 2]))
         if size:

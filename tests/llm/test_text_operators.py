@@ -130,6 +130,23 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.mask("x secret=abcdef0123456789abcdef0123 y", "#") == "x # y"
 
 
+def test_keys_over_indented_and_escaped_lines():
+    # Made-up bytes in the form of an RSA key and of an OpenSSH key.
+    der = _der(0x30, b"".join(_der(2, bytes([n]) * size) for n, size in enumerate((1, 64, 3, 64, 32, 32, 32, 32, 32))))
+    fields = [b"none", b"none", b"", None, b"\7" * 51, b"\5" * 136]
+    openssh = b"openssh-key-v1\0" + b"".join((1).to_bytes(4, "big") if f is None else len(f).to_bytes(4, "big") + f for f in fields)
+    for key in (der, openssh):
+        encoded = base64.b64encode(key).decode()
+        lines = [encoded[i : i + 64] for i in range(0, len(encoded), 64)]
+        for gap in ("\n", "\r\n", "\n    ", " \r\n\t", r"\n", r"\r\n", r"\\n"):
+            before, body = f"key: |{gap}-----BEGIN PRIVATE KEY-----{gap}", gap.join(lines)
+            text = f"{before}{body}{gap}-----END PRIVATE KEY-----{gap}more words"
+            assert secrets.secret_spans(text) == [("key", len(before), len(before) + len(body))], gap
+            assert secrets.secret_spans(f"{before}{body[:-8]}{gap}-----END") == []
+        assert secrets.secret_spans(f"MAINTENANCEANDMORE \n {encoded}") == [("key", 21, 21 + len(encoded))]
+        assert secrets.secret_spans(f"n{encoded}") == []
+
+
 def test_pieces_come_back_exactly_and_in_proportion(spark):
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["", None, " ", "  two  spaces ", "▁x▁ 漢字\n\n\U0001f600 ünï\t\r\n", "y" * 5000, "The cat sat."]
