@@ -53,3 +53,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         "y": (1, "linked"), "z": (0, "no_result"), "x": (0, "no_result"), "p": (None, "cyclic"), "q": (None, "cyclic"), "lost": (None, "no_call")}
     assert rows["y"].call_json == '{"arguments":{"a":1,"b":2},"id":"y","name":"add","result":{"ok":true,"sum":3}}'
     assert rows["z"].errors == ["a is not integer", "missing b", "unknown c"] and rows["x"].errors == ["unknown tool"] and rows["y"].errors == []
+
+
+def test_tool_call_ids_used_again(spark):
+    # A made-up chat.
+    def asks(turn, *calls):
+        return 1, turn, "assistant", json.dumps({"tool_calls": [{"name": "add", "arguments": {"a": a}, **more} for a, more in calls]})
+
+    def says(turn, content):
+        return 1, turn, "tool", json.dumps({"tool_call_id": "call_0", "content": content})
+
+    messages = [
+        says(0, "early"), asks(1, (1, {"id": "call_0"})), says(2, "one"), asks(3, (2, {"id": "call_0", "after": ["call_0"]}), (3, {})), says(4, "two"), says(5, "more"),
+        asks(6, (4, {"id": "call_0"})), asks(6, (4, {"id": "call_0"})), asks(6, (5, {"id": "call_0"})), says(5, "more"),
+    ]
+    found = tool_calls.link_tool_calls(spark.createDataFrame(messages, "conv_id bigint, turn bigint, role string, text string"), {"add": {"a": tool_calls.Argument("integer")}})
+    rows = [(r.turn, json.loads(r.call_json)["arguments"].get("a"), json.loads(r.call_json)["result"], r.level, r.status) for r in found.collect()]
+    assert sorted(rows, key=str) == [
+        (0, None, "early", None, "no_call"), (1, 1, "one", 0, "linked"), (3, 2, "two", 1, "linked"), (3, 3, None, 0, "no_id"), (5, 2, "more", 1, "further_result"),
+        (6, 4, None, 0, "no_result"), (6, 5, None, 0, "no_result"),
+    ]
