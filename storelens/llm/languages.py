@@ -100,19 +100,24 @@ def _train(features: np.ndarray, signs: np.ndarray, steps: int = 1500, penalty:
     return total[:-1], float(total[-1])
 
 
+def _sample(labelled: DataFrame, rows_per_language: int, seed: int) -> DataFrame:
+    """About so many of each language's distinct texts (text, lang), drawn by a hash, so that copies count once."""
+    counts = dict(labelled.groupBy("lang").agg(F.countDistinct(F.xxhash64("text"))).collect())
+    if not counts:
+        return labelled.limit(0)
+    share = F.create_map(*[F.lit(x) for name, n in sorted(counts.items()) for x in (name, min(1.0, rows_per_language / n))])
+    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    return labelled.where(draw < share[F.col("lang")]).distinct()
+
+
 def fit(docs: DataFrame, families: Mapping[str, tuple[str, ...]] = FAMILIES, text: str = "text", lang: str = "lang", rows_per_language: int = 600, seed: int = 0) -> LanguageModel | None:
     """Learn from documents with a language; None if there is no such text.
 
-    The machines learn from a random sample of about ``rows_per_language`` texts of each language: the bound on what
-    reaches the driver. A language with fewer texts gives them all.
+    The machines learn from a random sample of about ``rows_per_language`` distinct texts of each language: the bound on
+    what reaches the driver. A language with fewer texts gives them all.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = dict(labelled.groupBy("lang").count().collect())
-    if not counts:
-        return None
-    share = F.create_map(*[F.lit(x) for name, n in sorted(counts.items()) for x in (name, min(1.0, rows_per_language / n))])
-    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    sample = _frequencies(labelled.where(draw < share[F.col("lang")]), "lang").toArrow()
+    sample = _frequencies(_sample(labelled, rows_per_language, seed), "lang").toArrow()
     by_language: dict[str, list[np.ndarray]] = {}
     for name, row in zip(sample.column(0).to_pylist(), sample.column(1).to_pylist(), strict=True):
         by_language.setdefault(name, []).append(np.frombuffer(row, np.float32))

@@ -207,6 +207,11 @@ def test_held_out_languages_and_quality(spark, data_root):
     assert scored.agg(F.avg(((F.col("score") >= 0.3).cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.95
 
 
+def test_copies_count_once_in_the_language_sample(spark):
+    labelled = spark.range(3000).select(F.concat(F.lit("text "), F.greatest(F.col("id") - 2990, F.lit(0))).alias("text"), F.lit("en").alias("lang"))
+    assert languages._sample(labelled, 600, 0).count() == 10  # a text with 2,991 copies, and nine others
+
+
 def test_texts_without_letters_and_missing_models(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "ok")], DOCS)
     for model in (None, languages.fit(docs.withColumn("lang", F.lit("en")))):
