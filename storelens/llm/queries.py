@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import hosts, interpolation, languages, near_copies, neighbours, pieces, quality, secrets, tiling
+from storelens.llm import hosts, interpolation, languages, near_copies, neighbours, passages, pieces, quality, secrets, tiling
 
 URL_RULES = (
     hosts.Rule("allow", "org"),
@@ -108,3 +108,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one: query_id, rank, vec_id, score (Euclidean distance)."""
     vectors = _read(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
+    found = passages.remove_repeated_passages(_read(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
