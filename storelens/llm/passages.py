@@ -35,33 +35,40 @@ CROWD = 20_000
 COPIED_TEXTS = 1_000_000
 #: Bytes of text whose suffixes are sorted at once, unless one anchor has more.
 SORTED_BYTES = 1 << 22
+#: Bytes of text searched for anchors at once: few enough for a processor's cache.
+CACHED_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15 | 5
+_LETTERS = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 _FILTERED = (1 << 40) - 1  # anchors are counted by so many bits, which is enough to rule most of them out
 
 
-def _rolling(content: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of the ``width`` bytes from every position on, from those of the powers of two that add up to it."""
-    part, span = textarrays.mix(content.astype(np.uint64) + np.uint64(1)), 1
-    whole, done = None, 0
+def _rolling(content: np.ndarray, *widths: int) -> list[np.ndarray]:
+    """For every width a 64-bit hash of so many bytes from every position on, made of those of the powers of two in it."""
+    part, span = _LETTERS[content], 1
+    found: dict[int, tuple[np.ndarray, int]] = {}
     while True:
-        if width & span:
-            if whole is None:
-                whole = part
-            else:
-                count = max(0, len(whole) - span)
-                whole = whole[:count] * np.uint64(pow(_BASE, span, 1 << 64)) + part[done : done + count]
-            done += span
-        if done == width:
-            return textarrays.mix(whole)
-        part = part[:-span] * np.uint64(pow(_BASE, span, 1 << 64)) + part[span:] if len(part) > span else part[:0]
+        for width in widths:
+            if width & span:
+                whole, done = found.get(width, (part, 0))
+                if done:
+                    count = max(0, len(whole) - span)
+                    whole = whole[:count] * np.uint64(pow(_BASE, span, 1 << 64))
+                    whole += part[done : done + count]
+                found[width] = whole, done + span
+        if 2 * span > max(widths):
+            return [found[width][0] for width in widths]
+        later = part[span:]
+        part = part[: len(later)] * np.uint64(pow(_BASE, span, 1 << 64))
+        part += later
         span *= 2
 
 
-def _stretches(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _stretches(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Stretches of strings with one anchor: row, anchor hash, and the first position of the first and last string."""
-    hashes = _rolling(content, ANCHOR)
-    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+    least = hashes * np.uint64(0x94D049BB133111EB)
+    least &= np.uint64(0xFFFFFFFF00000000)
+    least |= np.arange(len(hashes), dtype=np.uint64)
     choices, span = WIDTH - ANCHOR + 1, 1
     while span < choices:
         step = min(span, choices - span)
@@ -75,13 +82,13 @@ def _stretches(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     firsts = np.flatnonzero(new)
     lasts = np.append(firsts[1:], len(starts))[: len(firsts)] - 1
     rows = np.searchsorted(offsets, starts[firsts], "right") - 1
-    return rows, hashes[anchors[firsts]], starts[firsts], starts[lasts]
+    return rows, textarrays.mix(hashes[anchors[firsts]]), starts[firsts], starts[lasts]
 
 
 def _each_chunk(made: Callable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, content, offsets in textarrays.chunks(batch):
+            for part, content, offsets in textarrays.chunks(batch, size=CACHED_BYTES):
                 if len(content) >= WIDTH:
                     yield from made(part, content, offsets)
 
@@ -90,7 +97,7 @@ def _each_chunk(made: Callable) -> Callable:
 
 def _anchors(part: pa.RecordBatch, content: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The anchors of every row, each once."""
-    rows, hashes, _, _ = _stretches(content, offsets)
+    rows, hashes, _, _ = _stretches(_rolling(content, ANCHOR)[0], offsets)
     once = np.unique(hashes + textarrays.mix(rows.astype(np.uint64)), return_index=True)[1]
     yield pa.RecordBatch.from_arrays([pa.array((hashes[once] & np.uint64(_FILTERED)).view(np.int64))], ["anchor"])
 
@@ -112,11 +119,12 @@ def _recurring_text(recurring: KeyFilter, crowded: KeyFilter) -> Callable:
     """Text around recurring anchors, once for each row that holds it, with all places where it starts there."""
 
     def made(part: pa.RecordBatch, content: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        rows, hashes, firsts, lasts = _stretches(content, offsets)
+        anchors, strings = _rolling(content, ANCHOR, WIDTH)
+        rows, hashes, firsts, lasts = _stretches(anchors, offsets)
         narrow = hashes & np.uint64(_FILTERED)
         kept = np.flatnonzero(recurring.may_hold(narrow) & ~crowded.may_hold(narrow))
         rows, hashes, firsts, lasts = rows[kept], hashes[kept], firsts[kept], lasts[kept]
-        strings = _rolling(content, WIDTH)  # the first and the last string cover the whole stretch
+        # The first and the last string cover the whole stretch.
         same = textarrays.mix(strings[firsts] + textarrays.mix(strings[lasts] + textarrays.mix((rows * WIDTH + lasts - firsts).astype(np.uint64))))
         once, starts = _grouped(same, firsts - offsets[rows])
         text, bounds = _gathered(content, firsts[once], lasts[once] - firsts[once] + WIDTH)
@@ -131,11 +139,13 @@ def _crowded_strings(crowded: KeyFilter) -> Callable:
     """Two hashes of every string with a crowded anchor, once for each row that holds it."""
 
     def made(part: pa.RecordBatch, content: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        rows, hashes, firsts, lasts = _stretches(content, offsets)
+        rows, hashes, firsts, lasts = _stretches(_rolling(content, ANCHOR)[0], offsets)
         kept = np.flatnonzero(crowded.may_hold(hashes & np.uint64(_FILTERED)))
         counts = lasts[kept] - firsts[kept] + 1
         places = np.repeat(firsts[kept] - np.append(0, np.cumsum(counts))[:-1], counts) + np.arange(counts.sum())
-        rows, hashes, strings = np.repeat(rows[kept], counts), np.repeat(hashes[kept], counts), _rolling(content, WIDTH)[places]
+        if not len(places):
+            return
+        rows, hashes, strings = np.repeat(rows[kept], counts), np.repeat(hashes[kept], counts), _rolling(content, WIDTH)[0][places]
         once, starts = _grouped(textarrays.mix(strings + textarrays.mix(rows.astype(np.uint64))), places - offsets[rows])
         keys = part.select(["doc_id", "version"]).take(pa.array(rows[once]))
         yield pa.RecordBatch.from_arrays([pa.array(hashes[once].view(np.int64)), pa.array(strings[once].view(np.int64)), *keys.columns, starts], ["anchor", "string", "doc_id", "version", "starts"])

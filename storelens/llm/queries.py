@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import hosts, interpolation, languages, near_copies, neighbours, passages, pieces, quality, secrets, tiling
+from storelens.llm import hard_negatives, hosts, interpolation, languages, near_copies, neighbours, passages, pieces, quality, secrets, tiling
 
 URL_RULES = (
     hosts.Rule("allow", "org"),
@@ -115,3 +115,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = passages.remove_repeated_passages(_read(spark, folder, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector: anchor_id, positive_id, rank, negative_id and both scores.
+
+    Every seventh row gets the label after its own first, so that near vectors of another label exist.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _read(spark, folder, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
