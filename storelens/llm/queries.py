@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import hard_negatives, hosts, interpolation, languages, near_copies, neighbours, passages, pieces, quality, secrets, tiling
+from storelens.llm import collocations, hard_negatives, hosts, interpolation, languages, near_copies, neighbours, passages, pieces, quality, secrets, tiling
 
 URL_RULES = (
     hosts.Rule("allow", "org"),
@@ -125,3 +125,9 @@ def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = _read(spark, folder, "embeddings").withColumn("label", label)
     return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in the documents: lang, rank, phrase, a, l, r, n, score."""
+    found = collocations.mine_phrases(_read(spark, folder, "documents"))
+    return found.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
