@@ -25,8 +25,8 @@ from storelens.llm.staging import KeyFilter, stored
 PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 SEPARATORS = PIECE_ENDS | np.isin(np.arange(256), list(b" \t"))
 UNKNOWN = "und"
-#: Occurrences that a task joins at once.
-SLICE = 1 << 21
+#: Occurrences that a task counts at once, and those that it joins: the former are the more, as counts then are fewer.
+COUNTED, JOINED = 1 << 21, 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,24 +65,26 @@ def _word_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(np.diff(bounds)), _lists(_gaps(places, bounds), bounds), _lists(hashes, bounds)], ["lang", "words", "gaps", "phrases"])
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of a relation's rows: the occurrences before each row, their places and their phrases."""
+def _flat(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a column of bytes, without copying them, and how many come before each row."""
+    width = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, width)[column.offset : column.offset + len(column) + 1].astype(np.int64) // np.dtype(kind).itemsize
+    return bounds - bounds[0], np.frombuffer(data, kind, bounds[-1])[bounds[0] :] if bounds[-1] else np.zeros(0, kind)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of a relation's rows with about ``size`` occurrences: those before each row, their places and their phrases."""
     for batch in batches:
-        texts = batch.column("phrases").cast(pa.large_binary())
-        gaps = batch.column("gaps").cast(pa.large_binary())
-        if not len(texts) or not texts.nbytes:
-            continue
-        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] // 8
-        if bounds[-1] == bounds[0]:
+        if not batch.num_rows:
             continue
-        phrases = np.frombuffer(texts.buffers()[2], np.uint64, bounds[-1])
-        skipped = np.frombuffer(gaps.buffers()[2], np.int32, np.frombuffer(gaps.buffers()[1], np.int64)[gaps.offset + len(gaps)] // 4)
-        ahead = len(skipped) - len(phrases)
+        bounds, phrases = _flat(batch.column("phrases"), np.uint64)
+        gaps = _flat(batch.column("gaps"), np.int32)[1]
         first = 0
-        while first < len(texts):
-            last = min(len(texts), max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE, "right")) - 1))
+        while first < batch.num_rows and len(phrases):
+            last = min(batch.num_rows, max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1))
             rows = bounds[first : last + 1]
-            yield rows - rows[0], np.cumsum(skipped[rows[0] + ahead : rows[-1] + ahead], dtype=np.int64), phrases[rows[0] : rows[-1]]
+            yield rows - rows[0], np.cumsum(gaps[rows[0] : rows[-1]], dtype=np.int64), phrases[rows[0] : rows[-1]]
             first = last
 
 
@@ -101,7 +103,7 @@ def _counted(phrases: np.ndarray) -> pa.RecordBatch:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, phrases in _slices(batches):
+    for _, _, phrases in _slices(batches, COUNTED):
         yield _counted(phrases)
 
 
@@ -111,7 +113,8 @@ def _over(relation: DataFrame, filters: tuple[KeyFilter, ...], made: Callable, s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shorter, *rest = shared.value
-        for part in _slices(batches):
+        size = COUNTED if not rest else JOINED
+        for part in _slices(batches, size):
             yield made(*_longer(*part, shorter), *rest)
 
     return relation.mapInArrow(run, schema)
