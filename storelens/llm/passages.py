@@ -30,7 +30,7 @@ from storelens.llm.suffixes import common_prefixes, suffix_array
 WIDTH = 50
 ANCHOR = 20
 #: Anchors in more documents than this are handled string by string.
-CROWD = 20_000
+CROWD = 5_000
 #: Texts that make up more than one in so many rows are told by checksum; there can't be more of them than this.
 COPIED_TEXTS = 1_000_000
 #: Bytes of text whose suffixes are sorted at once, unless one anchor has more.
