@@ -26,7 +26,7 @@ PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 SEPARATORS = PIECE_ENDS | np.isin(np.arange(256), list(b" \t"))
 UNKNOWN = "und"
 #: Occurrences that a task counts at once, and those that it joins: the former are the more, as counts then are fewer.
-COUNTED, JOINED = 1 << 21, 1 << 19
+COUNTED, JOINED = 1 << 20, 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,11 +44,11 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _gaps(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Distance of every place from the one before; the first of a row follows none."""
+    """Distance of every place from the one before, in a byte: only whether it is 1 matters. The first of a row follows none."""
     gaps = np.diff(places, prepend=-2)
     firsts = bounds[:-1][np.diff(bounds) > 0]
     gaps[firsts] = np.maximum(gaps[firsts], 2)
-    return gaps.astype(np.int32)
+    return np.minimum(gaps, 255).astype(np.uint8)
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -79,7 +79,7 @@ def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.n
         if not batch.num_rows:
             continue
         bounds, phrases = _flat(batch.column("phrases"), np.uint64)
-        gaps = _flat(batch.column("gaps"), np.int32)[1]
+        gaps = _flat(batch.column("gaps"), np.uint8)[1]
         first = 0
         while first < batch.num_rows and len(phrases):
             last = min(batch.num_rows, max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1))
