@@ -113,7 +113,7 @@ def _over(relation: DataFrame, filters: tuple[KeyFilter, ...], made: Callable, s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shorter, *rest = shared.value
-        size = COUNTED if not rest else JOINED
+        size = JOINED if made is _keep else COUNTED
         for part in _slices(batches, size):
             yield made(*_longer(*part, shorter), *rest)
 
