@@ -2,11 +2,14 @@
 
 A delivery month of a feed lives at
 ``{root}/raw/{domain}/{source_system}/{report_type}/report_month={month}/``
-as one or more CSV files with a header line. Every column is read as text
-and named by its header. Files are bound to the schema of the first file's
-header with ``enforceSchema=False``, so a second file whose header differs
-(another order, another name) makes the read fail instead of silently
-shifting columns.
+as one or more CSV files with a header line. Every column is read as text.
+Values may hold commas, quotes (doubled) and line breaks inside quotes, so a
+file is read by one task; stores deliver files that a task can hold.
+
+``read_files`` reads any number of files of a feed. Files are grouped by their
+header line and every variant is one scan, in which columns are named by the
+header. Lines with more or fewer fields than their file's header are set apart
+instead of shifting or losing values.
 
 ``read_delivery`` runs the two checks every load needs before anything is
 replaced: all required headers present (exact, case-sensitive; extras and
@@ -15,13 +18,24 @@ order do not matter) and at least one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from storelens.functions.headers import BOM, column_name
+from storelens.functions.headers import BOM, column_name, header_names
 from storelens.operators.feeds import FEEDS, Feed
 
+#: Values are kept exactly as delivered: no trimming, and only the empty field reads as NULL.
+CSV_OPTIONS = {
+    "header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+BROKEN_LINE = "_broken_line"
+
 
 class RejectedDelivery(ValueError):
     """A delivery that must not replace what is stored."""
@@ -51,11 +65,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """All CSV files under ``path`` as text columns named by the first file's header."""
     headers = spark.read.options(header=True, inferSchema=False, escape='"').csv(path).columns
     schema = StructType([StructField(h, StringType()) for h in headers])
-    # Values are kept exactly as delivered: no trimming, only the empty field reads as NULL.
-    # A quote within a quoted value is doubled.
-    df = spark.read.schema(schema).options(
-        header=True, enforceSchema=False, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv(path)
+    df = spark.read.schema(schema).options(enforceSchema=False, **CSV_OPTIONS).csv(path)
     return df.toDF(*[h[1:] if h.startswith(BOM) else h for h in headers])
 
 
@@ -69,18 +79,61 @@ def read_delivery(spark: SparkSession, raw_root: str, feed: Feed | str, report_m
 
 
 def read_deliveries(spark: SparkSession, raw_root: str, feed: Feed | str, report_months: list[str]) -> DataFrame:
-    """Checked raw rows of several delivery months of one feed, combined by column name.
+    """Checked raw rows of several delivery months of one feed, with snake-case column names and the delivery month.
 
-    Each month is read and checked on its own (its files bound to their own
-    header), so months delivered with different column orders combine
-    correctly; the first failing month raises.
+    All months take one scan for each header variant, so files may order their columns differently. Raises if a file
+    lacks a required header or a month has no rows. Broken lines are left out; ``read_files`` lists them.
+    """
+    f = FEEDS[feed] if isinstance(feed, str) else feed
+    heads = first_lines(spark, [f.raw_path(raw_root, m) for m in report_months]).withColumn("names", header_names("header_line")).collect() if report_months else []
+    for head in heads:
+        if not set(f.headers).issubset(head.names):
+            raise MissingColumns(f, head.names)
+    lines = read_files(spark, f, [(unquote(h.file_uri), h.header_line) for h in heads])
+    month = F.regexp_extract("file_uri", "report_month=([^/]+)/", 1).alias("delivery_month")
+    rows = lines.where(F.col("reason").isNull()).select(*f.raw_columns, month)
+    # A column's maximum is asked for too, as Spark can't look for broken lines alone.
+    found = {r.delivery_month for r in rows.groupBy("delivery_month").agg(F.max(f.raw_columns[0])).collect()}
+    for missing in sorted(set(report_months) - found):
+        raise EmptyDelivery(f"{f.name}: the delivery of {missing} holds no rows")
+    return rows
+
+
+def first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(file_uri, header_line) of every file that isn't empty."""
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_uri"), "value", F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+    return lines.where("block = 0").groupBy("file_uri").agg(F.min_by("value", "place").alias("header_line"))
+
+
+def _fields(line: Column) -> Column:
+    """Number of fields in a line: commas outside quotes, and one."""
+    return F.length(F.regexp_replace(F.regexp_replace(line, '"[^"]*"', ""), "[^,]", "")) + 1
+
+
+def read_files(spark: SparkSession, feed: Feed, files: Iterable[tuple[str, str]]) -> DataFrame:
+    """All lines of a feed's files, given as (path, header line).
+
+    Columns: ``file_uri``, the feed's snake-case columns (NULL where a file lacks the header), ``reason`` and ``line``.
+    The last two are NULL except for broken lines, whose reason is ``too few fields`` or ``too many fields``. Save the
+    result before picking out broken lines, which Spark can't do while it reads.
     """
-    parts = [read_delivery(spark, raw_root, feed, month) for month in report_months]
-    if not parts:
-        f = FEEDS[feed] if isinstance(feed, str) else feed
-        schema = ", ".join(f"{c} string" for c in f.raw_columns) + ", delivery_month string"
-        return spark.createDataFrame([], schema)
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part)
-    return combined
+    variants: dict[str, list[str]] = defaultdict(list)
+    for path, header_line in files:
+        variants[header_line].append(path)
+    named = spark.createDataFrame([(v,) for v in variants], "header_line string").select("header_line", header_names("header_line").alias("names"))
+    parts = []
+    for variant in named.collect():
+        columns = [f"c{i}" for i in range(len(variant.names))]
+        schema = StructType([StructField(c, StringType()) for c in [*columns, BROKEN_LINE]])
+        lines = spark.read.schema(schema).options(columnNameOfCorruptRecord=BROKEN_LINE, **CSV_OPTIONS).csv(variants[variant.header_line])
+        uri, line = F.col("_metadata.file_path").alias("file_uri"), F.col(BROKEN_LINE)
+        place = {name: column for name, column in reversed(list(zip(variant.names, columns, strict=True)))}
+        values = [(F.col(place[h]) if h in place else F.lit(None).cast("string")).alias(column_name(h)) for h in feed.headers]
+        reason = F.when(line.isNotNull(), F.when(_fields(line) < len(columns), "too few fields").otherwise("too many fields"))
+        parts.append(lines.select(uri, *values, reason.alias("reason"), line.alias("line")))
+    if not variants:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ("file_uri", *feed.raw_columns, "reason", "line")))
+    return reduce(DataFrame.unionByName, parts)
