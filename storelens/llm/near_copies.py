@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm import textarrays
-from storelens.llm.staging import stored
+from storelens.llm.staging import KeyFilter, stored
 
 SHINGLE_WORDS = 5
 #: Minima of a document at most, unless a low limit needs more bands of a single row.
@@ -96,12 +96,18 @@ def _minima(rows: list[np.ndarray], count: int) -> np.ndarray:
     return minima
 
 
+def _names(rows: list[np.ndarray]) -> np.ndarray:
+    """A name for every set, from its size and two checksums: equal sets have equal names, whatever document holds them."""
+    sums = np.array([[len(row), row.sum(dtype=np.uint64), textarrays.mix(row).sum(dtype=np.uint64)] for row in rows], np.uint64).reshape(-1, 3)
+    return textarrays.mix(textarrays.mix(textarrays.mix(sums[:, 0]) + sums[:, 1]) + sums[:, 2]).view(np.int64)
+
+
 def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), pa.array(values.ravel().view(np.int64)))
 
 
 def _sketch(form: Signature):
-    """Size, two checksums, signature bits and band hashes of every document's set."""
+    """Size, name, signature bits and band hashes of every document's set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,19 +122,24 @@ def _sketch(form: Signature):
                 odd[:, : form.minima] = textarrays.mix(minima.astype(np.uint64)) & np.uint64(1) != 0
                 bands, signs = np.zeros((len(rows), form.bands), np.uint64), np.zeros((len(rows), form.words), np.uint64)
                 bands[full], signs[full] = keys, np.packbits(odd, axis=1).view(np.uint64)
-                sums = np.array([[row.sum(dtype=np.uint64), textarrays.mix(row).sum(dtype=np.uint64)] for row in rows]).reshape(-1, 2).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(r) for r in rows], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), _lists(signs), _lists(bands)],
-                    ["doc_id", "n_shingles", "sum_a", "sum_b", "bits", "bands"],
+                    [part.column(0), part.column(1), pa.array([len(r) for r in rows], pa.int64()), pa.array(_names(rows)), _lists(signs), _lists(bands)],
+                    ["doc_id", "version", "n_shingles", "node", "bits", "bands"],
                 )
 
     return sketch
 
 
-def _set_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, content, offsets in textarrays.chunks(batch):
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([r.tobytes() for r in _sets(content, offsets)], pa.large_binary())], ["node", "shingles"])
+def _sets_of(wanted: KeyFilter):
+    """Names and sets of the documents in the filter; texts of all others go no further."""
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, content, offsets in textarrays.chunks(batch.filter(pa.array(wanted.may_hold(batch.column("version").to_numpy())))):
+                rows = _sets(content, offsets)
+                yield pa.RecordBatch.from_arrays([pa.array(_names(rows)), pa.array([r.tobytes() for r in rows], pa.large_binary())], ["node", "shingles"])
+
+    return make
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,28 +198,28 @@ def _may_link(a: str, b: str, common: Column, percent: int) -> Column:
     return (differing <= form.differing) & _similar(common, F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
 
 
-def group_near_copies(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its key as ``doc_id``, n_shingles (size of its set), component_id and kept.
-
-    Documents are linked when their sets' intersection is at least ``percent`` of the union. A component is named by its
-    smallest key, which is the one that is kept. Documents without words are linked with nothing and kept. Rows that
-    share a key count as versions of one document. Rows with a NULL key are kept and have no component.
-    """
-    sketches = stored(docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(_sketch(signature(percent)), "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, bits array<bigint>, bands array<bigint>"), "sketches")
-    same_set = ["n_shingles", "sum_a", "sum_b"]
-    classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("node"))
-    firsts = sketches.join(classes.select(*same_set, F.col("node").alias("doc_id")), [*same_set, "doc_id"]).dropDuplicates(["doc_id"])
-    members = firsts.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
+def _grouped(docs: DataFrame, percent: int, key: str, text: str) -> DataFrame:
+    """Near-copies by document and version, a hash of its key and text."""
+    texts = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.xxhash64(F.col(key).cast("bigint"), text).alias("version"), F.col(text).alias("text"))
+    sketches = stored(texts.mapInArrow(_sketch(signature(percent)), "doc_id bigint, version bigint, n_shingles bigint, node bigint, bits array<bigint>, bands array<bigint>"), "sketches")
+    classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.min_by("version", F.struct("doc_id", "version")).alias("version"))
+    firsts = sketches.join(classes.select("node", "version"), ["node", "version"]).dropDuplicates(["node"])
+    members = firsts.select("node", F.explode("bands").alias("band"))
     crowds = members.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
     crowded = stored(members.join(crowds, "band"), "buckets")
     ties = crowded.groupBy("node").agg(F.sum("crowd").alias("ties"))
     pivots = crowded.join(ties, "node").groupBy("band").agg(F.max(F.struct("ties", "node"))["node"].alias("pivot"))
 
-    texts = docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text"))
-    sets = stored(texts.join(ties.select("node"), "node", "left_semi").mapInArrow(_set_bytes, "node bigint, shingles binary"), "sets")
+    wanted = docs.sparkSession.sparkContext.broadcast(KeyFilter(stored(classes.join(ties, "node").select("version"), "candidates")))
+
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sets_of(wanted.value)(batches)
+
+    sets = texts.select("version", "text").mapInArrow(sets_of, "node bigint, shingles binary").dropDuplicates(["node"])
+    sets = stored(sets.join(ties.select("node"), "node", "left_semi"), "sets")
     holders = sets.mapInArrow(_shingle_rows, "node bigint, shingle bigint").groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     alone = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
-    traits = firsts.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "bits").join(ties.select("node"), "node").join(alone, "node", "left")
+    traits = firsts.select("node", F.col("n_shingles").alias("size"), "bits").join(ties.select("node"), "node").join(alone, "node", "left")
     traits = stored(traits.select("node", "size", "bits", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared")), "traits")
     met = stored(crowded.join(pivots, "band").select("node", "pivot").distinct().join(traits, "node"), "met")
 
@@ -237,15 +248,27 @@ def group_near_copies(docs: DataFrame, percent: int = 85, key: str = "doc_id", t
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
-    groups = classes.join(labels, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id"))
-    found = sketches.select("doc_id", *same_set).join(groups, same_set, "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+    groups = classes.join(labels, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    groups = groups.join(groups.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("node", "component_id")
+    found = sketches.select("doc_id", "version", "n_shingles", "node").join(groups, "node", "left")
+    component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
+    return found.select("doc_id", "version", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def group_near_copies(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: its key as ``doc_id``, n_shingles (size of its set), component_id and kept.
+
+    Documents are linked when their sets' intersection is at least ``percent`` of the union. A component is named by its
+    smallest key, which is the one that is kept. Documents without words are linked with nothing and kept. Rows that
+    share a key but not their text are judged each by its own text. Rows with a NULL key are kept and have no component.
+    """
+    return _grouped(docs, percent, key, text).drop("version")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without those that are near-copies of one with a smaller key; repeated rows stay once."""
-    dropped = group_near_copies(docs, percent, key, text).where("not kept").select(F.col("doc_id").alias(key)).distinct()
-    kept = docs.join(dropped, key, "left_anti")
+    version = F.xxhash64(F.col(key).cast("bigint"), text)
+    dropped = _grouped(docs, percent, key, text).where("not kept").select(F.col("version").alias("_version")).distinct()
+    kept = docs.join(dropped, version == F.col("_version"), "left_anti")
     turn = F.row_number().over(Window.partitionBy(key, F.xxhash64(text)).orderBy(F.lit(1)))
     return kept.withColumn("_turn", turn).where("_turn = 1").drop("_turn")
