@@ -68,27 +68,28 @@ def letter_bins(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _frequencies(docs: DataFrame, label: str) -> DataFrame:
-    """Label and bin frequencies of every text that has a letter."""
+    """Label of every text that has a letter, with the bins that occur in it and their shares."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, content, offsets in textarrays.chunks(batch):
                 bins, bounds = letter_bins(content, offsets)
-                rows = [(np.bincount(bins[a:b], minlength=BINS) / max(1, b - a)).astype(np.float32) for a, b in zip(bounds, bounds[1:], strict=False)]
-                full = [i for i, row in enumerate(rows) if row.any()]
-                yield pa.RecordBatch.from_arrays([part.column(1).take(pa.array(full, pa.int64())), pa.array([rows[i].tobytes() for i in full], pa.binary())], ["label", "bins"])
+                full = np.flatnonzero(np.diff(bounds))
+                used = [np.unique(bins[bounds[i] : bounds[i + 1]], return_counts=True) for i in full]
+                shares = [(n / n.sum()).astype(np.float32).tobytes() for _, n in used]
+                yield pa.RecordBatch.from_arrays([part.column(1).take(pa.array(full)), pa.array([b.tobytes() for b, _ in used], pa.binary()), pa.array(shares, pa.binary())], ["label", "bins", "shares"])
 
-    return docs.select(F.lower("text").alias("text"), F.col(label)).mapInArrow(count, "label string, bins binary")
+    return docs.select(F.lower("text").alias("text"), F.col(label)).mapInArrow(count, "label string, bins binary, shares binary")
 
 
-def _train(features: np.ndarray, signs: np.ndarray, steps: int = 1500, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
-    """A linear support vector machine by averaged stochastic subgradients (hinge loss, classes weighted equally)."""
+def _train(features: np.ndarray, chosen: np.ndarray, signs: np.ndarray, steps: int = 1500, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+    """A linear support vector machine for the chosen rows, by averaged stochastic subgradients (hinge loss, classes weighted equally)."""
     random = np.random.default_rng(0)
     weights, total = np.zeros(features.shape[1] + 1), np.zeros(features.shape[1] + 1)  # the bias comes last
     sides = [np.flatnonzero(signs > 0), np.flatnonzero(signs < 0)]
     for step in range(1, steps + 1):
         rows = np.concatenate([random.choice(side, 16) for side in sides])
-        drawn = np.hstack([features[rows], np.ones((len(rows), 1), np.float32)])
+        drawn = np.hstack([features[chosen[rows]], np.ones((len(rows), 1), np.float32)])
         missed = np.where(signs[rows] * (drawn @ weights) < 1, signs[rows], 0.0)
         weights *= 1 - 1 / (step + 10)
         weights += missed @ drawn / (penalty * (step + 10) * len(rows))
@@ -118,21 +119,23 @@ def fit(docs: DataFrame, families: Mapping[str, tuple[str, ...]] = FAMILIES, tex
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     sample = _frequencies(_sample(labelled, rows_per_language, seed), "lang").toArrow()
-    by_language: dict[str, list[np.ndarray]] = {}
-    for name, row in zip(sample.column(0).to_pylist(), sample.column(1).to_pylist(), strict=True):
-        by_language.setdefault(name, []).append(np.frombuffer(row, np.float32))
-    if not by_language:
+    if not sample.num_rows:
         return None
-    groups = {name: np.stack(rows[: 2 * rows_per_language]) for name, rows in sorted(by_language.items())}
+    names = np.array(sample.column("label").to_pylist())
+    rows = np.zeros((len(names), BINS), np.float32)
+    for row, bins, shares in zip(rows, sample.column("bins"), sample.column("shares"), strict=True):
+        row[np.frombuffer(bins.as_buffer(), np.uint16)] = np.frombuffer(shares.as_buffer(), np.float32)
+    del sample
+    groups = {str(name): np.flatnonzero(names == name)[: 2 * rows_per_language] for name in np.unique(names)}
     family_of = {name: family for family, names in families.items() for name in names}
     members: dict[str, tuple[str, ...]] = {}
     for name in groups:
         members[family_of.get(name, name)] = (*members.get(family_of.get(name, name), ()), name)
-    scale = 1 / np.sqrt(np.mean([g.mean(axis=0) for g in groups.values()], axis=0) + 1e-4).astype(np.float32)
+    scale = 1 / np.sqrt(np.mean([rows[g].mean(axis=0) for g in groups.values()], axis=0) + 1e-4).astype(np.float32)
+    rows *= scale
 
     def machine(first: str, second: str, one: list[str], other: list[str]) -> Machine:
-        rows = np.concatenate([groups[name] for name in (*one, *other)]) * scale
-        weights, bias = _train(rows, np.repeat([1.0, -1.0], [sum(len(groups[n]) for n in side) for side in (one, other)]))
+        weights, bias = _train(rows, np.concatenate([groups[name] for name in (*one, *other)]), np.repeat([1.0, -1.0], [sum(len(groups[n]) for n in side) for side in (one, other)]))
         return Machine(first, second, weights * scale, bias)
 
     machines = [machine(a, b, members[a], members[b]) for a, b in combinations(members, 2)]
