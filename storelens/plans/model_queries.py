@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.parsing import month_text
-from storelens.operators import conform, gold, kpis
+from storelens.operators import conform, gold, kpis, linking
 from storelens.operators.deliveries import CURRENT_FILES_CTES_SQL, Deliveries
 from storelens.operators.feeds import SILVER_CTES_SQL
 from storelens.plans.model import StoreModel
@@ -174,6 +174,14 @@ def kpi_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Cross-store identity.
 
+def suggest_app_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Google and Apple apps that no alias links yet and that seem to be one, with a confidence from 0 to 1."""
+    model = StoreModel(spark, tables_dir)
+    columns = ("source_system", "app_id", "country_code")
+    revenue, performance, subscriptions = (u.select(*columns) for u in model.unions)
+    return linking.suggest_app_links(revenue.unionByName(performance).unionByName(subscriptions), model.aliases())
+
+
 def app_alias_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each aliased app id resolved through its chain of links to a final id (cycles resolve to nothing)."""
     return conform.app_alias_closure(_model(spark, tables_dir).aliases())
