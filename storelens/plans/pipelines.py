@@ -24,7 +24,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.operators import checks, conform, gold, kpis
+from storelens.operators import checks, conform, gold, kpis, markets
 from storelens.operators.deliveries import Deliveries
 from storelens.operators.feeds import DOMAINS, FEEDS, silver_select_sql
 from storelens.plans.lake import SilverLake
@@ -359,6 +359,12 @@ def gold_app_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.app_scorecard({name: spark.table(f"{database}.{name}") for name in GOLD_TABLES})
 
 
+def market_quarter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store gold, then compare every market's first quarter of 2026 with that of 2025 from its tables."""
+    database, _ = _load_and_build_gold(spark, tables_dir)
+    return markets.market_quarters({name: spark.table(f"{database}.{name}") for name in GOLD_TABLES}, 2026, 1)
+
+
 # Loading from a raw CSV lake, one delivery month per feed, as the stores' files arrive.
 
 def load_csv_month(spark: SparkSession, raw_root: str, lake_root: str, feed: str, report_month: str) -> int:
@@ -457,3 +463,20 @@ UNION ALL SELECT 'dim_date', count(*) FROM dim_date
 UNION ALL SELECT 'fact_revenue', count(*) FROM fact_revenue
 UNION ALL SELECT 'fact_app_performance', count(*) FROM fact_app_performance
 UNION ALL SELECT 'fact_subscriptions', count(*) FROM fact_subscriptions"""
+
+MARKET_QUARTER_REPORT_SQL = REPORT_CTES_SQL + """
+SELECT store_name, market, installs, installs_before,
+       CASE WHEN installs_before > 0 THEN CAST(installs - installs_before AS DOUBLE) / installs_before END AS installs_growth,
+       paid_units, paid_units_before,
+       CASE WHEN paid_units_before > 0 THEN CAST(paid_units - paid_units_before AS DOUBLE) / paid_units_before END AS units_growth
+FROM (SELECT store_name, translate(trim(country_code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS market,
+             CAST(sum(installs) FILTER (year(period_date) = 2026) AS BIGINT) AS installs,
+             CAST(sum(installs) FILTER (year(period_date) = 2025) AS BIGINT) AS installs_before,
+             CAST(sum(units) FILTER (year(period_date) = 2026) AS BIGINT) AS paid_units,
+             CAST(sum(units) FILTER (year(period_date) = 2025) AS BIGINT) AS paid_units_before
+      FROM (SELECT source_system, country_code, period_date, installs, NULL AS units FROM app_performance_union WHERE report_type = 'installs'
+            UNION ALL
+            SELECT source_system, country_code, period_date, NULL, units FROM revenue_union WHERE report_type IN ('estimated_sales', 'sales'))
+      JOIN dim_source_system USING (source_system)
+      WHERE year(period_date) IN (2025, 2026) AND quarter(period_date) = 1
+      GROUP BY ALL)"""
