@@ -18,7 +18,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,12 +46,16 @@ _OPENSSH = re.compile(r"b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]{20,}")
 # A line break between base64 lines: real or escaped, with blanks around it.
 _BREAK = re.compile(r"[ \t]*+(?:\r?\n|(?:\\++r)?\\++n)[ \t]*+")
 _BASE64_LINES = re.compile(rf"[A-Za-z0-9+/]++(?:{_BREAK.pattern}[A-Za-z0-9+/]++)*+={{0,2}}")
-_JWT = re.compile(r"(e[yw][A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
+# A token begins at the first "ey" or "ew" of its run. Looking ahead for the dots first reads each run once or twice only.
+_IN_TOKEN = "[A-Za-z0-9_-]"
+_JWT = re.compile(
+    rf"(?<!{_IN_TOKEN})(?={_IN_TOKEN}{{10,}}+\.{_IN_TOKEN}{{2,}}+\.){_IN_TOKEN}*?(e[yw]{_IN_TOKEN}{{8,}}+)\.({_IN_TOKEN}{{2,}}+)\.{_IN_TOKEN}*+"
+)
 
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
-def _field(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
+def _field(data: bytes | memoryview, at: int, end: int) -> tuple[int, int, int] | None:
     """Tag, first content byte and end of the DER value at a position, if it lies within ``end``."""
     if at + 2 > end:
         return None
@@ -62,7 +68,7 @@ def _field(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
     return (tag, begin, begin + length) if begin + length <= end else None
 
 
-def _fields(data: bytes, at: int, end: int) -> list[tuple[int, int, int]] | None:
+def _fields(data: bytes | memoryview, at: int, end: int) -> list[tuple[int, int, int]] | None:
     """The values that fill a range exactly, or None if lengths disagree."""
     found = []
     while at < end:
@@ -73,7 +79,7 @@ def _fields(data: bytes, at: int, end: int) -> list[tuple[int, int, int]] | None
     return found
 
 
-def der_key_length(data: bytes) -> int | None:
+def der_key_length(data: bytes | memoryview) -> int | None:
     """Bytes taken by the private key that the data starts with; None if there is none."""
     outer = _field(data, 0, len(data))
     if outer is None or outer[0] != _SEQUENCE:
@@ -95,10 +101,10 @@ def der_key_length(data: bytes) -> int | None:
     return outer[2] if plain or encrypted else None
 
 
-def openssh_key_length(data: bytes) -> int | None:
+def openssh_key_length(data: bytes | memoryview) -> int | None:
     """Bytes taken by the OpenSSH private key that the data starts with; None if its fields don't fit."""
     magic = b"openssh-key-v1\0"
-    if not data.startswith(magic):
+    if data[: len(magic)] != magic:
         return None
     at = len(magic)
     for field in ("cipher", "derivation", "options", "count", "public key", "private keys"):
@@ -110,7 +116,7 @@ def openssh_key_length(data: bytes) -> int | None:
             if size < 1:
                 return None
             continue
-        if at + size > len(data) or (field == "cipher" and not data[at : at + size].isascii()):
+        if at + size > len(data) or (field == "cipher" and not bytes(data[at : at + size]).isascii()):
             return None
         at += size
     return at
@@ -157,17 +163,41 @@ def _may_be_der_key(head: str) -> bool:
     return begin < len(data) and data[begin] in (_INTEGER, _SEQUENCE)
 
 
+class _Lines:
+    """Base64 lines that follow each other, decoded once for each of the four ways to group their characters.
+
+    Any of the lines may be a key's first, so decoding anew from each one would take time by the square of their number.
+    """
+
+    def __init__(self, text: str, start: int):
+        self.end = _BASE64_LINES.match(text, start).end()
+        gaps = [gap.span() for gap in _BREAK.finditer(text, start, self.end)]
+        self._starts = [start, *(b for _, b in gaps)]
+        lines = [text[a:b] for a, b in zip(self._starts, [*(a for a, _ in gaps), self.end], strict=True)]
+        self._before = [0, *accumulate(map(len, lines))]
+        self._text, self._decoded = "".join(lines), {}
+
+    def data_from(self, at: int) -> memoryview:
+        """The bytes that the lines encode from a character of the text on."""
+        line = bisect_right(self._starts, at) - 1
+        place = self._before[line] + at - self._starts[line]
+        if place % 4 not in self._decoded:
+            self._decoded[place % 4] = memoryview(_decode(self._text[place % 4 :]))
+        return self._decoded[place % 4][place // 4 * 3 :]
+
+
 def _encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
     for pattern, measure in ((_DER_BASE64, der_key_length), (_OPENSSH, openssh_key_length)):
-        done = 0
+        done, lines = 0, None
         for head in pattern.finditer(text):
             start = head.start()
             if start < done or not _begins_run(text, start) or (measure is der_key_length and not _may_be_der_key(head[0])):
                 continue
-            lines = _BASE64_LINES.match(text, start)
-            size = measure(_decode(_BREAK.sub("", lines[0])))
+            if lines is None or start >= lines.end:
+                lines = _Lines(text, start)
+            size = measure(lines.data_from(start))
             if size:
-                done = _base64_end(text, start, lines.end(), size)
+                done = _base64_end(text, start, lines.end, size)
                 yield "key", start, done
     for match in _DER_HEX.finditer(text):
         size = der_key_length(bytes.fromhex(match[0][: len(match[0]) // 2 * 2]))
@@ -189,7 +219,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     for match in _JWT.finditer(text):
         header = _json_object(match[1])
         if header and isinstance(header.get("alg"), str) and _json_object(match[2]) is not None:
-            spans.append(("jwt", *match.span()))
+            spans.append(("jwt", match.start(1), match.end()))
     return sorted(set(spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
