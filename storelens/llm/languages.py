@@ -183,15 +183,16 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
         lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) & F.lit(model is not None)
         return docs.withColumns({"lang_pred": F.when(lettered, only).otherwise(UNKNOWN), "score": F.when(lettered, 1.0).otherwise(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    lowered, has_letter = (textarrays.unused_name(docs.columns, name) for name in ("lowered_text", "has_letter"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, biases = shared.value.stacked()
         for batch in batches:
-            for part, content, offsets in textarrays.chunks(batch, "lowered_text"):
+            for part, content, offsets in textarrays.chunks(batch, lowered):
                 bins, bounds = letter_bins(content, offsets)
                 margins = np.stack([np.bincount(bins[a:b], minlength=BINS).astype(float) @ weights / max(1, b - a) for a, b in zip(bounds, bounds[1:], strict=False)]) + biases
                 names, scores = predict_arrays(shared.value, margins)
-                lettered = np.array(part.column("has_letter").to_pylist(), bool)
+                lettered = np.array(part.column(has_letter).to_pylist(), bool)
                 columns = [part.column(i) for i in range(part.num_columns - 2)]
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.array(np.where(lettered, names, UNKNOWN), pa.string()), pa.array(np.where(lettered, scores, 0.0))],
@@ -199,5 +200,5 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
                 )
 
     schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    ready = docs.withColumns({"lowered_text": F.lower(text), "has_letter": F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))})
+    ready = docs.withColumns({lowered: F.lower(text), has_letter: F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))})
     return ready.mapInArrow(score, schema)

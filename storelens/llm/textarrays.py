@@ -6,7 +6,7 @@ A word is a run of bytes outside a set of separators, so multi-byte characters s
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -57,14 +57,27 @@ def chunks(batch: pa.RecordBatch, column: str = "text", size: int = CHUNK) -> It
         first = last
 
 
-def word_bounds(content: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and the number of words before each row (one more entry than rows)."""
+def unused_name(columns: Iterable[str], name: str) -> str:
+    """The name, or the name with underscores added, whichever none of the columns has in any case of letters."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def word_bounds(content: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and the number of words before each row (one more entry than rows).
+
+    ``cuts`` are further bytes at which a word ends and the next begins.
+    """
     if not len(content):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
     inside = ~separators[content]
     edge = np.zeros(len(content) + 1, bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | edge[1:-1]
     ends[:-1] &= ~inside[1:] | edge[1:-1]

@@ -28,6 +28,11 @@ BLOCK_BYTES = 32 << 20
 #: Words of the shortest match that counts once seeds have shown where to look.
 LEAST_MATCH = 2
 
+#: Scripts written without spaces, as ranges of code points: Thai and Lao, Burmese, Khmer, Japanese syllables, Chinese characters.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF))
+#: Dashes, quotation marks and dots; marks of Chinese and Japanese; full-width marks.
+PUNCTUATION = ((0x2010, 0x2027), (0x3000, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20))
+
 _PREFIX_BITS = 20
 
 
@@ -68,11 +73,29 @@ def _occurrences(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.n
     return np.repeat(np.arange(len(wanted)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - low, counts)
 
 
+def _word_bounds(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bounds of runs of letters and digits; each character of a script without spaces is a word of its own."""
+    leads = np.flatnonzero((content >= 0xE0) & (content < 0xF0))  # characters of three bytes
+    if not len(leads):
+        return textarrays.word_bounds(content, offsets, textarrays.NOT_ALPHANUMERIC)
+    first, second, third = (content[leads + k].astype(np.int32) for k in range(3))
+    points = (first & 15) << 12 | (second & 63) << 6 | third & 63
+
+    def within(ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+        return leads[np.any([(points >= low) & (points <= high) for low, high in ranges], axis=0)]
+
+    alone, marks = within(UNSPACED), within(PUNCTUATION)
+    spaced = content.copy()
+    for k in range(3):
+        spaced[marks + k] = 32
+    return textarrays.word_bounds(spaced, offsets, textarrays.NOT_ALPHANUMERIC, np.concatenate((alone, alone + 3)))
+
+
 def _words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Words before each row, and the hash of every word."""
     parts, total, bounds = [], 0, [np.zeros(1, np.int64)]
     for _, content, offsets in textarrays.chunks(rows):
-        starts, ends, of_rows = textarrays.word_bounds(content, offsets, textarrays.NOT_ALPHANUMERIC)
+        starts, ends, of_rows = _word_bounds(content, offsets)
         parts.append(textarrays.word_hashes(content, starts, ends))
         bounds.append(of_rows[1:] + total)
         total += len(starts)
@@ -154,27 +177,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", width:
     """The documents with a column ``leaks``: the (item_id, coverage) of every test item covered to ``coverage`` or more.
 
     ``benchmark`` has columns ``item_id`` and ``text``. It is read in blocks of about ``block_bytes``, each sent to the
-    executors whole; documents are never shuffled. Items of fewer than ``width`` words can't be told from chance and are
+    executors whole; documents are never shuffled. Each character of a script without spaces counts as a word. Items of fewer than ``width`` words can't be told from chance and are
     never reported. A NULL or empty text has no leaks. A column ``leaks`` that the documents already have is replaced.
     """
     docs = docs.drop("leaks")
+    lowered = textarrays.unused_name(docs.columns, "lowered_text")
     items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", F.lower("text").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    kept = docs.withColumns({"leaks": F.array().cast(LEAKS), "lowered_text": F.lower(text)})
+    kept = docs.withColumns({"leaks": F.array().cast(LEAKS), lowered: F.lower(text)})
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).sort("item_id").toArrow().combine_chunks()
         if rows.num_rows:
             index = docs.sparkSession.sparkContext.broadcast(build_index(rows.to_batches()[0], width))
-            kept = kept.mapInArrow(_search(index, coverage), kept.schema)
-    return kept.drop("lowered_text")
+            kept = kept.mapInArrow(_search(index, coverage, lowered), kept.schema)
+    return kept.drop(lowered)
 
 
-def _search(index, coverage: float):
+def _search(index, coverage: float, lowered: str):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, content, offsets in textarrays.chunks(batch, "lowered_text"):
-                starts, ends, bounds = textarrays.word_bounds(content, offsets, textarrays.NOT_ALPHANUMERIC)
+            for part, content, offsets in textarrays.chunks(batch, lowered):
+                starts, ends, bounds = _word_bounds(content, offsets)
                 found = _leaks(index.value, textarrays.word_hashes(content, starts, ends), bounds, coverage)
                 if found:
                     at = part.schema.get_field_index("leaks")

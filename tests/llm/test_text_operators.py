@@ -6,6 +6,7 @@ import base64
 import json
 import math
 import os
+import time
 import random
 from collections import Counter
 
@@ -147,6 +148,30 @@ def test_keys_over_indented_and_escaped_lines():
         assert secrets.secret_spans(f"n{encoded}") == []
 
 
+def test_repetitive_texts_are_searched_in_linear_time():
+    # Made-up text: parts of tokens, and base64 lines that each could begin a key.
+    line = "MIIB" + "AgEA" * 15
+    started = time.monotonic()
+    assert secrets.secret_spans("ey" * 1_000_000) == secrets.secret_spans(f"{line}\n" * 30_000) == []
+    assert time.monotonic() - started < 20
+
+
+def test_leaks_in_scripts_without_spaces(spark):
+    item = "水在标准大气压下的沸点是多少摄氏度？请选择正确的答案。"
+    texts = [f"今天的新闻：{item}明天再见。", f"序言 {item[17:]} 然后 {item[:17]}", "水在标准的容器里。请选择正确的容器，然后告诉我们今天的答案是什么。", "ไทย"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = tiling.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {0: [7], 1: [7], 2: [], 3: []}
+
+
+def test_columns_named_like_helpers_stay(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en", "a", True), (2, "der Hund und die Katze", "de", "b", False)], "doc_id long, text string, lang string, Lowered_Text string, has_letter boolean")
+    items = spark.createDataFrame([(7, "the cat and the dog")], "item_id long, text string")
+    for result in (languages.identify(docs, languages.fit(docs)), tiling.find_leaks(docs, items)):
+        assert result.columns[:5] == docs.columns
+        assert sorted(result.select(docs.columns).collect()) == sorted(docs.collect())
+
+
 def test_pieces_come_back_exactly_and_in_proportion(spark):
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["", None, " ", "  two  spaces ", "▁x▁ 漢字\n\n\U0001f600 ünï\t\r\n", "y" * 5000, "The cat sat."]
