@@ -31,13 +31,15 @@ from storelens.sources.tables import REPORT_FILES_SCHEMA, ReportTables
 
 def report_files_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of ``report_files`` rows from Parquet files landing in ``source_dir``."""
+    """A stream of ``report_files`` rows from Parquet files landing in ``source_dir``.
+
+    ``file_glob`` keeps to entries of the folder with such names: files, or folders of files as Spark writes them.
+    """
     reader = spark.readStream.schema(REPORT_FILES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # In braces even a plain name is a pattern, which may stand for a file; a plain path has to be a folder.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{file_glob}}}" if file_glob else source_dir)
 
 
 class ArrivalLog:

@@ -15,10 +15,10 @@ from storelens.operators.deliveries import Deliveries
 from storelens.operators.feeds import FEEDS
 from storelens.plans.lake import SilverLake
 from storelens.plans.pipelines import load_feeds
-from storelens.sources.tables import ReportTables
+from storelens.sources.tables import REPORT_FILES_SCHEMA, ReportTables
 from storelens.streaming.ingest import start_ingestion
 from storelens.streaming.payouts import payout_totals, start_payout_totals
-from storelens.streaming.watch import read_watch, start_delivery_watch
+from storelens.streaming.watch import late_delivery_watch, read_watch, start_delivery_watch
 
 CHUNKS = 3
 
@@ -102,6 +102,24 @@ def test_delivery_watch_matches_batch(spark, small_dir, arrivals, tmp_path):
         assert g.late == (hours > 96)
 
 
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_arrivals_listed_in_a_file_or_in_a_folder_of_parts(spark, tmp_path, in_parts):
+    days = {1: datetime.datetime(2025, 5, 2), 2: datetime.datetime(2025, 5, 20)}
+    files = spark.createDataFrame(
+        [(i, i, "google_installs", "202504", f"f{i}.csv", "", day) for i, day in days.items()], REPORT_FILES_SCHEMA
+    )
+    files.repartition(2, "file_id").write.parquet(str(tmp_path / "parts"))
+    target = tmp_path / "tables" / "report_files.parquet"
+    target.parent.mkdir()
+    if in_parts:
+        shutil.copytree(tmp_path / "parts", target)
+    else:
+        files.coalesce(1).write.parquet(str(tmp_path / "whole"))
+        shutil.copy(next((tmp_path / "whole").glob("part-*.parquet")), target)
+    (row,) = late_delivery_watch(spark, str(target.parent)).collect()
+    assert (row.first_delivered_at, row.last_delivered_at, row.deliveries) == (days[1], days[2], 2)
+
+
 def test_late_bad_file_withdraws_its_delivery(spark, tmp_path):
     from builders import INSTALLS_HEADER, at, write_tables
 
