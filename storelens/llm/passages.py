@@ -8,9 +8,9 @@ anchors, and strings whose anchor no other document holds can't be repeated.
    smallest document keeps it.
 3. The repeated strings of a document become byte spans, and what lies outside them is kept.
 
-Copies of one text, and strings around anchors that very many documents share, would meet in one task. The former are
-told by the checksum of the whole text; for the latter, every string's smallest document is found by an aggregation that
-combines before it shuffles.
+Copies of one text, and stretches around anchors that very many documents share, would meet in one task. The former are
+told by the checksum of the whole text. Of the latter, equal ones are first combined into one with its smallest document,
+before they are shuffled; only what is left is sorted, and each document then looks up the spans of its stretches.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from storelens.llm.suffixes import common_prefixes, suffix_array
 
 WIDTH = 50
 ANCHOR = 20
-#: Anchors in more documents than this are handled string by string.
+#: For anchors in more documents than this, equal stretches are combined first.
 CROWD = 5_000
+#: Crowded anchors with more different stretches than this are handled string by string.
+VARIED = 50_000
 #: Texts that make up more than one in so many rows are told by checksum; there can't be more of them than this.
 COPIED_TEXTS = 1_000_000
 #: Bytes of text whose suffixes are sorted at once, unless one anchor has more.
@@ -115,46 +117,69 @@ def _gathered(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> t
     return content[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])], offsets
 
 
-def _recurring_text(recurring: KeyFilter, crowded: KeyFilter) -> Callable:
-    """Text around recurring anchors, once for each row that holds it, with all places where it starts there."""
+def _text_around(chosen: Callable[[np.ndarray], np.ndarray], combined: bool) -> Callable:
+    """Text around chosen anchors, once for each row that holds it, with all places where it starts there.
+
+    With ``combined``, a hash of the text comes along, by which equal ones of different rows can be combined.
+    """
 
     def made(part: pa.RecordBatch, content: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         anchors, strings = _rolling(content, ANCHOR, WIDTH)
         rows, hashes, firsts, lasts = _stretches(anchors, offsets)
-        narrow = hashes & np.uint64(_FILTERED)
-        kept = np.flatnonzero(recurring.may_hold(narrow) & ~crowded.may_hold(narrow))
+        kept = np.flatnonzero(chosen(hashes & np.uint64(_FILTERED)))
         rows, hashes, firsts, lasts = rows[kept], hashes[kept], firsts[kept], lasts[kept]
         # The first and the last string cover the whole stretch.
-        same = textarrays.mix(strings[firsts] + textarrays.mix(strings[lasts] + textarrays.mix((rows * WIDTH + lasts - firsts).astype(np.uint64))))
-        once, starts = _grouped(same, firsts - offsets[rows])
+        same = textarrays.mix(strings[firsts] + textarrays.mix(strings[lasts] + textarrays.mix((lasts - firsts).astype(np.uint64))))
+        once, starts = _grouped(textarrays.mix(same + textarrays.mix(rows.astype(np.uint64))), firsts - offsets[rows])
         text, bounds = _gathered(content, firsts[once], lasts[once] - firsts[once] + WIDTH)
         texts = pa.Array.from_buffers(pa.binary(), len(once), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text)])
         keys = part.select(["doc_id", "version"]).take(pa.array(rows[once]))
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[once].view(np.int64)), *keys.columns, starts, texts], ["anchor", "doc_id", "version", "starts", "text"])
-
-    return _each_chunk(made)
-
-
-def _crowded_strings(crowded: KeyFilter) -> Callable:
-    """Two hashes of every string with a crowded anchor, once for each row that holds it."""
-
-    def made(part: pa.RecordBatch, content: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        rows, hashes, firsts, lasts = _stretches(_rolling(content, ANCHOR)[0], offsets)
-        kept = np.flatnonzero(crowded.may_hold(hashes & np.uint64(_FILTERED)))
-        counts = lasts[kept] - firsts[kept] + 1
-        places = np.repeat(firsts[kept] - np.append(0, np.cumsum(counts))[:-1], counts) + np.arange(counts.sum())
-        if not len(places):
-            return
-        rows, hashes, strings = np.repeat(rows[kept], counts), np.repeat(hashes[kept], counts), _rolling(content, WIDTH)[0][places]
-        once, starts = _grouped(textarrays.mix(strings + textarrays.mix(rows.astype(np.uint64))), places - offsets[rows])
-        keys = part.select(["doc_id", "version"]).take(pa.array(rows[once]))
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[once].view(np.int64)), pa.array(strings[once].view(np.int64)), *keys.columns, starts], ["anchor", "string", "doc_id", "version", "starts"])
+        columns = {"anchor": pa.array(hashes[once].view(np.int64)), "doc_id": keys.column(0), "version": keys.column(1), "starts": starts, "text": texts}
+        if combined:
+            columns["same"] = pa.array(same[once].view(np.int64))
+        yield pa.RecordBatch.from_pydict(columns)
 
     return _each_chunk(made)
 
 
-def _repeated_spans(group: pa.Table) -> pa.RecordBatch:
-    """Spans of the rows' texts that repeat a string of a smaller document in the group."""
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of the stretches: its hash and where it begins."""
+    for batch in batches:
+        texts = batch.column("text")
+        lengths = pc.binary_length(texts).to_numpy()
+        offsets = np.append(0, np.cumsum(lengths)).astype(np.int64)
+        hashes, counts = _rolling(np.frombuffer(b"".join(texts.to_pylist()), np.uint8), WIDTH)[0], lengths - WIDTH + 1
+        begin = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        of = np.repeat(np.arange(len(texts)), counts)
+        keys = batch.select(["anchor", "same", "doc_id"]).take(pa.array(of))
+        yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(hashes[offsets[of] + begin].view(np.int64)), pa.array(begin.astype(np.int32))], ["anchor", "same", "doc_id", "string", "begin"])
+
+
+def _spans_of_crowds(held: DataFrame, varied: int) -> DataFrame:
+    """Repeated spans of the rows' stretches, found once for all rows with an equal stretch."""
+    alike = ["anchor", "same"]
+    firsts = stored(held.groupBy(*alike, "text").agg(F.min("doc_id").alias("doc_id")), "stretches")
+    many = F.broadcast(firsts.groupBy("anchor").count().where(F.col("count") > varied).select("anchor"))  # one for so many stretches at most
+    sorted_spans = (
+        firsts.join(many, "anchor", "left_anti").withColumn("starts", F.array(F.lit(0)))
+        .repartition("anchor").sortWithinPartitions("anchor")
+        .mapInArrow(_sort_suffixes(*alike), "anchor bigint, same bigint, begin int, end int")
+    )
+    strings = firsts.join(many, "anchor", "left_semi").mapInArrow(_strings, "anchor bigint, same bigint, doc_id bigint, string bigint, begin int")
+    earliest = strings.groupBy("anchor", "string").agg(F.min("doc_id").alias("first"))
+    later = strings.join(earliest, ["anchor", "string"]).where(F.col("doc_id") > F.col("first")).select(*alike, "begin", (F.col("begin") + WIDTH).alias("end"))
+    spans = sorted_spans.unionByName(later).groupBy(*alike).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    known = firsts.select(*alike, F.col("doc_id").alias("first")).join(spans, alike, "left")
+    # Rows after the first with a stretch repeat all of it.
+    whole = F.array(F.struct(F.lit(0).alias("begin"), F.col("length").alias("end")))
+    rows = held.select(*alike, "doc_id", "version", "starts", F.octet_length("text").alias("length")).join(known, alike)
+    rows = rows.select("doc_id", "version", "starts", F.explode(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(F.col("spans"))).alias("span"))
+    return rows.select("doc_id", "version", F.explode("starts").alias("start"), "span").select(
+        "doc_id", "version", (F.col("start") + F.col("span.begin")).alias("begin"), (F.col("start") + F.col("span.end")).alias("end"))
+
+
+def _repeated_spans(group: pa.Table, names: tuple[str, ...]) -> pa.RecordBatch:
+    """Spans of the rows' texts that repeat a string of a smaller document in the group, with the named columns of the row."""
     texts = group["text"].combine_chunks().dictionary_encode()
     which, docs = texts.indices.to_numpy(), group["doc_id"].to_numpy()
     holder = np.full(len(texts.dictionary), np.iinfo(np.int64).max)  # the smallest document with just this text
@@ -189,33 +214,37 @@ def _repeated_spans(group: pa.Table) -> pa.RecordBatch:
     run = np.repeat(low - np.append(0, np.cumsum(high - low))[:-1], high - low) + np.arange((high - low).sum())
     rows = np.concatenate((later, np.repeat(earliest, high - low)))
     begin, end = np.concatenate((np.zeros(len(later), np.int64), begin[run])), np.concatenate((lengths[which[later]], end[run]))
-    found = group.select(["doc_id", "version", "starts"]).take(pa.array(rows)).combine_chunks()
+    found = group.select([*names, "starts"]).take(pa.array(rows)).combine_chunks()
     starts = found["starts"].combine_chunks()
     times = pc.list_value_length(starts).to_numpy(zero_copy_only=False)
     each, start = pa.array(np.repeat(np.arange(len(rows)), times)), starts.flatten().to_numpy()
-    keys = [found[name].combine_chunks().take(each) for name in ("doc_id", "version")]
-    return pa.RecordBatch.from_arrays([*keys, pa.array((start + np.repeat(begin, times)).astype(np.int32)), pa.array((start + np.repeat(end, times)).astype(np.int32))], ["doc_id", "version", "begin", "end"])
+    keys = [found[name].combine_chunks().take(each) for name in names]
+    return pa.RecordBatch.from_arrays([*keys, pa.array((start + np.repeat(begin, times)).astype(np.int32)), pa.array((start + np.repeat(end, times)).astype(np.int32))], [*names, "begin", "end"])
 
 
-def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_suffixes(*names: str) -> Callable:
     """Judge whole anchors together, some megabytes at a time; rows come sorted by anchor."""
-    waiting: list[pa.RecordBatch] = []
-    held = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        waiting.append(batch)
-        held += batch.column("text").nbytes
-        if held >= SORTED_BYTES:
-            table = pa.Table.from_batches(waiting)
-            anchors = table["anchor"].to_numpy()
-            cut = int(np.searchsorted(anchors, anchors[-1]))
-            if cut:
-                yield _repeated_spans(table.slice(0, cut))
-            waiting = table.slice(cut).combine_chunks().to_batches()
-            held = sum(b.column("text").nbytes for b in waiting)
-    if waiting:
-        yield _repeated_spans(pa.Table.from_batches(waiting))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        held = 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            waiting.append(batch)
+            held += batch.column("text").nbytes
+            if held >= SORTED_BYTES:
+                table = pa.Table.from_batches(waiting)
+                anchors = table["anchor"].to_numpy()
+                cut = int(np.searchsorted(anchors, anchors[-1]))
+                if cut:
+                    yield _repeated_spans(table.slice(0, cut), names)
+                waiting = table.slice(cut).combine_chunks().to_batches()
+                held = sum(b.column("text").nbytes for b in waiting)
+        if waiting:
+            yield _repeated_spans(pa.Table.from_batches(waiting), names)
+
+    return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +274,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(offsets)), lists, kept.cast(pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", crowd: int = CROWD, varied: int = VARIED) -> DataFrame:
     """Take every byte out of a text that is part of a 50-byte string which also starts in a document with a smaller key.
 
     Returns a row per document: its key as ``doc_id``, ``n_bytes`` (of its text in UTF-8), ``removed`` (spans of bytes,
@@ -267,21 +296,21 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     filters = docs.sparkSession.sparkContext.broadcast((recurring, crowded))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _recurring_text(*filters.value)(batches)
+        recurring, crowded = filters.value
+        return _text_around(lambda anchors: recurring.may_hold(anchors) & ~crowded.may_hold(anchors), combined=False)(batches)
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _crowded_strings(filters.value[1])(batches)
+    def around_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _text_around(filters.value[1].may_hold, combined=True)(batches)
 
     row = "doc_id bigint, version int"
+    stretch = f"anchor bigint, {row}, starts array<int>, text binary"
     spans = (
-        searched.mapInArrow(around, f"anchor bigint, {row}, starts array<int>, text binary")
+        searched.mapInArrow(around, stretch)
         .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_sort_suffixes, f"{row}, begin int, end int")
+        .mapInArrow(_sort_suffixes("doc_id", "version"), f"{row}, begin int, end int")
     )
     if crowded.keys:
-        held = stored(searched.mapInArrow(strings, f"anchor bigint, string bigint, {row}, starts array<int>"), "strings")
-        firsts = held.groupBy("anchor", "string").agg(F.min("doc_id").alias("first"))
-        later = held.join(firsts, ["anchor", "string"]).where(F.col("doc_id") > F.col("first"))
-        spans = spans.unionByName(later.select("doc_id", "version", F.explode("starts").alias("begin")).withColumn("end", F.col("begin") + WIDTH))
+        held = stored(searched.mapInArrow(around_crowded, f"{stretch}, same bigint"), "crowded")
+        spans = spans.unionByName(_spans_of_crowds(held, varied))
     spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     return texts.join(spans, ["doc_id", "version"], "left").mapInArrow(_cut, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")

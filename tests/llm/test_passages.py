@@ -49,8 +49,8 @@ def by_every_string(rows: list[tuple], width: int = passages.WIDTH) -> list[tupl
     return sorted(result, key=str)
 
 
-@pytest.mark.parametrize("crowd", [passages.CROWD, 3])
-def test_repeated_passages_equal_a_search_for_every_string(spark, crowd):
+@pytest.mark.parametrize(("crowd", "varied"), [(passages.CROWD, passages.VARIED), (3, passages.VARIED), (3, 2)])
+def test_repeated_passages_equal_a_search_for_every_string(spark, crowd, varied):
     draw = random.Random(3)
     words = ["alpha", "beta", "gämma", "x", "of", "\n", "日本語", "epsilon"]
     shared = [" ".join(draw.choice(words) for _ in range(60)) for _ in range(5)]
@@ -65,9 +65,25 @@ def test_repeated_passages_equal_a_search_for_every_string(spark, crowd):
     # Repeated rows, two texts under one key, and rows without a key.
     rows += [rows[3], (5, "other text " + shared[0]), (None, shared[1]), (None, None), (7, shared[2])]
     docs = spark.createDataFrame([(*r, "made up") for r in rows], "doc_id long, text string, version string").repartition(4)
-    found = passages.remove_repeated_passages(docs, crowd=crowd).collect()
+    found = passages.remove_repeated_passages(docs, crowd=crowd, varied=varied).collect()
     assert sorted([(r.doc_id, r.n_bytes, [tuple(s) for s in r.removed], bytes(r.kept)) for r in found], key=str) == by_every_string(rows)
 
 
 def test_no_documents_have_no_passages(spark):
     assert passages.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_passage_of_many_documents_is_not_stored_string_by_string(spark, monkeypatch):
+    written, keep = [], passages.stored
+
+    def noted(frame, purpose):
+        written.append(keep(frame, purpose))
+        return written[-1]
+
+    monkeypatch.setattr(passages, "stored", noted)
+    passage = "".join(chr(97 + i * i * i % 101 % 26) for i in range(400))
+    docs = spark.createDataFrame([(i, f"{i:05d} {passage} {i:05d}") for i in range(200)], "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept) for r in passages.remove_repeated_passages(docs, crowd=50).collect()}
+    assert len(found[0]) == 412 and found[7] == b"000077"
+    # Each document has over 100 different strings, but few stretches around one anchor.
+    assert sum(frame.count() for frame in written) < 200 * 50
