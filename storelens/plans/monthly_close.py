@@ -70,13 +70,15 @@ def _members(lake: SilverLake, feed: Feed, months: list[str]) -> DataFrame:
         "delivery_month", "source_system", "report_type", "app_id", "app_name", "country_code",
         (F.col(product) if product else F.lit(None).cast("string")).alias("product_id"), name.alias("product_name"), _period(feed).alias("period_date"),
     )
-    always, own = ["delivery_month", "source_system", "report_type"], {"app": ["app_id"], "country": ["country_code"], "date": ["period_date"]}
+    # Names are keys at first: the few distinct ones are found by hashing, while the least of all rows would take a sort.
+    always, own = ["delivery_month", "source_system", "report_type"], {"app": ["app_id", "app_name"], "country": ["country_code"], "date": ["period_date"]}
     if product:
-        own["product"] = ["app_id", "product_id"]
-    columns = [*always, "app_id", "country_code", "product_id", "period_date"]
+        own["product"] = ["app_id", "product_id", "product_name"]
+    columns = [*always, "app_id", "app_name", "country_code", "product_id", "product_name", "period_date"]
     kind = F.when(F.grouping("product_id") == 0, "product").when(F.grouping("app_id") == 0, "app").when(F.grouping("country_code") == 0, "country").otherwise("date")
-    return rows.groupingSets([[F.col(c) for c in always + more] for more in own.values()], *columns).agg(
-        kind.alias("kind"), F.min("app_name").alias("app_name"), F.min("product_name").alias("product_name")
+    named = rows.groupingSets([[F.col(c) for c in always + more] for more in own.values()], *columns).agg(kind.alias("kind"), F.count(F.lit(1)).alias("lines")).where("lines > 0")  # see gold.least_names
+    return named.groupBy("kind", *[c for c in columns if not c.endswith("_name")]).agg(
+        F.min("app_name").alias("app_name"), F.min("product_name").alias("product_name")
     ).withColumn("feed", F.lit(feed.name))
 
 
