@@ -198,9 +198,8 @@ def build_gold(spark: SparkSession, lake: SilverLake, gold_root: str, database:
     """Write the six dimensions and three facts from stored silver as tables of ``database``.
 
     The dimensions other than products are derived from one materialised key
-    table (distinct store, report type, app, country and period with the least
-    app name), so silver is scanned once for them instead of once per
-    dimension. Dimension keys are computed from natural keys alone, so facts
+    table (the distinct apps, countries and periods), so silver is scanned once
+    for them instead of once per dimension. Dimension keys are computed from natural keys alone, so facts
     carry the same keys without joining the dimensions, and a rerun on
     unchanged silver writes identical tables. Facts are partitioned by year
     and month. The nine writes run as concurrent jobs.
@@ -211,13 +210,14 @@ def build_gold(spark: SparkSession, lake: SilverLake, gold_root: str, database:
     subscriptions = conform.stack_subscriptions(silver)
     checkpoint_root(spark)
     keys = gold.dimension_keys(revenue, performance, subscriptions).checkpoint(eager=True)
+    apps, countries, dates = (keys.where(F.col("kind") == kind) for kind in ("app", "country", "date"))
     tables = {
-        "dim_source_system": gold.dim_source_system(keys),
-        "dim_report_type": gold.dim_report_type(keys),
-        "dim_country": gold.dim_country(keys),
-        "dim_app": gold.dim_app(keys),
+        "dim_source_system": gold.dim_source_system(dates),
+        "dim_report_type": gold.dim_report_type(dates),
+        "dim_country": gold.dim_country(countries),
+        "dim_app": gold.dim_app(apps),
         "dim_product": gold.dim_product(revenue, subscriptions),
-        "dim_date": gold.dim_date(keys),
+        "dim_date": gold.dim_date(dates),
         "fact_revenue": gold.fact_revenue(revenue),
         "fact_app_performance": gold.fact_app_performance(performance),
         "fact_subscriptions": gold.fact_subscriptions(subscriptions),
