@@ -36,6 +36,8 @@ _WORD = re.compile(r" ?[^ \n]{1,48}| {1,16}(?= )| |\n")
 _BASE = 0x9E3779B97F4A7C15
 #: Rows decoded at once, which bounds the working memory beside the batch itself.
 _DECODED_ROWS = 500
+#: Letters of distinct words whose lattices are built together. Edges are most of what a task holds, and this bounds them.
+_LETTERS = 1 << 17
 #: Weight of writing a character as bytes, where no piece ends with it.
 _BYTES_WEIGHT = 1e-5
 
@@ -112,12 +114,13 @@ class Lattices:
             same = self.hashes[piece] == hashes
             begins, piece = begins[same], piece[same]
             found.append((nodes[begins], nodes[begins] + length, self.ids[piece], self.weights[piece]))
-        before, after, ids, weights = (np.concatenate(x) for x in zip(*reversed(found), strict=True))  # longest pieces first
         reached = np.zeros(nodes[-1] + 2, bool)
-        reached[after] = True
+        for _, after, _, _ in found:
+            reached[after] = True
         bare = np.flatnonzero(~reached[nodes + 1])
-        before, after = np.append(before, nodes[bare]), np.append(after, nodes[bare] + 1)
-        return before, after, np.append(ids, -1 - letters[bare].astype(np.int32)), np.append(weights, np.full(len(bare), _BYTES_WEIGHT))
+        found.reverse()  # longest pieces first
+        found.append((nodes[bare], nodes[bare] + 1, -1 - letters[bare].astype(np.int32), np.full(len(bare), _BYTES_WEIGHT)))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
     def encode(self, texts: list[str | None], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's begin."""
@@ -138,6 +141,21 @@ class Lattices:
     def _draw(self, distinct: list[str], words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A segmentation for every word: its pieces in reading order, and how many there are."""
         sizes = np.fromiter(map(len, distinct), np.int32, len(distinct))
+        lengths, steps = np.zeros(len(words), np.int64), []
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _LETTERS, prepend=-1))
+        for first, last in zip(cuts, [*cuts[1:], len(distinct)], strict=True):
+            walking = np.flatnonzero((words >= first) & (words < last)).astype(np.int32)
+            for step, (where, chosen) in enumerate(self._walk(distinct[first:last], sizes[first:last], words[walking] - first, keys[walking])):
+                lengths[walking[where]] += 1
+                steps.append((step, walking[where], chosen))
+        lasts = np.cumsum(lengths) - 1
+        drawn = np.empty(lengths.sum(), np.int32)
+        for step, where, chosen in steps:
+            drawn[lasts[where] - step] = chosen
+        return drawn, lengths
+
+    def _walk(self, distinct: list[str], sizes: np.ndarray, words: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The last pieces of all words, then those before them, and so on: which words still have one, and its id."""
         letters = np.frombuffer("".join(distinct).encode("utf-32-le"), np.uint32)
         ends = np.cumsum(sizes, dtype=np.int32)
         of_word = np.repeat(np.arange(len(distinct), dtype=np.int32), sizes)
@@ -157,33 +175,27 @@ class Lattices:
             weights[edges] *= total[before[edges]]
             heads = np.flatnonzero(np.diff(after[edges], prepend=-1))
             total[after[edges[heads]]] = np.add.reduceat(weights[edges], heads)
-        del order, place, by_place, of_word, at
 
         lows = np.searchsorted(after, np.arange(len(total) + 1))
         ranks = np.cumsum(np.diff(lows) > 0) - 1  # an edge's share is added to the number of nodes before its own
         shares = np.append(np.cumsum(weights / total[after]), np.inf)
         starts = np.zeros(len(total), bool)
         starts[first_nodes] = True
-        lengths, steps = np.zeros(len(words), np.int64), []
+        step = 0
         walking, nodes = np.arange(len(words), dtype=np.int32), (first_nodes + sizes)[words]
         while len(walking):  # backward sampling: one piece further back in every word
-            draw = (textarrays.mix(keys[walking] ^ np.uint64((len(steps) + 1) << 32)) >> np.uint64(11)) * 2.0**-53
+            draw = (textarrays.mix(keys[walking] ^ np.uint64((step + 1) << 32)) >> np.uint64(11)) * 2.0**-53
             edges, aims = lows[nodes], ranks[nodes] + draw
             on = np.flatnonzero(shares[edges] <= aims)
             while len(on):  # a node's longest piece comes first and is mostly the likeliest, so few go on
                 edges[on] += 1
                 on = on[shares[edges[on]] <= aims[on]]
             edges = np.minimum(edges, lows[nodes + 1] - 1)
-            steps.append((walking, ids[edges]))
-            lengths[walking] += 1
+            yield walking, ids[edges]
+            step += 1
             nodes = before[edges]
             more = ~starts[nodes]
             walking, nodes = walking[more], nodes[more]
-        lasts = np.cumsum(lengths) - 1
-        drawn = np.empty(lengths.sum(), np.int32)
-        for step, (where, chosen) in enumerate(steps):
-            drawn[lasts[where] - step] = chosen
-        return drawn, lengths
 
     def _with_bytes(self, drawn: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace each letter without a piece by its bytes' pieces."""
