@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm import textarrays
+from storelens.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from storelens.llm.staging import KeyFilter, stored
 
 #: Signs and line ends that no phrase crosses, and what else parts words.
@@ -27,6 +28,8 @@ SEPARATORS = PIECE_ENDS | np.isin(np.arange(256), list(b" \t"))
 UNKNOWN = "und"
 #: Occurrences that a task counts at once, and those that it joins: the former are the more, as counts then are fewer.
 COUNTED, JOINED = 1 << 20, 1 << 18
+#: Occurrences whose counts are added up together, at most.
+ADDED = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,43 +100,71 @@ def _longer(bounds: np.ndarray, places: np.ndarray, phrases: np.ndarray, frequen
     return np.searchsorted(first, bounds), places[first], textarrays.mix(left * _STEP + right), left, right
 
 
-def _counted(phrases: np.ndarray) -> pa.RecordBatch:
+def _counted(phrases: np.ndarray, owners: int) -> pa.RecordBatch:
+    """Counts of the phrases, in a packed block for each owner: nearly all are of rare ones, so it is these that take space."""
     values, counts = np.unique(phrases, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["phrase", "n"])
+    owner = ((values >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int64)  # ascends with the values
+    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
+    blocks = list(zip(cuts, [*cuts[1:], len(owner)], strict=False))
+    columns = [pa.array(owner[cuts]), *(pa.array([packed(x[a:b]) for a, b in blocks], pa.binary()) for packed, x in ((pack_sorted, values), (pack, counts)))]
+    return pa.RecordBatch.from_arrays(columns, ["owner", "phrases", "counts"])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, phrases in _slices(batches, COUNTED):
-        yield _counted(phrases)
+def _frequent(counted: DataFrame, least: int) -> DataFrame:
+    """Add up the blocks of counts: phrases that occur ``least`` times, and how often."""
 
+    def add(blocks: pa.Table) -> pa.Table:
+        phrases, at = np.unique(np.concatenate([unpack_sorted(x.as_py()) for x in blocks.column("phrases")]), return_inverse=True)
+        sums = np.bincount(at, np.concatenate([unpack(x.as_py()) for x in blocks.column("counts")])).astype(np.int64)
+        kept = sums >= least
+        return pa.table({"phrase": phrases[kept].view(np.int64), "a": sums[kept]})
 
-def _over(relation: DataFrame, filters: tuple[KeyFilter, ...], made: Callable, schema: str) -> DataFrame:
-    """Apply a function of a slice's longer phrases (and the filters after the first) to a whole relation."""
+    return counted.groupBy("owner").applyInArrow(add, "phrase bigint, a bigint")
+
+
+def _count_words(owners: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, phrases in _slices(batches, COUNTED):
+            yield _counted(phrases, owners)
+
+    return run
+
+
+def _over(relation: DataFrame, filters: tuple[KeyFilter, ...], made: Callable, schema: str, size: int = COUNTED) -> DataFrame:
+    """Apply a function of all slices' longer phrases (and the filters after the first) to each part of a relation."""
     shared = relation.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shorter, *rest = shared.value
-        size = JOINED if made is _keep else COUNTED
-        for part in _slices(batches, size):
-            yield made(*_longer(*part, shorter), *rest)
+        yield from made((_longer(*part, shorter) for part in _slices(batches, size)), *rest)
 
     return relation.mapInArrow(run, schema)
 
 
-def _count(bounds, places, phrases, left, right) -> pa.RecordBatch:
-    return _counted(phrases)
+def _count(owners: int) -> Callable:
+    def count(slices: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        for _, _, phrases, _, _ in slices:
+            yield _counted(phrases, owners)
 
+    return count
 
-def _keep(bounds, places, phrases, left, right, frequent: KeyFilter) -> pa.RecordBatch:
-    kept = np.flatnonzero(frequent.may_hold(phrases))
-    bounds = np.searchsorted(kept, bounds)
-    return pa.RecordBatch.from_arrays([_lists(_gaps(places[kept], bounds), bounds), _lists(phrases[kept], bounds)], ["gaps", "phrases"])
+
+def _keep(slices: Iterator[tuple[np.ndarray, ...]], frequent: KeyFilter) -> Iterator[pa.RecordBatch]:
+    for bounds, places, phrases, _, _ in slices:
+        kept = np.flatnonzero(frequent.may_hold(phrases))
+        bounds = np.searchsorted(kept, bounds)
+        yield pa.RecordBatch.from_arrays([_lists(_gaps(places[kept], bounds), bounds), _lists(phrases[kept], bounds)], ["gaps", "phrases"])
 
 
-def _parts(bounds, places, phrases, left, right, frequent: KeyFilter) -> pa.RecordBatch:
-    once = np.unique(phrases, return_index=True)[1]
-    once = once[frequent.may_hold(phrases[once])]
-    return pa.RecordBatch.from_arrays([pa.array(x[once].view(np.int64)) for x in (phrases, left, right)], ["phrase", "left", "right"])
+def _parts(slices: Iterator[tuple[np.ndarray, ...]], frequent: KeyFilter) -> Iterator[pa.RecordBatch]:
+    """The two phrases that each frequent one is made of; a task tells them once."""
+    told = np.zeros(0, np.uint64)
+    for _, _, phrases, left, right in slices:
+        once = np.unique(phrases, return_index=True)[1]
+        once = once[frequent.may_hold(phrases[once])]
+        once = once[~np.isin(phrases[once], told)]
+        told = np.concatenate((told, phrases[once]))
+        yield pa.RecordBatch.from_arrays([pa.array(x[once].view(np.int64)) for x in (phrases, left, right)], ["phrase", "left", "right"])
 
 
 def _named_words(frequent: KeyFilter) -> Callable:
@@ -173,10 +204,12 @@ def mine_phrases(
     relation = stored(texts.mapInArrow(_word_relation, "lang string, words bigint, gaps binary, phrases binary"), "words")
     totals = relation.groupBy("lang").agg(F.sum("words").alias("n"))
 
-    counted = relation.mapInArrow(_count_words, "phrase bigint, n bigint")
+    owners = (relation.agg(F.sum("words")).first()[0] or 0) // ADDED + 1
+    blocks = "owner bigint, phrases binary, counts binary"
+    counted = relation.mapInArrow(_count_words(owners), blocks)
     shorter, known = None, []
     for size in range(1, longest + 1):
-        counts = stored(counted.groupBy("phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "counts")
+        counts = stored(_frequent(counted, least), "counts")
         frequent = KeyFilter(counts.select("phrase"))
         if size == 1:
             named = texts.mapInArrow(_named_words(frequent), "phrase bigint, lang string, text string").groupBy("phrase").agg(F.min("lang").alias("lang"), F.min(F.translate("text", ascii_uppercase, ascii_lowercase)).alias("text"))
@@ -184,13 +217,13 @@ def mine_phrases(
             made = _over(relation, (shorter, frequent), _parts, "phrase bigint, left bigint, right bigint").groupBy("phrase").agg(F.min("left").alias("left"), F.min("right").alias("right"))
             before, after = known[-1].select(F.col("phrase").alias("left"), "lang", "text"), known[-1].select(F.col("phrase").alias("right"), F.substring_index("text", " ", -1).alias("last"))
             named = made.join(before, "left").join(after, "right").select("phrase", "lang", F.concat_ws(" ", "text", "last").alias("text"))
-            relation = stored(_over(relation, (shorter, frequent), _keep, "gaps binary, phrases binary"), "occurrences")
+            relation = stored(_over(relation, (shorter, frequent), _keep, "gaps binary, phrases binary", JOINED), "occurrences")
         known.append(stored(counts.join(named, "phrase").select("phrase", "lang", "text", "a", F.lit(size).alias("size")), "phrases"))
         if not frequent.keys:
             break
         shorter = frequent
         if size < longest:
-            counted = _over(relation, (shorter,), _count, "phrase bigint, n bigint")
+            counted = _over(relation, (shorter,), _count(owners), blocks)
 
     every = known[0]
     for more in known[1:]:

@@ -7,8 +7,10 @@ import re
 from collections import Counter, defaultdict
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pytest
 
+from storelens.llm import collocations
 from storelens.llm.collocations import mine_phrases
 
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -48,3 +50,14 @@ def test_phrases_equal_those_of_a_full_count(spark, least, first):
 
 def test_no_documents_have_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_a_task_tells_the_parts_of_a_phrase_once():
+    class Every:
+        def may_hold(self, keys):
+            return np.ones(len(keys), bool)
+
+    phrases = np.array([7, 8, 7, 9], np.uint64)
+    found = [(None, None, phrases, phrases + np.uint64(10), phrases + np.uint64(20))] * 3
+    rows = [row for batch in collocations._parts(iter(found), Every()) for row in batch.to_pylist()]
+    assert sorted(row["phrase"] for row in rows) == [7, 8, 9] and all(row["left"] == row["phrase"] + 10 for row in rows)
