@@ -36,9 +36,14 @@ def group_checksums(expected: DataFrame, stored: DataFrame, group: str) -> DataF
 
 
 def row_differences(expected: DataFrame, stored: DataFrame, group: str) -> DataFrame:
-    """For each group, stored rows beyond their number in ``expected`` (wrong_rows) and the reverse (missing_rows)."""
+    """For each group, stored rows beyond their number in ``expected`` (wrong_rows) and the reverse (missing_rows).
+
+    Rows are told apart by 128 bits of hashes, so that a task holds two numbers for each row and not all its values.
+    """
     columns = expected.columns
-    surplus = _stacked(expected, stored, columns).groupBy(*columns).agg(F.sum(F.when(F.col("is_stored"), 1).otherwise(-1)).alias("surplus"))
+    nulls = [F.col(c).isNull() for c in columns]
+    hashes = [F.xxhash64(*columns, *nulls).alias("one"), F.xxhash64(F.lit("other"), *reversed(columns), *nulls).alias("other")]
+    surplus = _stacked(expected, stored, columns).select(group, *hashes, "is_stored").groupBy(group, "one", "other").agg(F.sum(F.when(F.col("is_stored"), 1).otherwise(-1)).alias("surplus"))
     return surplus.groupBy(group).agg(
         F.sum(F.greatest("surplus", F.lit(0))).cast("bigint").alias("wrong_rows"),
         F.sum(F.greatest(-F.col("surplus"), F.lit(0))).cast("bigint").alias("missing_rows"),

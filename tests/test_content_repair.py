@@ -56,3 +56,10 @@ def test_only_damaged_months_are_loaded_again(spark, tmp_path):
     assert sorted(map(str, lake.read_with_delivery_month(feed).collect())) == sound
     assert not any(r.repaired for r in repair_silver(tables, lake, (feed,)).collect())
     assert files_of(lake, feed) == after
+
+
+def test_rows_are_compared_without_holding_their_values(spark):
+    sides = [spark.createDataFrame([("a", "a long value")], "part string, words string")] * 2
+    plan = row_differences(*sides, "part")._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("words" in line for line in grouped)
