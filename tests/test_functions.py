@@ -164,3 +164,11 @@ def test_money_sums_keep_large_amounts(spark):
 def test_a_money_total_that_does_not_fit_is_an_error(spark, amounts):
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         _money(spark, *amounts)
+
+
+def test_usual_stores_and_reports_have_the_same_keys_as_any_value(spark):
+    from storelens.functions.keys import surrogate_key
+    from storelens.operators.gold import REPORT_DOMAINS, STORE_NAMES, _key_of_few
+
+    rows = spark.createDataFrame([(v,) for v in [*STORE_NAMES, *REPORT_DOMAINS, "other", "", None]], "value string")
+    assert rows.where(~_key_of_few("value", [*STORE_NAMES, *REPORT_DOMAINS]).eqNullSafe(surrogate_key("value"))).count() == 0
