@@ -148,9 +148,12 @@ def held_months(lake: SilverLake) -> DataFrame:
     parts = []
     for name, feed in FEEDS.items():
         measure = F.col(MEASURES.get(feed.report_type, MEASURES.get(feed.domain))).try_cast("decimal(38,6)")
-        parts.append(lake.read_with_delivery_month(name).groupBy(F.lit(name).alias("feed"), F.col("delivery_month").alias("report_month")).agg(
-            F.count("*").alias("silver_rows"), F.count_distinct("app_id").alias("apps"),
-            F.count_distinct("country_code").alias("countries"), F.sum(measure).cast("decimal(38,6)").alias("measure_total"),
+        # Counting two kinds of distinct values triples its input, so that is a row for each app and country by then.
+        markets = lake.read_with_delivery_month(name).groupBy("delivery_month", "app_id", "country_code").agg(
+            F.count("*").alias("lines"), F.sum(measure).cast("decimal(38,6)").alias("total"))
+        parts.append(markets.groupBy(F.lit(name).alias("feed"), F.col("delivery_month").alias("report_month")).agg(
+            F.sum("lines").alias("silver_rows"), F.count_distinct("app_id").alias("apps"),
+            F.count_distinct("country_code").alias("countries"), F.sum("total").cast("decimal(38,6)").alias("measure_total"),
         ))
     return held.join(reduce(DataFrame.unionByName, parts), ["feed", "report_month"]).select("feed", "report_month", "delivery_id", "silver_rows", "apps", "countries", "measure_total")
 
