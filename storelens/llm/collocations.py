@@ -4,8 +4,9 @@ The occurrences of all phrases of one length are a relation of places and phrase
 on within a piece of text and skip one between pieces, so phrases that follow each other have places that do.
 
 For each length, occurrences of frequent phrases are merge-joined with those at the next place, which gives phrases that
-are one word longer. These are grouped and counted, and a semi-join with the frequent ones makes the next relation.
-A bitmap of bounded size does that, as rare phrases that slip through are counted, and dropped, again.
+are one word longer. Nearly all of these are rare, so groups of phrases are counted first, which takes few bytes a phrase.
+Occurrences in groups that are frequent make the next relation, and only they are counted phrase by phrase.
+Bitmaps of bounded size keep out the others, as rare phrases that slip through are counted, and dropped, again.
 """
 
 from __future__ import annotations
@@ -30,8 +31,12 @@ UNKNOWN = "und"
 COUNTED, JOINED = 1 << 20, 1 << 18
 #: Occurrences whose counts are added up together, at most.
 ADDED = 1 << 20
+#: Different phrases whose counts a task holds before it passes them on. The frequent ones of a whole task are seldom more.
+HELD = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Phrases whose hashes agree but for so many low bits are one group. There are 2**32 groups, so few rare phrases share one with others.
+_GROUP_BITS = 32
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -100,9 +105,22 @@ def _longer(bounds: np.ndarray, places: np.ndarray, phrases: np.ndarray, frequen
     return np.searchsorted(first, bounds), places[first], textarrays.mix(left * _STEP + right), left, right
 
 
-def _counted(phrases: np.ndarray, owners: int) -> pa.RecordBatch:
-    """Counts of the phrases, in a packed block for each owner: nearly all are of rare ones, so it is these that take space."""
-    values, counts = np.unique(phrases, return_counts=True)
+def _counted(slices: Iterator[np.ndarray], owners: int) -> Iterator[pa.RecordBatch]:
+    """Counts of a task's phrases, which are added up while they are few."""
+    values, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for phrases in slices:
+        more, times = np.unique(phrases, return_counts=True)
+        values, at = np.unique(np.concatenate((values, more)), return_inverse=True)
+        counts = np.bincount(at, np.concatenate((counts, times)), len(values)).astype(np.int64)
+        if len(values) >= HELD:
+            yield _blocks(values, counts, owners)
+            values, counts = values[:0], counts[:0]
+    if len(values):
+        yield _blocks(values, counts, owners)
+
+
+def _blocks(values: np.ndarray, counts: np.ndarray, owners: int) -> pa.RecordBatch:
+    """Phrases and their counts, in a packed block for each owner: nearly all are of rare ones, so it is these that take space."""
     owner = ((values >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int64)  # ascends with the values
     cuts = np.flatnonzero(np.diff(owner, prepend=-1))
     blocks = list(zip(cuts, [*cuts[1:], len(owner)], strict=False))
@@ -122,10 +140,9 @@ def _frequent(counted: DataFrame, least: int) -> DataFrame:
     return counted.groupBy("owner").applyInArrow(add, "phrase bigint, a bigint")
 
 
-def _count_words(owners: int) -> Callable:
+def _count_phrases(owners: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, phrases in _slices(batches, COUNTED):
-            yield _counted(phrases, owners)
+        yield from _counted((phrases for _, _, phrases in _slices(batches, COUNTED)), owners)
 
     return run
 
@@ -141,17 +158,19 @@ def _over(relation: DataFrame, filters: tuple[KeyFilter, ...], made: Callable, s
     return relation.mapInArrow(run, schema)
 
 
-def _count(owners: int) -> Callable:
+def _count_groups(owners: int) -> Callable:
+    """Counts of groups of phrases. The low bits of a group's number are 0, and packed to nearly nothing."""
+
     def count(slices: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        for _, _, phrases, _, _ in slices:
-            yield _counted(phrases, owners)
+        yield from _counted((phrases >> np.uint64(_GROUP_BITS) << np.uint64(_GROUP_BITS) for _, _, phrases, _, _ in slices), owners)
 
     return count
 
 
-def _keep(slices: Iterator[tuple[np.ndarray, ...]], frequent: KeyFilter) -> Iterator[pa.RecordBatch]:
+def _keep(slices: Iterator[tuple[np.ndarray, ...]], groups: KeyFilter) -> Iterator[pa.RecordBatch]:
+    """Occurrences of the phrases in frequent groups."""
     for bounds, places, phrases, _, _ in slices:
-        kept = np.flatnonzero(frequent.may_hold(phrases))
+        kept = np.flatnonzero(groups.may_hold(phrases >> np.uint64(_GROUP_BITS)))
         bounds = np.searchsorted(kept, bounds)
         yield pa.RecordBatch.from_arrays([_lists(_gaps(places[kept], bounds), bounds), _lists(phrases[kept], bounds)], ["gaps", "phrases"])
 
@@ -201,29 +220,30 @@ def mine_phrases(
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("lang"))
-    relation = stored(texts.mapInArrow(_word_relation, "lang string, words bigint, gaps binary, phrases binary"), "words")
+    # Words come again and again, which Zstandard makes much of: these relations are most of what is stored.
+    relation = stored(texts.mapInArrow(_word_relation, "lang string, words bigint, gaps binary, phrases binary"), "words", compression="zstd")
     totals = relation.groupBy("lang").agg(F.sum("words").alias("n"))
 
     owners = (relation.agg(F.sum("words")).first()[0] or 0) // ADDED + 1
     blocks = "owner bigint, phrases binary, counts binary"
-    counted = relation.mapInArrow(_count_words(owners), blocks)
-    shorter, known = None, []
+    before, shorter, known = None, None, []
     for size in range(1, longest + 1):
-        counts = stored(_frequent(counted, least), "counts")
+        if size > 1:
+            groups = stored(_frequent(_over(relation, (shorter,), _count_groups(owners), blocks), least), "groups")
+            groups = KeyFilter(groups.select(F.shiftrightunsigned("phrase", _GROUP_BITS)))
+            before, relation = relation, stored(_over(relation, (shorter, groups), _keep, "gaps binary, phrases binary", JOINED), "occurrences", compression="zstd")
+        counts = stored(_frequent(relation.mapInArrow(_count_phrases(owners), blocks), least), "counts")
         frequent = KeyFilter(counts.select("phrase"))
         if size == 1:
             named = texts.mapInArrow(_named_words(frequent), "phrase bigint, lang string, text string").groupBy("phrase").agg(F.min("lang").alias("lang"), F.min(F.translate("text", ascii_uppercase, ascii_lowercase)).alias("text"))
         else:
-            made = _over(relation, (shorter, frequent), _parts, "phrase bigint, left bigint, right bigint").groupBy("phrase").agg(F.min("left").alias("left"), F.min("right").alias("right"))
-            before, after = known[-1].select(F.col("phrase").alias("left"), "lang", "text"), known[-1].select(F.col("phrase").alias("right"), F.substring_index("text", " ", -1).alias("last"))
-            named = made.join(before, "left").join(after, "right").select("phrase", "lang", F.concat_ws(" ", "text", "last").alias("text"))
-            relation = stored(_over(relation, (shorter, frequent), _keep, "gaps binary, phrases binary", JOINED), "occurrences")
+            made = _over(before, (shorter, frequent), _parts, "phrase bigint, left bigint, right bigint").groupBy("phrase").agg(F.min("left").alias("left"), F.min("right").alias("right"))
+            heads, lasts = known[-1].select(F.col("phrase").alias("left"), "lang", "text"), known[-1].select(F.col("phrase").alias("right"), F.substring_index("text", " ", -1).alias("last"))
+            named = made.join(heads, "left").join(lasts, "right").select("phrase", "lang", F.concat_ws(" ", "text", "last").alias("text"))
         known.append(stored(counts.join(named, "phrase").select("phrase", "lang", "text", "a", F.lit(size).alias("size")), "phrases"))
         if not frequent.keys:
             break
         shorter = frequent
-        if size < longest:
-            counted = _over(relation, (shorter,), _count(owners), blocks)
 
     every = known[0]
     for more in known[1:]:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from storelens.session import fresh_work_dir
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame once as Parquet and read it back: ends its lineage, and survives the loss of any executor.
+def stored(frame: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write a frame once as Parquet, with the writer's options, and read it back: ends its lineage, and survives the loss of any executor.
 
     The folder is new for every call and stays until the checkpoint folder is cleaned, as lazy results still read it.
     """
     path = fresh_work_dir(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -12,6 +12,7 @@ import pytest
 
 from storelens.llm import collocations
 from storelens.llm.collocations import mine_phrases
+from storelens.llm.packing import unpack, unpack_sorted
 
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -61,3 +62,16 @@ def test_a_task_tells_the_parts_of_a_phrase_once():
     found = [(None, None, phrases, phrases + np.uint64(10), phrases + np.uint64(20))] * 3
     rows = [row for batch in collocations._parts(iter(found), Every()) for row in batch.to_pylist()]
     assert sorted(row["phrase"] for row in rows) == [7, 8, 9] and all(row["left"] == row["phrase"] + 10 for row in rows)
+
+
+def test_counts_of_rare_phrases_take_few_bytes():
+    """Nearly all phrases are rare, and their counts are what is exchanged between tasks."""
+    phrases = np.random.default_rng(3).integers(0, 2**64, 1 << 20, dtype=np.uint64)
+    (counted,) = collocations._count_groups(9)(iter([(None, None, phrases, None, None)]))
+    assert counted.nbytes < 2.5 * len(phrases)
+
+
+def test_a_task_adds_up_the_counts_of_frequent_phrases():
+    phrases = np.arange(1000, dtype=np.uint64) << np.uint64(50)
+    (counted,) = collocations._counted(iter([phrases] * 5), 1)
+    assert unpack_sorted(counted["phrases"][0].as_py()).tolist() == phrases.tolist() and set(unpack(counted["counts"][0].as_py())) == {5}
