csv_arrival_load: store landed lines in files of bounded row counts

Symptom: csv_arrival_load spills while it writes silver, as a task holds the rows of several landed files to sort them by folder.
Evidence: Event log of loading 12 million earnings lines from CSV, about 210 MB of execution memory a task: 9 tasks spilled 1762 MB (127 MB on disk), the largest held 278 MB. Landed files compress to so few bytes that Spark put over a million rows into one task.
Fix: Landed files hold 100,000 rows at most, so that the number of tasks follows the number of rows.
Effect: at 1 GB of input CPU 1794 -> 2010 s, shuffle 2.94 -> 2.98 GB, spill 1.02 -> 0.13 GB, read 14.51 -> 14.71 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 8822 -> 7807 s, shuffle 17.47 -> 17.75 GB, spill 13.24 -> 6.49 GB, read 96.02 -> 98.98 GB, longest task 70 -> 19 s, peak JVM execution memory of a task 1242 -> 805 MB; with hot keys, at 1 GB of input CPU 1948 -> 1922 s, shuffle 3.00 -> 3.03 GB, spill 1.00 -> 0.13 GB, read 16.17 -> 16.36 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -37,6 +37,10 @@ from storelens.sources.tables import ReportTables, raw_table_schema
 #: A path in the raw lake has so many parts from ``raw`` on.
 _PATH_PARTS = 6
 
+#: Most rows in a stored file. Loading sorts each task's rows by folder, and tasks get files by their compressed size,
+#: which can be tiny for any number of rows.
+ROWS_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class LandedReports(ReportTables):
@@ -76,7 +80,7 @@ class LandedReports(ReportTables):
         return self._landed(feed.table, f"{raw_table_schema(feed)}, reason string, line string")
 
     def store(self, rows: DataFrame, name: str, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch-{batch:010d}")
+        rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.root}/{name}/batch-{batch:010d}")
 
     def land(self, batch: int) -> None:
         """Parse the arrived files that aren't landed yet; only their paths and header lines reach the driver."""

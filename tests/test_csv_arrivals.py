@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from builders import INSTALLS_HEADER, at
+from pyspark.sql import functions as F
 
 from storelens.operators.feeds import FEEDS
 from storelens.plans.lake import SilverLake
 from storelens.sources.tables import REPORT_FILES_SCHEMA
+from storelens.streaming import csv_arrivals
 from storelens.streaming.csv_arrivals import LandedReports, file_report, held_months, start_csv_loading
 
 FEED = FEEDS["google_installs"]
@@ -45,3 +47,12 @@ def test_files_are_loaded_once_their_delivery_is_complete(spark, tmp_path):
     assert load() == {"202504": (30, 1), "202505": (20, 2)}
     report = {r.file_id: (r.status, r.whole_lines, r.short_lines, r.long_lines, r.silver_rows) for r in file_report(landed, lake).collect()}
     assert report == {1: ("loaded", 1, 1, 1, 0), 2: ("loaded", 1, 0, 0, 0), 3: ("loaded", 2, 0, 0, 2), 4: ("loaded", 1, 0, 0, 1), 5: ("missing_columns", 1, 0, 0, 0)}
+
+
+def test_stored_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_arrivals, "ROWS_PER_FILE", 2)
+    rows = [(1, "com.a"), (1, "com.a"), (1, "com.a"), (2, None), (None, "")]
+    LandedReports(spark, str(tmp_path), None).store(spark.createDataFrame(rows, "file_id bigint, app string").coalesce(1), "rows", 0)
+    stored = spark.read.parquet(str(tmp_path / "rows" / "batch-0000000000"))
+    assert sorted(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) == [1, 2, 2]
+    assert sorted(map(str, stored.collect())) == sorted(f"Row(file_id={i}, app={app!r})" for i, app in rows)
