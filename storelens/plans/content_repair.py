@@ -8,12 +8,15 @@ gives today. Sound months are read once and never written.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.content import group_checksums, row_differences
 from storelens.operators.deliveries import Deliveries
-from storelens.operators.feeds import FEEDS
+from storelens.operators.feeds import FEEDS, normalize
 from storelens.plans.lake import SilverLake
 from storelens.plans.pipelines import run_concurrently
 from storelens.sources.tables import ReportTables
@@ -39,13 +42,17 @@ def repair_silver(tables: ReportTables, lake: SilverLake, feeds: tuple[str, ...]
         sums = {r.delivery_month: r for r in group_checksums(expected, stored, "delivery_month").collect()}
         suspects = [m for m, r in sums.items() if not r.same]
         differences = {}
+
+        def delivered(months: list[str]) -> DataFrame:
+            """Raw rows of the months' deliveries; the ranges of their file ids keep the row groups of other months unread."""
+            in_files = reduce(or_, [F.col("file_id").between(held[m].first_file, held[m].last_file) for m in months])
+            return deliveries.current_rows(feed).where(in_files & F.col("delivery_month").isin(months))
+
         if suspects:
-            # The range of file ids keeps the row groups of other months unread.
-            in_files = F.col("file_id").between(min(held[m].first_file for m in suspects), max(held[m].last_file for m in suspects))
-            delivered = deliveries.current_rows(feed).where(in_files & F.col("delivery_month").isin(suspects))
-            compared = row_differences(expected.where(F.col("delivery_month").isin(suspects)), stored.where(F.col("delivery_month").isin(suspects)), "delivery_month")
+            compared = row_differences(normalize(feed, delivered(suspects), keep=("delivery_month",)), stored.where(F.col("delivery_month").isin(suspects)), "delivery_month")
             differences = {r.delivery_month: (r.wrong_rows, r.missing_rows) for r in compared.collect() if r.wrong_rows or r.missing_rows}
-            lake.write_delivery_months(feed, delivered, sorted(differences), first_load=False)
+            for month in sorted(differences):
+                lake.write_delivery_months(feed, delivered([month]), [month], first_load=False)
         return [(feed, m, sums[m].stored_rows, *differences.get(m, (0, 0)), m in differences) for m in held]
 
     found = [row for rows in run_concurrently(repair, [f for f in feeds if any(r.feed == f for r in current)]) for row in rows]

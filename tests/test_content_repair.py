@@ -58,6 +58,31 @@ def test_only_damaged_months_are_loaded_again(spark, tmp_path):
     assert files_of(lake, feed) == after
 
 
+def test_a_damaged_month_is_loaded_from_its_own_files(spark, tmp_path, monkeypatch):
+    feed = "google_installs"
+    tables = ReportTables(spark, installs_history(spark, str(tmp_path / "tables")))
+    lake = SilverLake(spark, fresh_work_dir(spark, "lake"))
+    load_feeds(tables, lake, [feed])
+    sound = sorted(map(str, lake.read_with_delivery_month(feed).collect()))
+    # April, of file 1 with repeated rows, and July, of files 6 and 7, lose all rows but those of GB.
+    rows = lake.read_with_delivery_month(feed).checkpoint()
+    for month in ("202504", "202507"):
+        rows.where((F.col("delivery_month") == month) & (F.col("country_code") == "GB")).drop("source_system", "delivery_month").write.mode("overwrite").partitionBy("year", "month").parquet(f"{lake.feed_path(feed)}/source_system=google/delivery_month={month}")
+    scans, write = {}, SilverLake.write_delivery_months
+
+    def noted(self, feed, rows, months, first_load):
+        scans[tuple(months)] = rows._jdf.queryExecution().executedPlan().toString()
+        write(self, feed, rows, months, first_load)
+
+    monkeypatch.setattr(SilverLake, "write_delivery_months", noted)
+    found = {r.report_month: (r.stored_rows, r.wrong_rows, r.missing_rows) for r in repair_silver(tables, lake, (feed,)).collect() if r.repaired}
+    assert found == {"202504": (1, 0, 3), "202507": (0, 0, 2)}
+    assert scans.keys() == {("202504",), ("202507",)}
+    for month, first, last in (("202504", 1, 1), ("202507", 6, 7)):
+        assert f"GreaterThanOrEqual(file_id,{first}), LessThanOrEqual(file_id,{last})" in scans[month,]
+    assert sorted(map(str, lake.read_with_delivery_month(feed).collect())) == sound
+
+
 def test_rows_are_compared_without_holding_their_values(spark):
     sides = [spark.createDataFrame([("a", "a long value")], "part string, words string")] * 2
     plan = row_differences(*sides, "part")._jdf.queryExecution().optimizedPlan().toString()
