@@ -56,3 +56,20 @@ def test_stored_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch
     stored = spark.read.parquet(str(tmp_path / "rows" / "batch-0000000000"))
     assert sorted(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) == [1, 2, 2]
     assert sorted(map(str, stored.collect())) == sorted(f"Row(file_id={i}, app={app!r})" for i, app in rows)
+
+
+def test_broken_lines_are_told_apart_in_files_of_few_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_arrivals, "ROWS_PER_FILE", 1)
+    path = f"{FEED.raw_path('', '202504')}/f1.csv".lstrip("/")
+    manifest = spark.createDataFrame([(1, 10, FEED.name, "202504", path, None, at("2025-05-02"))], REPORT_FILES_SCHEMA)
+    target = tmp_path / path
+    target.parent.mkdir(parents=True)
+    # Made up for the test: a whole line twice, one without values, and lines with a field too few or too many.
+    target.write_text(INSTALLS_HEADER + "\n2025-04-01,com.a,US,5\n2025-04-01,com.a,US\n2025-04-01,com.a,US,5\n,,,\n2025-04-02,com.a,US,1,x\n")
+    landed = LandedReports(spark, str(tmp_path / "landed"), manifest)
+    landed.store(spark.createDataFrame([(path, f"file:{target}")], "file_path string, path string"), "_arrived", 0)
+    landed.land(0)
+    stored = spark.read.parquet(str(tmp_path / "landed" / FEED.table / "batch-0000000000"))
+    assert [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()] == [1] * 5
+    assert sorted(map(tuple, landed.feed(FEED).fillna("").collect())) == [(1, "", "", "", ""), *[(1, "2025-04-01", "com.a", "US", "5")] * 2]
+    assert sorted((r.file_path, r.reason) for r in landed.broken_lines().collect()) == [(path, "too few fields"), (path, "too many fields")]
